@@ -16,14 +16,29 @@ from pyspark.sql import functions as F
 _SENTINEL = "shoplens:end-of-line:7f3a91"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a bound variable.
+
+    The optimizer copies an aliased expression into every place that uses
+    it (a filter pushed below a projection, for one), and lambda bodies are
+    evaluated without common-subexpression elimination.  Binding a costly
+    value, such as a parsed document, through a one-element ``transform``
+    keeps it to one evaluation per row.
+    """
+    return F.transform(F.array(value), body).getItem(0)
+
+
 def parse_object(line: Column) -> Column:
     """The line as a VARIANT when it is exactly one JSON object, else null."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f', "{_SENTINEL}"]')))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    tail = F.try_variant_get(wrapped, "$[1]", "string")
-    third = F.try_variant_get(wrapped, "$[2]", "variant")
-    single = (tail == F.lit(_SENTINEL)) & third.isNull() & line.rlike(r"^[ \t\r\n]*\{")
-    return F.when(single, first)
+
+    def check(w):
+        single = ((F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL))
+                  & F.try_variant_get(w, "$[2]", "variant").isNull())
+        return F.when(single, F.try_variant_get(w, "$[0]", "variant"))
+
+    starts_object = line.rlike(r"^[ \t\r\n]*\{")
+    return F.when(starts_object, let(wrapped, check))
 
 
 def field(doc: Column, name: str) -> Column:
@@ -44,12 +59,18 @@ ABSENT_OR_NULL = ("absent", "null")
 
 def kind(value: Column) -> Column:
     """JSON kind of one VARIANT value (see the kind lists above)."""
-    schema = F.schema_of_variant(value)
-    dec = F.try_variant_get(value, "$", "decimal(38,6)")
-    whole = dec.isNotNull() & (dec == F.floor(dec))
+    facts = F.struct(value.isNull().alias("absent"), F.schema_of_variant(value).alias("schema"),
+                     F.try_variant_get(value, "$", "decimal(38,6)").alias("dec"))
+    return let(facts, _kind_of)
+
+
+def _kind_of(facts: Column) -> Column:
+    schema = facts["schema"]
     number = (schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
               | schema.startswith("DECIMAL"))
-    return (F.when(value.isNull(), F.lit("absent"))
+    dec = facts["dec"]
+    whole = number & dec.isNotNull() & (dec == F.floor(dec))
+    return (F.when(facts["absent"], F.lit("absent"))
             .when(schema == "VOID", F.lit("null"))
             .when(schema == "STRING", F.lit("string"))
             .when(schema == "BOOLEAN", F.lit("boolean"))
@@ -57,8 +78,8 @@ def kind(value: Column) -> Column:
             .when(schema.startswith("ARRAY<OBJECT") | (schema == "ARRAY<VOID>"),
                   F.lit("object_array"))
             .when(schema.startswith("ARRAY"), F.lit("array"))
-            .when(number & whole & dec.between(-(2 ** 31), 2 ** 31 - 1), F.lit("int32"))
-            .when(number & whole & dec.between(-(2 ** 63), 2 ** 63 - 1), F.lit("int64"))
+            .when(whole & dec.between(-(2 ** 31), 2 ** 31 - 1), F.lit("int32"))
+            .when(whole & dec.between(-(2 ** 63), 2 ** 63 - 1), F.lit("int64"))
             .when(number, F.lit("number"))
             .otherwise(F.lit("other")))
 

@@ -80,26 +80,42 @@ def _type_reason(doc: Column) -> Column:
     return F.when(bad.isNotNull(), F.concat(F.lit("BAD_"), F.upper(bad)))
 
 
+def _classify_product(doc: Column) -> Column:
+    """Reason a parsed line cannot load (null when it can), and its clean price."""
+    price, price_ok = clean_price(J.field(doc, "price"))
+    asin = F.try_variant_get(doc, "$.parent_asin", "string")
+
+    def decide(facts):
+        reason = (F.when(doc.isNull(), F.lit("NOT_ONE_OBJECT"))
+                  .when(facts["type_reason"].isNotNull(), facts["type_reason"])
+                  .when(~facts["price_ok"], F.lit("BAD_PRICE"))
+                  .when(is_null_or_blank(asin), F.lit("NO_PARENT_ASIN")))
+        return F.struct(reason.alias("reason"), facts["price"].alias("price"))
+
+    facts = F.struct(_type_reason(doc).alias("type_reason"), price_ok.alias("price_ok"),
+                     price.alias("price"))
+    return J.let(facts, decide)
+
+
 def parse_product_lines(lines: DataFrame) -> DataFrame:
     """Classify every raw line: blank, rejected (with reason) or loadable.
 
     Adds ``doc`` (the parsed object), ``status`` (BLANK, REJECT or LOAD),
-    ``reason`` and the cleaned ``price``.
+    ``reason`` and the cleaned ``price``.  Each line is parsed and checked
+    once (see ``let``), however the plan is rearranged.
     """
-    doc = J.parse_object(F.col("line"))
-    parsed = lines.select("file_name", "line_no", "line", doc.alias("doc"))
-    price, price_ok = clean_price(J.field(F.col("doc"), "price"))
-    asin = F.try_variant_get(F.col("doc"), "$.parent_asin", "string")
-    type_reason = _type_reason(F.col("doc"))
-    reason = (F.when(F.col("line").rlike(r"(?U)^\s*$"), F.lit(None))
-              .when(F.col("doc").isNull(), F.lit("NOT_ONE_OBJECT"))
-              .when(type_reason.isNotNull(), type_reason)
-              .when(~price_ok, F.lit("BAD_PRICE"))
-              .when(is_null_or_blank(asin), F.lit("NO_PARENT_ASIN")))
-    status = (F.when(F.col("line").rlike(r"(?U)^\s*$"), F.lit("BLANK"))
-              .when(reason.isNotNull(), F.lit("REJECT")).otherwise(F.lit("LOAD")))
-    return parsed.select("*", reason.alias("reason"), status.alias("status"),
-                         price.alias("price"))
+    def per_line(doc):
+        return F.struct(doc.alias("doc"), _classify_product(doc).alias("c"))
+
+    blank = F.col("line").rlike(r"(?U)^\s*$")
+    checked = lines.select(
+        "file_name", "line_no", "line", blank.alias("blank"),
+        F.when(~blank, J.let(J.parse_object(F.col("line")), per_line)).alias("r"))
+    status = (F.when(F.col("blank"), F.lit("BLANK"))
+              .when(F.col("r.c.reason").isNotNull(), F.lit("REJECT")).otherwise(F.lit("LOAD")))
+    return checked.select("file_name", "line_no", "line", F.col("r.doc").alias("doc"),
+                          F.col("r.c.reason").alias("reason"), status.alias("status"),
+                          F.col("r.c.price").alias("price"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

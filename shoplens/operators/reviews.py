@@ -55,19 +55,23 @@ def _missing_reason(doc):
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """Classify every raw line as BLANK, REJECT (with reason) or LOAD."""
-    parsed = lines.select("file_name", "line_no", "line",
-                          J.parse_object(F.col("line")).alias("doc"))
-    doc = F.col("doc")
+    def per_line(doc):
+        def decide(facts):
+            reason = (F.when(doc.isNull(), F.lit("NOT_ONE_OBJECT"))
+                      .when(facts["type_reason"].isNotNull(), facts["type_reason"])
+                      .otherwise(facts["missing"]))
+            return F.struct(doc.alias("doc"), reason.alias("reason"))
+        return J.let(F.struct(_type_reason(doc).alias("type_reason"),
+                              _missing_reason(doc).alias("missing")), decide)
+
     blank = F.col("line").rlike(r"(?U)^\s*$")
-    type_reason = _type_reason(doc)
-    missing = _missing_reason(doc)
-    reason = (F.when(blank, F.lit(None))
-              .when(doc.isNull(), F.lit("NOT_ONE_OBJECT"))
-              .when(type_reason.isNotNull(), type_reason)
-              .otherwise(missing))
-    status = (F.when(blank, F.lit("BLANK"))
-              .when(reason.isNotNull(), F.lit("REJECT")).otherwise(F.lit("LOAD")))
-    return parsed.select("*", reason.alias("reason"), status.alias("status"))
+    checked = lines.select(
+        "file_name", "line_no", "line", blank.alias("blank"),
+        F.when(~blank, J.let(J.parse_object(F.col("line")), per_line)).alias("r"))
+    status = (F.when(F.col("blank"), F.lit("BLANK"))
+              .when(F.col("r.reason").isNotNull(), F.lit("REJECT")).otherwise(F.lit("LOAD")))
+    return checked.select("file_name", "line_no", "line", F.col("r.doc").alias("doc"),
+                          F.col("r.reason").alias("reason"), status.alias("status"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

@@ -319,11 +319,13 @@ def product_attributes(products: DataFrame) -> DataFrame:
     Text values lose their quotes; nested values stay JSON text.  Text that
     is not a JSON object fails the job (FAILFAST).
     """
+    return products.select("id", attributes_of(F.col("details")).alias("attributes"))
+
+
+def attributes_of(details: Column) -> Column:
     empty = F.create_map().cast("map<string,string>")
-    parsed = F.from_json("details", "map<string,string>", {"mode": "FAILFAST"})
-    return products.select(
-        "id", F.when(is_null_or_blank(F.col("details")), empty).otherwise(parsed)
-        .alias("attributes"))
+    parsed = F.from_json(details, "map<string,string>", {"mode": "FAILFAST"})
+    return F.when(is_null_or_blank(details), empty).otherwise(parsed)
 
 
 def import_products_lenient(lines: DataFrame) -> DataFrame:

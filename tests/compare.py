@@ -39,7 +39,8 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
-        return ("map", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+        # DuckDB returns structs as dicts in field order; compare them as Spark rows.
+        return ("list", tuple(_norm(x) for x in v.values()))
     if v is None:
         return ("null",)
     if hasattr(v, "asDict"):

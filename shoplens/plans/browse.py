@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import browsing
+from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
 
 
@@ -55,13 +56,24 @@ def review_page(spark: SparkSession, tables_dir: str, parent_asin: str = "B00000
                                 parent_asin, sort, direction, size, cursor)
 
 
-def product_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detail_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detail documents, computed from the catalog tables."""
     return browsing.product_details(read_table(spark, tables_dir, "catalog_products"),
                                     read_table(spark, tables_dir, "product_features"),
                                     read_table(spark, tables_dir, "product_images"))
 
 
-def store_product_details(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    """Materialise the detail documents, clustered by id for point reads."""
-    (product_details(spark, tables_dir).repartitionByRange("id").sortWithinPartitions("id")
+def store_product_details(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
+    """Materialise the detail documents as a table keyed by id and read it back.
+
+    Range-partitioned and sorted by id, so a point read of one product
+    touches one file and, through Parquet min/max statistics, one row group.
+    """
+    (detail_documents(spark, tables_dir).repartitionByRange("id").sortWithinPartitions("id")
      .write.mode("overwrite").parquet(out_path))
+    return spark.read.parquet(out_path)
+
+
+def product_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detail documents, materialised in a fresh folder below the shared folder."""
+    return store_product_details(spark, tables_dir, run_dir(spark, "product_details"))

@@ -41,6 +41,18 @@ def parse_object(line: Column) -> Column:
     return F.when(starts_object, let(wrapped, check))
 
 
+def is_single_value(line: Column) -> Column:
+    """True when the line is exactly one JSON value of any kind (surrounding space allowed)."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f', "{_SENTINEL}"]')))
+
+    def check(w):
+        return F.coalesce((F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL))
+                          & F.try_variant_get(w, "$[2]", "variant").isNull()
+                          & F.try_variant_get(w, "$[0]", "variant").isNotNull(), F.lit(False))
+
+    return let(wrapped, check)
+
+
 def field(doc: Column, name: str) -> Column:
     """A top-level field as a VARIANT; null when absent (a JSON null is kept)."""
     return F.try_variant_get(doc, f"$.{name}", "variant")

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import catalog, reviews
+from shoplens.sources.files import publish, published_versions
 from shoplens.sources.tables import read_table
 
-MARKER = "_PUBLISHED"
 
 
 def _product_inputs(spark, tables_dir):
@@ -125,18 +125,8 @@ def incremental_load(spark: SparkSession, tables_dir: str,
 # --- storing loads ---------------------------------------------------------
 
 def published_loads(spark: SparkSession, out_dir: str) -> list[str]:
-    """Folders of the loads in out_dir that carry the publish marker."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        folder = status.getPath()
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, MARKER)):
-            found.append(folder.toString())
-    return sorted(found)
+    """Folders of the loads in out_dir whose publish marker has committed."""
+    return published_versions(spark, out_dir)
 
 
 def _published_table(spark, out_dir, table) -> DataFrame | None:
@@ -152,8 +142,7 @@ def _with_published(stored: DataFrame, published: DataFrame | None, cols) -> Dat
 def _publish(spark: SparkSession, load_dir: str, summary: dict) -> None:
     """Write the marker last: its presence means every table of the load is complete."""
     import json
-    (spark.createDataFrame([(json.dumps(summary),)], "value string")
-     .coalesce(1).write.mode("overwrite").text(f"{load_dir}/{MARKER}"))
+    publish(spark, load_dir, json.dumps(summary))
 
 
 def store_product_load(spark: SparkSession, tables_dir: str, out_dir: str,

@@ -10,15 +10,15 @@ the catalog leave nothing behind.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import search
-from shoplens.plans.ingest import MARKER, published_loads
+from shoplens.sources.files import publish, published_versions
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def analyze_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_search_index(spark: SparkSession, products: DataFrame, images: DataFrame,
                        index_dir: str) -> dict:
     """Rebuild the index into a new version below index_dir and publish it."""
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     out = f"{index_dir.rstrip('/')}/{version}"
     documents = search.index_documents(products, images)
     (documents.repartitionByRange("id").sortWithinPartitions("id")
@@ -45,14 +45,13 @@ def store_search_index(spark: SparkSession, products: DataFrame, images: DataFra
     report = search.index_report(products, spark.read.parquet(f"{out}/documents")).first()
     summary = {"version": version, "attempted": report["attempted"],
                "failed": report["failed"]}
-    (spark.createDataFrame([(json.dumps(summary),)], "value string").coalesce(1)
-     .write.mode("overwrite").text(f"{out}/{MARKER}"))
+    publish(spark, out, json.dumps(summary))
     return {"index_dir": out, **summary}
 
 
 def current_index(spark: SparkSession, index_dir: str) -> str | None:
     """Folder of the newest published index version, if any."""
-    versions = published_loads(spark, index_dir)
+    versions = published_versions(spark, index_dir)
     return versions[-1] if versions else None
 
 

@@ -328,8 +328,8 @@ def attributes_of(details: Column) -> Column:
     return F.when(is_null_or_blank(details), empty).otherwise(parsed)
 
 
-def import_products_lenient(lines: DataFrame) -> DataFrame:
-    """The forgiving profile: drop unusable lines, default bad numbers.
+def lenient_rows(lines: DataFrame) -> DataFrame:
+    """The forgiving profile, one row per kept product with its child arrays.
 
     Lines that are not one object, or lack a non-blank parent_asin or title,
     are dropped; the first line per parent_asin wins.  rating_number: whole
@@ -361,5 +361,46 @@ def import_products_lenient(lines: DataFrame) -> DataFrame:
         lenient_decimal("average_rating").alias("average_rating"),
         rn_int.alias("rating_number"),
         lenient_decimal("price").alias("price"),
-        F.try_variant_get(d, "$.store", "string").alias("store"))
-    return first_per_key(rows, ["parent_asin"]).drop("file_name", "line_no")
+        F.try_variant_get(d, "$.store", "string").alias("store"),
+        F.get_json_object("line", "$.details").alias("details"),
+        F.try_variant_get(d, "$.features", TEXTS_TYPE).alias("features"),
+        F.try_variant_get(d, "$.description", TEXTS_TYPE).alias("description"),
+        F.try_variant_get(d, "$.categories", TEXTS_TYPE).alias("categories"),
+        F.try_variant_get(d, "$.images", IMAGE_TYPE).alias("images"),
+        F.try_variant_get(d, "$.videos", VIDEO_TYPE).alias("videos"))
+    return first_per_key(rows, ["parent_asin"])
+
+
+LENIENT_COLUMNS = ("parent_asin", "title", "main_category", "average_rating", "rating_number",
+                   "price", "store")
+
+
+def import_products_lenient(lines: DataFrame) -> DataFrame:
+    """The forgiving profile: drop unusable lines, default bad numbers."""
+    return lenient_rows(lines).select(*LENIENT_COLUMNS)
+
+
+def lenient_children(kept: DataFrame) -> dict[str, DataFrame]:
+    """Child rows of the lenient profile, keyed by parent_asin.
+
+    Blank features, descriptions and categories are dropped after their
+    position is taken, so indexes keep their gaps; null images and videos
+    are dropped; a blank video user becomes null.
+    """
+    def texts(col, name):
+        return (kept.select("parent_asin", F.posexplode(col).alias("position", name))
+                .where(~is_null_or_blank(F.col(name))))
+
+    images = (kept.select("parent_asin", F.posexplode("images").alias("position", "e"))
+              .where(F.col("e").isNotNull())
+              .select("parent_asin", "position", "e.variant", "e.thumb", "e.large", "e.hi_res"))
+    videos = (kept.select("parent_asin", F.posexplode("videos").alias("position", "e"))
+              .where(F.col("e").isNotNull())
+              .select("parent_asin", "position", "e.title", "e.url",
+                      F.when(~is_null_or_blank(F.col("e.user_id")), F.col("e.user_id"))
+                      .alias("user_id")))
+    return {"features": texts("features", "feature"),
+            "descriptions": texts("description", "description"),
+            "categories": texts("categories", "category").drop("position"),
+            "images": images, "videos": videos}
+

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import catalog, reviews
+from shoplens.session import run_dir
 from shoplens.sources.files import publish, published_versions
 from shoplens.sources.tables import read_table
 
@@ -38,11 +39,18 @@ def staged_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.load_products(lines, stored)
 
 
-def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New product rows a load would store."""
+def new_product_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New product rows a load would store, without writing anything."""
     return catalog.product_rows(staged_products(spark, tables_dir))
 
 
+def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run a catalog load in a fresh folder and return its published products."""
+    base = run_dir(spark, "load_products")
+    store_product_load(spark, tables_dir, f"{base}/loads", f"{base}/quarantine")
+    return _published_table(spark, f"{base}/loads", "products")
+
+
 def quarantine_product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "product_lines")
     return catalog.quarantine(catalog.parse_product_lines(lines))
@@ -68,8 +76,23 @@ def flatten_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.bought_together_rows(staged_products(spark, tables_dir))
 
 
+def store_lenient_import(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict:
+    """Run the forgiving import: products and their child rows, nothing quarantined."""
+    kept = catalog.lenient_rows(lines)
+    kept.write.mode("overwrite").parquet(f"{out_dir}/_staged")
+    kept = spark.read.parquet(f"{out_dir}/_staged")
+    kept.select(*catalog.LENIENT_COLUMNS, "details").write.mode("overwrite") \
+        .parquet(f"{out_dir}/products")
+    for name, df in catalog.lenient_children(kept).items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return {t: spark.read.parquet(f"{out_dir}/{t}")
+            for t in ("products", "features", "descriptions", "categories", "images", "videos")}
+
+
 def import_products_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.import_products_lenient(read_table(spark, tables_dir, "product_lines"))
+    out = store_lenient_import(spark, read_table(spark, tables_dir, "product_lines"),
+                               run_dir(spark, "import_products_lenient"))
+    return out["products"].select(*catalog.LENIENT_COLUMNS)
 
 
 def product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,10 +104,18 @@ def staged_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.load_reviews(lines, stored)
 
 
-def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_review_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New review rows a load would store, without writing anything."""
     return reviews.review_rows(staged_reviews(spark, tables_dir))
 
 
+def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run a review load in a fresh folder and return its published reviews."""
+    base = run_dir(spark, "load_reviews")
+    store_review_load(spark, tables_dir, f"{base}/loads", f"{base}/quarantine")
+    return _published_table(spark, f"{base}/loads", "reviews")
+
+
 def quarantine_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "review_lines")
     return reviews.quarantine(reviews.parse_review_lines(lines))
@@ -115,13 +146,81 @@ def load_plan(product_lines: DataFrame, review_lines: DataFrame, ledger: DataFra
                     "lines"))
 
 
-def incremental_load(spark: SparkSession, tables_dir: str,
-                     retry_incomplete: bool = False) -> DataFrame:
+def plan_files(spark: SparkSession, tables_dir: str,
+               retry_incomplete: bool = False) -> DataFrame:
+    """The LOAD or SKIP decision per raw file, without loading anything."""
     return load_plan(read_table(spark, tables_dir, "product_lines"),
                      read_table(spark, tables_dir, "review_lines"),
                      read_table(spark, tables_dir, "load_ledger"), retry_incomplete)
 
 
+LEDGER_SCHEMA = ("file_name string, status string, attempts int, started_at timestamp, "
+                 "finished_at timestamp, bytes_read bigint, lines_loaded bigint, error string, "
+                 "duration_ms bigint")
+
+
+def run_incremental_load(spark: SparkSession, tables_dir: str, out_dir: str,
+                         retry_incomplete: bool = False, node: int = 0) -> dict:
+    """Load the files the plan marks LOAD and record one ledger row per file.
+
+    out_dir receives ``plan``, the product and review loads (``catalog`` and
+    ``reviews``, each with its quarantine) and ``ledger``: the new ledger
+    rows, with status, attempt number, bytes read, lines and duration.  A
+    failed load records FAILED with the error for every file of the run.
+    Returns the totals.
+    """
+    plan_dir = f"{out_dir}/plan"
+    plan_files(spark, tables_dir, retry_incomplete).write.mode("overwrite").parquet(plan_dir)
+    plan = spark.read.parquet(plan_dir)
+    to_load = plan.where(F.col("action") == "LOAD").select("file_name")
+    products = read_table(spark, tables_dir, "product_lines").join(to_load, "file_name", "left_semi")
+    review_lines = read_table(spark, tables_dir, "review_lines").join(to_load, "file_name",
+                                                                       "left_semi")
+    started = dt.datetime.now(dt.timezone.utc)
+    error, result = None, {}
+    try:
+        result["catalog"] = store_product_load(spark, tables_dir, f"{out_dir}/catalog",
+                                               f"{out_dir}/catalog_quarantine", node, products)
+        result["reviews"] = store_review_load(spark, tables_dir, f"{out_dir}/reviews",
+                                              f"{out_dir}/reviews_quarantine", node, review_lines)
+    except Exception as exc:  # recorded in the ledger, then raised again below
+        error = f"{type(exc).__name__}: {exc}"[:1000]
+    finished = dt.datetime.now(dt.timezone.utc)
+    ok = error is None
+    sizes = (products.unionByName(review_lines).groupBy("file_name")
+             .agg(F.sum(F.octet_length("line") + 1).alias("bytes_read"),
+                  F.count(F.lit(1)).alias("lines")))
+    previous = (read_table(spark, tables_dir, "load_ledger").groupBy("file_name")
+                .agg(F.max("attempts").alias("prev_attempts")))
+    ledger = (to_load.join(sizes, "file_name", "left").join(previous, "file_name", "left")
+              .select("file_name", F.lit("COMPLETED" if ok else "FAILED").alias("status"),
+                      (F.coalesce("prev_attempts", F.lit(0)) + 1).cast("int").alias("attempts"),
+                      F.lit(started).alias("started_at"), F.lit(finished).alias("finished_at"),
+                      F.coalesce("bytes_read", F.lit(0)).cast("long").alias("bytes_read"),
+                      (F.col("lines") if ok else F.lit(None)).cast("long").alias("lines_loaded"),
+                      F.lit(error).cast("string").alias("error"),
+                      F.lit(int((finished - started).total_seconds() * 1000)).cast("long")
+                      .alias("duration_ms")))
+    ledger.write.mode("append").parquet(f"{out_dir}/ledger")
+    if not ok:
+        raise RuntimeError(f"incremental load failed: {error}")
+    totals = plan.groupBy().agg(F.count_if(F.col("action") == "LOAD").alias("files_loaded"),
+                                F.count_if(F.col("action") == "SKIP").alias("files_skipped"),
+                                F.sum(F.when(F.col("action") == "LOAD", F.col("lines")))
+                                .alias("lines")).first().asDict()
+    return {**totals, "products": result["catalog"]["products"],
+            "reviews": result["reviews"]["reviews"],
+            "seconds": round((finished - started).total_seconds(), 3)}
+
+
+def incremental_load(spark: SparkSession, tables_dir: str,
+                     retry_incomplete: bool = False) -> DataFrame:
+    """Run an incremental load in a fresh folder and return its plan."""
+    out = run_dir(spark, "incremental_load")
+    run_incremental_load(spark, tables_dir, out, retry_incomplete)
+    return spark.read.parquet(f"{out}/plan")
+
+
 # --- storing loads ---------------------------------------------------------
 
 def published_loads(spark: SparkSession, out_dir: str) -> list[str]:
@@ -146,9 +245,14 @@ def _publish(spark: SparkSession, load_dir: str, summary: dict) -> None:
 
 
 def store_product_load(spark: SparkSession, tables_dir: str, out_dir: str,
-                       quarantine_dir: str, node: int = 0) -> dict:
-    """Run a full catalog load into a new folder below out_dir and publish it."""
-    lines, stored = _product_inputs(spark, tables_dir)
+                       quarantine_dir: str, node: int = 0,
+                       lines: DataFrame | None = None) -> dict:
+    """Run a catalog load into a new folder below out_dir and publish it.
+
+    ``lines`` restricts the load to some raw lines (default: all of them).
+    """
+    all_lines, stored = _product_inputs(spark, tables_dir)
+    lines = all_lines if lines is None else lines
     existing = _with_published(stored, _published_table(spark, out_dir, "products"),
                                ["id", "parent_asin"])
     load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -182,9 +286,14 @@ def _stored_base(spark, tables_dir, table, out_dir) -> int:
 
 
 def store_review_load(spark: SparkSession, tables_dir: str, out_dir: str,
-                      quarantine_dir: str, node: int = 0) -> dict:
-    """Run a full review load into a new folder below out_dir and publish it."""
-    lines, stored = _review_inputs(spark, tables_dir)
+                      quarantine_dir: str, node: int = 0,
+                      lines: DataFrame | None = None) -> dict:
+    """Run a review load into a new folder below out_dir and publish it.
+
+    ``lines`` restricts the load to some raw lines (default: all of them).
+    """
+    all_lines, stored = _review_inputs(spark, tables_dir)
+    lines = all_lines if lines is None else lines
     existing = _with_published(stored, _published_table(spark, out_dir, "reviews"),
                                ["id", *reviews.REVIEW_KEY])
     load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]

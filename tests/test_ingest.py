@@ -232,3 +232,37 @@ def test_categories_and_attributes(spark):
         "id bigint, details string")
     attrs = {r.id: r.attributes for r in catalog.product_attributes(products).collect()}
     assert attrs == {1: {"Brand": "B", "n": "3", "o": '{"x":1}'}, 2: {}, 3: {}}
+
+
+def test_lenient_children_keep_index_gaps(spark, tmp_path):
+    # Made-up product lines for the forgiving import profile.
+    lines = [
+        '{"parent_asin": "L1", "title": "t", "rating_number": -3, "price": "abc",'
+        ' "features": ["a", "  ", "c"], "categories": ["", "x"],'
+        ' "images": [null, {"variant": "MAIN"}], "videos": [{"title": "v", "user_id": " "}, null]}',
+        '{"parent_asin": "L2", "title": " "}',
+        'not json',
+        '{"parent_asin": "L1", "title": "later"}',
+    ]
+    out = ingest.store_lenient_import(spark, _df(spark, lines), str(tmp_path / "lenient"))
+    products = {r.parent_asin: r for r in out["products"].collect()}
+    assert set(products) == {"L1"}
+    assert products["L1"].rating_number == 0 and products["L1"].price == decimal.Decimal("0.00")
+    assert [(r.position, r.feature) for r in out["features"].orderBy("position").collect()] == \
+        [(0, "a"), (2, "c")]
+    assert [r.category for r in out["categories"].collect()] == ["x"]
+    assert [(r.position, r.variant) for r in out["images"].collect()] == [(1, "MAIN")]
+    assert [(r.title, r.user_id) for r in out["videos"].collect()] == [("v", None)]
+
+
+def test_incremental_load_records_the_ledger(spark, odd, tmp_path):
+    out = str(tmp_path / "incremental")
+    totals = ingest.run_incremental_load(spark, odd, out)
+    plan = spark.read.parquet(f"{out}/plan")
+    loads = {r.file_name for r in plan.where("action = 'LOAD'").collect()}
+    ledger = spark.read.parquet(f"{out}/ledger").collect()
+    assert {r.file_name for r in ledger} == loads
+    assert all(r.status == "COMPLETED" and r.bytes_read > 0 for r in ledger)
+    assert totals["files_loaded"] == len(loads)
+    lines = {r.file_name: r.lines for r in plan.collect()}
+    assert all(r.lines_loaded == lines[r.file_name] for r in ledger)

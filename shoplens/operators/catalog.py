@@ -209,9 +209,14 @@ PRODUCT_COLUMNS = ("id", "parent_asin", "title", "main_category", "average_ratin
                    "rating_number", "price", "store", "details")
 
 
-def load_products(lines: DataFrame, existing: DataFrame | None, node: int = 0) -> DataFrame:
-    """New product rows with ids, children still as arrays (the staging form)."""
-    parsed = parse_product_lines(lines)
+def load_products(lines: DataFrame, existing: DataFrame | None, node: int = 0,
+                  parsed: DataFrame | None = None) -> DataFrame:
+    """New product rows with ids, children still as arrays (the staging form).
+
+    ``parsed`` is the result of ``parse_product_lines(lines)`` when the
+    caller has already materialised it.
+    """
+    parsed = parse_product_lines(lines) if parsed is None else parsed
     base = base_relative_ms(existing)
     return with_load_ids(new_products(parsed, existing), lines, base, node)
 

@@ -107,10 +107,16 @@ def new_reviews(parsed: DataFrame, existing: DataFrame | None) -> DataFrame:
     return first
 
 
-def load_reviews(lines: DataFrame, existing: DataFrame | None, node: int = 0) -> DataFrame:
-    """New review rows with ids; images still an array (the staging form)."""
+def load_reviews(lines: DataFrame, existing: DataFrame | None, node: int = 0,
+                 parsed: DataFrame | None = None) -> DataFrame:
+    """New review rows with ids; images still an array (the staging form).
+
+    ``parsed`` is the result of ``parse_review_lines(lines)`` when the
+    caller has already materialised it.
+    """
+    parsed = parse_review_lines(lines) if parsed is None else parsed
     base = base_relative_ms(existing)
-    return with_load_ids(new_reviews(parse_review_lines(lines), existing), lines, base, node)
+    return with_load_ids(new_reviews(parsed, existing), lines, base, node)
 
 
 def review_rows(staged: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import catalog, reviews
-from shoplens.session import run_dir
+from shoplens.session import materialise, run_dir, spread
 from shoplens.sources.files import publish, published_versions
 from shoplens.sources.tables import read_table
 
@@ -34,9 +34,19 @@ def _review_inputs(spark, tables_dir):
             read_table(spark, tables_dir, "product_reviews"))
 
 
+def parsed_product_lines(lines: DataFrame) -> DataFrame:
+    """Every raw product line classified, parsed once and materialised."""
+    return materialise(catalog.parse_product_lines(spread(lines)))
+
+
+def parsed_review_lines(lines: DataFrame) -> DataFrame:
+    """Every raw review line classified, parsed once and materialised."""
+    return materialise(reviews.parse_review_lines(spread(lines)))
+
+
 def staged_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, stored = _product_inputs(spark, tables_dir)
-    return catalog.load_products(lines, stored)
+    return catalog.load_products(lines, stored, parsed=parsed_product_lines(lines))
 
 
 def new_product_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +63,7 @@ def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "product_lines")
-    return catalog.quarantine(catalog.parse_product_lines(lines))
+    return catalog.quarantine(parsed_product_lines(lines))
 
 
 def normalize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +111,7 @@ def product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staged_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, stored = _review_inputs(spark, tables_dir)
-    return reviews.load_reviews(lines, stored)
+    return reviews.load_reviews(lines, stored, parsed=parsed_review_lines(lines))
 
 
 def new_review_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +128,7 @@ def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "review_lines")
-    return reviews.quarantine(reviews.parse_review_lines(lines))
+    return reviews.quarantine(parsed_review_lines(lines))
 
 
 def flatten_review_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +268,7 @@ def store_product_load(spark: SparkSession, tables_dir: str, out_dir: str,
     load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     load_dir = f"{out_dir.rstrip('/')}/{load_id}"
 
-    parsed = catalog.parse_product_lines(lines)
+    parsed = parsed_product_lines(lines)
     catalog.quarantine(parsed).write.mode("append").partitionBy("reason").json(quarantine_dir)
     staged = catalog.with_load_ids(catalog.new_products(parsed, existing), lines,
                                    catalog.base_relative_ms(existing), node)
@@ -299,7 +309,7 @@ def store_review_load(spark: SparkSession, tables_dir: str, out_dir: str,
     load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     load_dir = f"{out_dir.rstrip('/')}/{load_id}"
 
-    parsed = reviews.parse_review_lines(lines)
+    parsed = parsed_review_lines(lines)
     reviews.quarantine(parsed).write.mode("append").partitionBy("reason").json(quarantine_dir)
     staged = catalog.with_load_ids(reviews.new_reviews(parsed, existing), lines,
                                    catalog.base_relative_ms(existing), node)

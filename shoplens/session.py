@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution (runtime
 # coalescing of shuffle partitions and skew-join splitting), and dynamic
@@ -70,3 +70,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/shoplens/{job}/{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table held in fewer partitions than the cluster has cores.
+
+    A few small files arrive as one or two partitions, which would leave
+    CPU-heavy per-row work (JSON parsing) to one core.  Large inputs already
+    have many partitions and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute df once and cut its lineage: a reliable checkpoint in the shared folder.
+
+    Used where an expensive per-row expression (a parsed document) feeds
+    several outputs; without it the optimizer may copy the expression into
+    each filter and projection that uses it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import analytics, events
 from shoplens.sources.tables import read_table
@@ -51,3 +52,28 @@ def keyword_kpis(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
 
 def daily_funnel(spark: SparkSession, tables_dir: str, **period) -> DataFrame:
     return analytics.daily_funnel(stored_events(spark, tables_dir), **period)
+
+
+def store_behavior_events(spark: SparkSession, tables_dir: str, table_dir: str) -> int:
+    """Append the raw feed's new events to a stored table partitioned by UTC day.
+
+    Ids already in the table are skipped (insert-if-absent), so a rerun adds
+    nothing.  Returns the number of rows appended.  Period queries over the
+    stored table prune day partitions: pass ``read_stored(spark, table_dir)``
+    to the operators of ``shoplens.operators.analytics``.
+    """
+    from shoplens.sources.files import has_data_files
+    existing = spark.read.parquet(table_dir) if has_data_files(spark, table_dir) else None
+    new = events.stored_events(read_table(spark, tables_dir, "user_events"), existing)
+    staged = f"{table_dir}/_staging"
+    new.withColumn("day", F.to_date("occurred_at")).write.mode("overwrite").parquet(staged)
+    fresh = spark.read.parquet(staged)
+    n = fresh.count()
+    if n:
+        fresh.repartition("day").write.mode("append").partitionBy("day").parquet(table_dir)
+    return n
+
+
+def read_stored(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored event table with its day partition column."""
+    return spark.read.parquet(table_dir)

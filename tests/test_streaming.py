@@ -183,3 +183,18 @@ def test_reconcile_counts_bad_and_blank_lines(spark):
     assert (r.total_lines, r.valid_lines, r.invalid_lines) == (4, 3, 1)
     assert (r.missing_ids, r.extra_ids, r.accepted) == (2, 1, 4)
     assert r.storage_pct == 100.0 and r.failure_pct == 0.0
+
+
+def test_batch_event_store_prunes_days_and_reruns_add_nothing(spark, odd, tmp_path):
+    from shoplens.operators import analytics
+    from shoplens.plans import behaviour
+    table = str(tmp_path / "events")
+    n = behaviour.store_behavior_events(spark, odd, table)
+    assert n == behaviour.stored_events(spark, odd).count()
+    assert behaviour.store_behavior_events(spark, odd, table) == 0
+    stored = behaviour.read_stored(spark, table)
+    got = analytics.funnel(stored).collect()
+    want = behaviour.funnel(spark, odd).collect()
+    assert [(r.step, r.event_count) for r in got] == [(r.step, r.event_count) for r in want]
+    plan = analytics.funnel(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan

@@ -16,8 +16,12 @@ from shoplens.sources.files import has_data_files
 
 
 def write_topic_messages(stored: DataFrame, out_dir: str) -> None:
-    """Messages in one folder per topic, keyed rows kept together by key."""
-    (messages.event_messages(stored).repartition("topic", "key")
+    """Messages in one folder per topic.
+
+    Rows are not regrouped by key before writing: users are heavily skewed,
+    and a hash exchange on the key would put a hot user's messages in one task.
+    """
+    (messages.event_messages(stored)
      .write.mode("overwrite").partitionBy("topic").parquet(out_dir))
 
 

@@ -252,3 +252,71 @@ def product_details(products: DataFrame, features: DataFrame, images: DataFrame)
             .select("id", "parent_asin", "title", "main_category", "price", "attributes",
                     F.coalesce("features", empty_f).alias("features"),
                     F.coalesce("images", empty_i).alias("images")))
+
+
+def _child_lists(children: DataFrame, ids: DataFrame, sort_keys: list[Column],
+                 payload: list[str], name: str) -> DataFrame:
+    """Per product, its child rows as a list ordered by sort_keys.
+
+    Children of unknown products are dropped first by a semi-join on the
+    product ids; each list is one aggregate per product.
+    """
+    item = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(sort_keys)],
+                    F.struct(*payload).alias("v"))
+    return (children.join(ids, "product_id", "left_semi").groupBy("product_id")
+            .agg(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["v"]).alias(name))
+            .withColumnRenamed("product_id", "id"))
+
+
+def full_product_details(products: DataFrame, features: DataFrame, descriptions: DataFrame,
+                         images: DataFrame, categories: DataFrame, videos: DataFrame,
+                         bought_together: DataFrame) -> DataFrame:
+    """Detail documents with all six child lists of a loaded catalog.
+
+    Features and descriptions: index (nulls last), then id.  Images: MAIN
+    first, then id.  Categories, videos and bought-together links: id.  A
+    product without children of a kind gets an empty list.
+    """
+    ids = products.select(F.col("id").alias("product_id"))
+
+    def by_index(col):
+        return [F.col(col).isNull(), F.col(col), F.col("id")]
+
+    specs = [
+        ("features", features, by_index("feature_index"), ["id", "feature", "feature_index"]),
+        ("descriptions", descriptions, by_index("description_index"),
+         ["id", "description", "description_index"]),
+        ("images", images, [F.coalesce(F.col("variant") != "MAIN", F.lit(True)), F.col("id")],
+         ["id", *IMAGE_FIELDS]),
+        ("categories", categories, [F.col("id")], ["id", "category"]),
+        ("videos", videos, [F.col("id")], ["id", "title", "url", "user_id"]),
+        ("bought_together", bought_together, [F.col("id")],
+         ["id", "related_product_id", "related_product_title", "related_product_image_url"]),
+    ]
+    docs = products.select("id", "parent_asin", "title", "main_category", "average_rating",
+                           "rating_number", "price", "store",
+                           attributes_of(F.col("details")).alias("attributes"))
+    for name, children, keys, payload in specs:
+        lists = _child_lists(children, ids, keys, payload, name)
+        element = lists.schema[name].dataType
+        docs = (docs.join(lists, "id", "left")
+                .withColumn(name, F.coalesce(F.col(name), F.array().cast(element))))
+    return docs
+
+
+def lookup(table: DataFrame, key: str, values, many_threshold: int = 1000) -> DataFrame:
+    """Rows of table whose key is one of values: a fetch or an existence test.
+
+    A short list becomes an IN filter that reaches the Parquet scan; a long
+    list, or a DataFrame of keys, becomes a left-semi join, which Spark
+    broadcasts only when the key side's measured size allows.
+    """
+    if isinstance(values, DataFrame):
+        return table.join(values.select(F.col(values.columns[0]).alias(key)).distinct(),
+                          key, "left_semi")
+    values = list(values)
+    if len(values) <= many_threshold:
+        return table.where(F.col(key).isin(*values))
+    keys = table.sparkSession.createDataFrame([(v,) for v in values],
+                                              table.select(key).schema)
+    return table.join(keys.distinct(), key, "left_semi")

@@ -162,3 +162,20 @@ def expire_buckets(minutes: DataFrame, now: dt.datetime = DEFAULT_NOW,
         cond = cond & (F.col("day") >= F.lit(cutoff.date()))
     return (minutes.where(cond).groupBy("bucket_start", "product_id")
             .agg(F.sum("score").alias("score")))
+
+
+def compact_minutes(spark, minutes_dir: str, out_dir: str, now: dt.datetime = DEFAULT_NOW,
+                    retention: dt.timedelta = RETENTION) -> DataFrame:
+    """Rewrite the live buckets of a stored minute table into a new table.
+
+    Buckets before floor_minute(now - retention) are left behind; each live
+    key is summed once, so the new table has one row per (minute, product).
+    Day partitions before the cutoff are pruned from the read.  Readers move
+    to the new folder; the old one is left for its owner to remove.
+    """
+    minutes = spark.read.parquet(minutes_dir)
+    live = expire_buckets(minutes, now, retention)
+    (live.withColumn("day", F.to_date("bucket_start")).repartition("day")
+     .sortWithinPartitions("bucket_start", "product_id")
+     .write.mode("overwrite").partitionBy("day").parquet(out_dir))
+    return spark.read.parquet(out_dir)

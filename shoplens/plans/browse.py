@@ -77,3 +77,16 @@ def store_product_details(spark: SparkSession, tables_dir: str, out_path: str) -
 def product_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail documents, materialised in a fresh folder below the shared folder."""
     return store_product_details(spark, tables_dir, run_dir(spark, "product_details"))
+
+
+def store_full_details(spark: SparkSession, load_dir: str, out_path: str) -> DataFrame:
+    """Detail documents with all six child lists of one published catalog load."""
+    t = {name: spark.read.parquet(f"{load_dir}/{name}") for name in (
+        "products", "product_features", "product_descriptions", "product_images",
+        "product_categories", "product_videos", "product_bought_together")}
+    docs = browsing.full_product_details(
+        t["products"], t["product_features"], t["product_descriptions"], t["product_images"],
+        t["product_categories"], t["product_videos"], t["product_bought_together"])
+    docs.repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite") \
+        .parquet(out_path)
+    return spark.read.parquet(out_path)

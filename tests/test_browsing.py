@@ -91,3 +91,25 @@ def test_product_details_order(spark, odd):
     for pid, doc in docs.items():
         want = sorted(imgs.get(pid, []), key=lambda i: (i.variant != "MAIN", i.id))
         assert [i.id for i in doc.images] == [i.id for i in want]
+
+
+def test_full_details_and_lookup(spark, odd, tmp_path):
+    from shoplens.plans import browse, ingest
+    out = ingest.store_product_load(spark, odd, str(tmp_path / "loads"), str(tmp_path / "q"))
+    docs = browse.store_full_details(spark, out["load_dir"], str(tmp_path / "docs"))
+    products = spark.read.parquet(f"{out['load_dir']}/products")
+    assert docs.count() == products.count()
+    counts = {r.id: r for r in docs.selectExpr(
+        "id", "size(features) f", "size(descriptions) d", "size(categories) c",
+        "size(videos) v", "size(bought_together) b").collect()}
+    for name, col in (("product_features", "f"), ("product_descriptions", "d"),
+                      ("product_categories", "c"), ("product_videos", "v"),
+                      ("product_bought_together", "b")):
+        child = spark.read.parquet(f"{out['load_dir']}/{name}").groupBy("product_id").count()
+        want = {r.product_id: r["count"] for r in child.collect()}
+        assert {i: getattr(r, col) for i, r in counts.items() if getattr(r, col)} == want
+    some = [r.id for r in products.limit(3).collect()]
+    assert sorted(r.id for r in browsing.lookup(products, "id", some).collect()) == sorted(some)
+    keys = products.select("id").limit(5)
+    assert browsing.lookup(products, "id", keys).count() == 5
+    assert browsing.lookup(products, "id", list(range(2000))).count() == 0

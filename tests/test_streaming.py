@@ -198,3 +198,14 @@ def test_batch_event_store_prunes_days_and_reruns_add_nothing(spark, odd, tmp_pa
     assert [(r.step, r.event_count) for r in got] == [(r.step, r.event_count) for r in want]
     plan = analytics.funnel(stored)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_compacted_minutes_keep_only_live_buckets(spark, odd, tmp_path):
+    from shoplens.plans import trending
+    minutes = trending.minute_scores(spark, odd)
+    minutes.withColumn("day", F.to_date("bucket_start")).write.partitionBy("day") \
+        .parquet(str(tmp_path / "m"))
+    out = ranking.compact_minutes(spark, str(tmp_path / "m"), str(tmp_path / "c"), NOW)
+    want = trending.expire_buckets(spark, odd)
+    assert _rows(out, "bucket_start", "product_id", "score") == \
+        _rows(want, "bucket_start", "product_id", "score")

@@ -300,6 +300,23 @@ def child_tables(staged: DataFrame, base_ms: dict[str, int] | None = None,
     }
 
 
+def load_counts(staged: DataFrame) -> dict[str, int]:
+    """Rows each stored table of a load receives, from the staged rows in one pass."""
+    def elements(col):
+        return F.sum(F.coalesce(F.size(F.filter(col, lambda x: x.isNotNull())), F.lit(0)))
+
+    row = staged.agg(
+        F.count(F.lit(1)).alias("products"),
+        elements("features").alias("product_features"),
+        elements("description").alias("product_descriptions"),
+        elements("categories").alias("product_categories"),
+        elements("images").alias("product_images"),
+        elements("videos").alias("product_videos"),
+        F.count_if(F.col("bought_together").isNotNull()).alias("product_bought_together"),
+    ).first()
+    return {k: int(v or 0) for k, v in row.asDict().items()}
+
+
 def category_codes(lines: DataFrame) -> DataFrame:
     """Every distinct raw main_category of the object lines with its code."""
     doc = J.parse_object(F.col("line"))

@@ -276,14 +276,12 @@ def store_product_load(spark: SparkSession, tables_dir: str, out_dir: str,
     staged = spark.read.parquet(f"{load_dir}/_staged")
 
     catalog.product_rows(staged).write.mode("overwrite").parquet(f"{load_dir}/products")
-    counts = {}
     child_base = {"product_images": _stored_base(spark, tables_dir, "product_images", out_dir),
                   "product_features": _stored_base(spark, tables_dir, "product_features",
                                                    out_dir)}
     for name, df in catalog.child_tables(staged, child_base, node).items():
         df.write.mode("overwrite").parquet(f"{load_dir}/{name}")
-        counts[name] = spark.read.parquet(f"{load_dir}/{name}").count()
-    counts["products"] = spark.read.parquet(f"{load_dir}/products").count()
+    counts = catalog.load_counts(staged)
     _publish(spark, load_dir, {"load": load_id, "rows": counts})
     return {"load_dir": load_dir, **counts}
 

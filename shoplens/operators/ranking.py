@@ -175,7 +175,7 @@ def compact_minutes(spark, minutes_dir: str, out_dir: str, now: dt.datetime = DE
     """
     minutes = spark.read.parquet(minutes_dir)
     live = expire_buckets(minutes, now, retention)
-    (live.withColumn("day", F.to_date("bucket_start")).repartition("day")
-     .sortWithinPartitions("bucket_start", "product_id")
+    (live.withColumn("day", F.to_date("bucket_start"))
+     .sortWithinPartitions("day", "bucket_start", "product_id")
      .write.mode("overwrite").partitionBy("day").parquet(out_dir))
     return spark.read.parquet(out_dir)

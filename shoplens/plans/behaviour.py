@@ -70,7 +70,8 @@ def store_behavior_events(spark: SparkSession, tables_dir: str, table_dir: str)
     fresh = spark.read.parquet(staged)
     n = fresh.count()
     if n:
-        fresh.repartition("day").write.mode("append").partitionBy("day").parquet(table_dir)
+        (fresh.sortWithinPartitions("day", "event_id")
+         .write.mode("append").partitionBy("day").parquet(table_dir))
     return n
 
 

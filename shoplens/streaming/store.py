@@ -38,13 +38,18 @@ def store_event_batch(raw: DataFrame, batch_id: int, table_dir: str,
     existing = stored_before(spark, table_dir, batch_id)
     if existing is not None:
         # Event ids rise with creation time: bounding the stored ids by the
-        # batch's range lets Parquet statistics skip old row groups.
-        bounds = candidates.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi"))
-        existing = (existing.crossJoin(F.broadcast(bounds))
-                    .where(F.col("event_id").between(F.col("lo"), F.col("hi")))
-                    .select("event_id"))
+        # batch's range (two scalars, as literals) reaches the Parquet scan,
+        # whose min/max statistics then skip old row groups.
+        lo, hi = candidates.agg(F.min("event_id"), F.max("event_id")).first()
+        if lo is None:
+            existing = None
+        else:
+            existing = existing.where(F.col("event_id").between(F.lit(lo), F.lit(hi)))
     new = events.new_events(candidates, existing).select(*events.STORED_COLUMNS)
-    (new.withColumn("day", F.to_date("occurred_at")).write.mode("overwrite").partitionBy("day")
+    # Sorted by id inside each file, so the id-range filter of later batches
+    # skips whole row groups by their min/max statistics.
+    (new.withColumn("day", F.to_date("occurred_at"))
+     .sortWithinPartitions("day", "event_id").write.mode("overwrite").partitionBy("day")
      .parquet(f"{table_dir}/batch_id={batch_id}"))
 
 

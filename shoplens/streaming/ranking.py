@@ -117,3 +117,29 @@ def start_leaderboard_refresher(spark: SparkSession, minutes_dir: str, snapshots
             .foreachBatch(lambda df, bid: _safe_refresh(spark, minutes_dir, snapshots_dir,
                                                         clock()))
             .trigger(processingTime=interval).start())
+
+
+def start_windowed_minute_scores(stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                                 watermark: str = "10 minutes",
+                                 weights: dict[str, int] | None = None,
+                                 trigger: dict | None = None):
+    """Opt-in variant: one-minute tumbling sums kept in Spark's state store.
+
+    Each (minute, product) sum is emitted once, when the watermark passes the
+    end of its minute, and appended to a Parquet sink whose commit log makes
+    the output exactly-once.  Events later than the watermark are dropped
+    and events without a time count at their arrival, so this variant trades
+    the default job's "any lateness" for bounded state and one row per key.
+    """
+    w = ranking.weight_of(F.col("event_type"), weights or ranking.DEFAULT_WEIGHTS)
+    deltas = (stream.select("product_id", w.alias("score"),
+                            F.coalesce("occurred_at", "received_at").alias("occurred_at"))
+              .where(F.col("product_id").isNotNull() & (F.col("score") != 0)))
+    sums = (deltas.withWatermark("occurred_at", watermark)
+            .groupBy(F.window("occurred_at", "1 minute"), "product_id")
+            .agg(F.sum("score").alias("score"))
+            .select(F.col("window.start").alias("bucket_start"), "product_id", "score",
+                    F.to_date(F.col("window.start")).alias("day")))
+    return (sums.writeStream.outputMode("append").format("parquet").partitionBy("day")
+            .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
+            .trigger(**(trigger or {"processingTime": "3 seconds"})).start())

@@ -209,3 +209,35 @@ def test_compacted_minutes_keep_only_live_buckets(spark, odd, tmp_path):
     want = trending.expire_buckets(spark, odd)
     assert _rows(out, "bucket_start", "product_id", "score") == \
         _rows(want, "bucket_start", "product_id", "score")
+
+
+def test_windowed_minute_scores_emit_closed_minutes_once(spark, tmp_path):
+    base = str(tmp_path)
+    # Made-up in-order events: two minutes of product 100, then a much later event
+    # that moves the watermark past both.
+    rows = [(1, "PRODUCT_VIEW", 5, t(6, 1, 0), None, 100, None, None, t(6, 1, 0)),
+            (2, "ADD_TO_CART", 5, t(6, 1, 0), None, 100, None, None, t(6, 1, 0)),
+            (3, "PRODUCT_VIEW", 5, t(6, 1, 1), None, 100, None, None, t(6, 1, 1)),
+            (4, "SEARCH", 5, t(6, 2, 0), "x", None, None, None, t(6, 2, 0)),
+            (5, "PRODUCT_VIEW", 5, t(6, 3, 0), None, 200, None, None, t(6, 3, 0))]
+    spark.createDataFrame(rows[:3], RAW).coalesce(1).write.parquet(f"{base}/inbox")
+    for part in range(2):
+        stream = sources.event_file_stream(spark, f"{base}/inbox", _schema(spark))
+        q = sranking.start_windowed_minute_scores(stream, f"{base}/out", f"{base}/ckpt",
+                                                  "1 minute", trigger={"availableNow": True})
+        q.awaitTermination()
+        if part == 0:
+            spark.createDataFrame(rows[3:], RAW).coalesce(1).write.mode("append") \
+                .parquet(f"{base}/inbox")
+    got = _rows(spark.read.parquet(f"{base}/out"), "bucket_start", "product_id", "score")
+    assert got == [(t(6, 1, 0).replace(tzinfo=None), 100, 13),
+                   (t(6, 1, 1).replace(tzinfo=None), 100, 3)]
+
+
+def test_topic_messages_decode_back(spark):
+    stored = events.stored_events(_all_raw(spark))
+    msgs = messages.event_messages(stored).withColumn("timestamp", F.current_timestamp())
+    decoded = sources.decode_messages(msgs)
+    cols = ["event_id", "event_type", "user_id", "occurred_at", "keyword", "product_id",
+            "order_id", "search_event_id"]
+    assert _rows(decoded, *cols) == _rows(stored, *cols)

@@ -142,3 +142,31 @@ def test_whole_command_replay_accounts_for_every_command(spark, odd, tmp_path):
     assert out["outcomes"].count() == known.select("command_id").distinct().count()
     assert out["orders"].select("id").distinct().count() == out["orders"].count()
     assert out["payments"].groupBy("order_id").count().where("count > 1").count() == 0
+
+
+def test_streamed_replay_equals_batch_replay(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    from shoplens.streaming import orders as sorders
+    from shoplens.streaming.sources import event_file_stream
+    stored_orders = spark.read.parquet(f"{odd}/shop_orders.parquet")
+    payments = spark.read.parquet(f"{odd}/payments.parquet")
+    commands = spark.read.parquet(f"{odd}/order_commands.parquet")
+    # The command log arrives in three parts cut by issue time, so no order's
+    # commands arrive out of order across parts.
+    micros = F.unix_micros(F.col("issued_at").cast("timestamp"))
+    lo, hi = commands.agg(F.min(micros), F.max(micros)).first()
+    part = F.floor((micros - lo) * 3 / (hi - lo + 1))
+    inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
+    for k in range(3):
+        commands.where(part == k).coalesce(1).write.mode("append").parquet(inbox)
+        stream = event_file_stream(spark, inbox, commands.schema)
+        sorders.start_order_replay(stream, stored_orders, payments, state,
+                                   str(tmp_path / "ckpt"), {"availableNow": True}).awaitTermination()
+    got_orders, got_payments = sorders.current_state(spark, stored_orders, payments, state)
+    want = ordering.store_command_replay(spark, odd, str(tmp_path / "batch"))
+    cols = list(orders.ORDER_COLUMNS)
+    assert sorted(map(tuple, got_orders.select(*cols).collect())) == \
+        sorted(map(tuple, want["orders"].select(*cols).collect()))
+    pcols = list(orders.PAYMENT_COLUMNS)
+    assert sorted(map(tuple, got_payments.select(*pcols).collect())) == \
+        sorted(map(tuple, want["payments"].select(*pcols).collect()))

@@ -247,3 +247,61 @@ def index_report(products: DataFrame, documents: DataFrame) -> DataFrame:
                .agg(F.count_if(F.col("count") == 1).alias("written")))
     return attempted.crossJoin(written).select(
         "attempted", (F.col("attempted") - F.col("written")).alias("failed"))
+
+
+def corpus_stats(index_postings: DataFrame) -> DataFrame:
+    """One row: the number of indexed products and their mean token count."""
+    docs = index_postings.groupBy("product_id").agg(F.first("doc_len").alias("doc_len"))
+    return docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("doc_len").alias("avgdl"))
+
+
+def index_page(index_postings: DataFrame, documents: DataFrame, stats: DataFrame,
+               keyword: str | None = DEFAULT_KEYWORD, sort: str | None = "average_rating",
+               direction: str | None = "desc", size: int = 20,
+               cursor: tuple | None = None) -> DataFrame:
+    """search_page served from a stored index instead of the catalog.
+
+    Matches come from the postings of the query's terms; the page is cut
+    from the matching documents; BM25 uses the stored corpus statistics and
+    the per-term document frequencies, one row per query term.
+    """
+    check_size(size)
+    spark = documents.sparkSession
+    sort_col = search_sort_column(sort)
+    ascending = is_ascending(direction)
+    terms = query_tokens(spark, keyword)
+    if not terms:
+        hits = index_postings.where(F.lit(False))
+    else:
+        hits = index_postings.where(F.col("term").isin(*terms))
+    rows = (documents.join(hits.select(F.col("product_id").alias("id")), "id", "left_semi")
+            .where(F.col(sort_col).isNotNull()))
+    if cursor is not None:
+        c_sort, c_dir, c_value, c_id = cursor
+        if search_sort_column(c_sort) != sort_col or is_ascending(c_dir) != ascending:
+            raise SearchCursorError("cursor was made for another sort or direction")
+        v = F.col(sort_col)
+        beyond = (v > F.lit(c_value)) if ascending else (v < F.lit(c_value))
+        rows = rows.where(beyond | ((v == F.lit(c_value)) & (F.col("id") > F.lit(c_id))))
+    key = F.col(sort_col).asc() if ascending else F.col(sort_col).desc()
+    order = [key, F.col("id").asc()]
+    everything = Window.partitionBy()
+    page = (rows.orderBy(*order).limit(size + 1)
+            .withColumn("position", F.row_number().over(Window.orderBy(*order)))
+            .withColumn("has_next", F.count(F.lit(1)).over(everything) > size)
+            .where(F.col("position") <= size))
+    dfs = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df")).crossJoin(F.broadcast(stats))
+    n, dfc, tf, dl = F.col("n_docs"), F.col("df"), F.col("tf"), F.col("doc_len")
+    idf = F.log(1 + (n - dfc + 0.5) / (dfc + 0.5))
+    part = idf * tf * (BM25_K1 + 1) / (tf + BM25_K1 * ((1 - BM25_B) + BM25_B * dl / F.col("avgdl")))
+    page_hits = hits.join(F.broadcast(page.select(F.col("id").alias("product_id"))), "product_id",
+                          "left_semi")
+    scores = (page_hits.join(F.broadcast(dfs), "term")
+              .groupBy(F.col("product_id").alias("id")).agg(F.sum(part).alias("score")))
+    out = with_highlight(page.join(F.broadcast(scores), "id", "left"), terms)
+    return out.select(
+        F.col("position").cast("int").alias("position"), "id", "title", "average_rating",
+        "rating_number", "price", "highlight",
+        F.coalesce("score", F.lit(0.0)).alias("score"), "has_next",
+        F.when(F.col("has_next"), F.max_by("id", "position").over(everything))
+        .alias("next_cursor_id"))

@@ -42,6 +42,8 @@ def store_search_index(spark: SparkSession, products: DataFrame, images: DataFra
     (search.postings(products).repartitionByRange("term")
      .sortWithinPartitions("term", "product_id")
      .write.mode("overwrite").parquet(f"{out}/postings"))
+    postings = spark.read.parquet(f"{out}/postings")
+    search.corpus_stats(postings).write.mode("overwrite").parquet(f"{out}/stats")
     report = search.index_report(products, spark.read.parquet(f"{out}/documents")).first()
     summary = {"version": version, "attempted": report["attempted"],
                "failed": report["failed"]}
@@ -86,3 +88,21 @@ def search_page(spark: SparkSession, tables_dir: str, keyword: str = search.DEFA
     return search.search_page(_products(spark, tables_dir),
                               read_table(spark, tables_dir, "product_images"),
                               keyword, sort, direction, size, cursor)
+
+
+def search_index_page(spark: SparkSession, index_dir: str, keyword: str = search.DEFAULT_KEYWORD,
+                      sort: str = "average_rating", direction: str = "desc", size: int = 20,
+                      cursor: tuple | None = None) -> DataFrame:
+    """A search page served from the newest published index.
+
+    Reads only the postings of the query's terms (the postings are sorted by
+    term, so Parquet statistics skip the rest), the stored corpus statistics
+    and the documents of the matching products.
+    """
+    current = current_index(spark, index_dir)
+    if current is None:
+        raise FileNotFoundError(f"no published search index below {index_dir}")
+    return search.index_page(spark.read.parquet(f"{current}/postings"),
+                             spark.read.parquet(f"{current}/documents"),
+                             spark.read.parquet(f"{current}/stats"),
+                             keyword, sort, direction, size, cursor)

@@ -128,3 +128,28 @@ def test_search_pages_walk_the_sorted_matches(spark, odd, direction):
     with pytest.raises(search.SearchCursorError):
         search.search_page(products, images, keyword, "average_rating", direction, 3,
                            (sort, direction, 1, 1))
+
+
+@pytest.mark.parametrize("sort,direction", [("price", "asc"), ("average_rating", "desc"),
+                                            ("rating_number", "desc")])
+def test_index_pages_equal_catalog_pages(spark, odd, tmp_path, sort, direction):
+    from shoplens.plans import search as search_plans
+    products = _products(spark, odd)
+    images = spark.read.parquet(f"{odd}/product_images.parquet")
+    search_plans.store_search_index(spark, products, images, str(tmp_path / "idx"))
+    for keyword in ("wireless cable", "café"):
+        cursor = None
+        for _ in range(3):
+            a = search.search_page(products, images, keyword, sort, direction, 4, cursor)
+            b = search_plans.search_index_page(spark, str(tmp_path / "idx"), keyword, sort,
+                                               direction, 4, cursor)
+            rows_a = a.orderBy("position").collect()
+            rows_b = b.orderBy("position").collect()
+            assert [(r.id, r.highlight, r.has_next) for r in rows_a] == \
+                [(r.id, r.highlight, r.has_next) for r in rows_b]
+            for x, y in zip(rows_a, rows_b):
+                assert x.score == pytest.approx(y.score, rel=1e-9)
+            if not rows_a or not rows_a[-1].has_next:
+                break
+            last = rows_a[-1]
+            cursor = (sort, direction, last[search.search_sort_column(sort)], last.id)

@@ -275,7 +275,10 @@ def store_product_load(spark: SparkSession, tables_dir: str, out_dir: str,
     staged.write.mode("overwrite").parquet(f"{load_dir}/_staged")
     staged = spark.read.parquet(f"{load_dir}/_staged")
 
-    catalog.product_rows(staged).write.mode("overwrite").parquet(f"{load_dir}/products")
+    # Sorted by category inside each file: category pages filter on it, and
+    # Parquet min/max statistics then skip the other categories' row groups.
+    (catalog.product_rows(staged).sortWithinPartitions("main_category", "id")
+     .write.mode("overwrite").parquet(f"{load_dir}/products"))
     child_base = {"product_images": _stored_base(spark, tables_dir, "product_images", out_dir),
                   "product_features": _stored_base(spark, tables_dir, "product_features",
                                                    out_dir)}
@@ -313,7 +316,10 @@ def store_review_load(spark: SparkSession, tables_dir: str, out_dir: str,
                                    catalog.base_relative_ms(existing), node)
     staged.write.mode("overwrite").parquet(f"{load_dir}/_staged")
     staged = spark.read.parquet(f"{load_dir}/_staged")
-    reviews.review_rows(staged).write.mode("overwrite").parquet(f"{load_dir}/reviews")
+    # Sorted by product inside each file, so a product's review page skips
+    # the row groups of other products.
+    (reviews.review_rows(staged).sortWithinPartitions("product_id", "timestamp")
+     .write.mode("overwrite").parquet(f"{load_dir}/reviews"))
     image_base = _stored_base(spark, tables_dir, "review_images", out_dir)
     reviews.review_image_table(staged, image_base, node).write.mode("overwrite") \
         .parquet(f"{load_dir}/review_images")

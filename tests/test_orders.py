@@ -77,6 +77,7 @@ def test_replay_orders_equals_a_plain_fold(spark, request, which, tmp_path):
 
 
 def _cmd(cid, order, minute, name, **kw):
+    """A made-up command for the fold tests."""
     base = {"command_id": cid, "order_id": order, "issued_at": dt.datetime(2026, 6, 1, 0, minute),
             "command": name, "user_id": 7, "payment_id": None, "payment_key": None,
             "amount": None, "gateway_approved": None}

@@ -172,12 +172,25 @@ def file_offsets(lines: DataFrame) -> DataFrame:
     """Per file, the number of lines in all files before it (by name).
 
     ``offset + line_no - 1`` is then a dense load-order ordinal of every
-    line.  The running sum is over one row per file, not per line.
+    line.  A distributed prefix sum: the per-file counts are range-partitioned
+    by file name and materialised (so both uses below see the same
+    partitions); each partition sums its own files in name order, and a
+    partition's base is the total of the partitions before it, a running sum
+    over one row per partition.
     """
+    from shoplens.session import materialise
     per_file = lines.groupBy("file_name").agg(F.max("line_no").alias("n_lines"))
-    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    return per_file.select("file_name",
-                           F.coalesce(F.sum("n_lines").over(before), F.lit(0)).alias("offset"))
+    ranged = materialise(per_file.repartitionByRange("file_name")
+                         .withColumn("part", F.spark_partition_id()))
+    parts = ranged.groupBy("part").agg(F.sum("n_lines").alias("part_lines"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = parts.select("part", F.coalesce(F.sum("part_lines").over(earlier), F.lit(0))
+                         .alias("base"))
+    within = Window.partitionBy("part").orderBy("file_name") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("in_part", F.coalesce(F.sum("n_lines").over(within), F.lit(0)))
+            .join(F.broadcast(bases), "part")
+            .select("file_name", (F.col("base") + F.col("in_part")).alias("offset")))
 
 
 def base_relative_ms(existing: DataFrame | None, id_col: str = "id") -> int:

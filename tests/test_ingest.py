@@ -266,3 +266,16 @@ def test_incremental_load_records_the_ledger(spark, odd, tmp_path):
     assert totals["files_loaded"] == len(loads)
     lines = {r.file_name: r.lines for r in plan.collect()}
     assert all(r.lines_loaded == lines[r.file_name] for r in ledger)
+
+
+def test_file_offsets_are_a_prefix_sum_in_name_order(spark):
+    # Made-up file names and line counts.
+    rows = [(f"f{i:03d}", n) for i, n in enumerate([3, 1, 7, 2, 5, 4, 6, 1, 1, 9] * 7)]
+    lines = spark.createDataFrame([(f, k + 1, "x") for f, n in rows for k in range(n)],
+                                  "file_name string, line_no bigint, line string")
+    got = {r.file_name: r.offset for r in catalog.file_offsets(lines.repartition(5)).collect()}
+    want, total = {}, 0
+    for f, n in sorted(rows):
+        want[f] = total
+        total += n
+    assert got == want

@@ -177,5 +177,5 @@ def compact_minutes(spark, minutes_dir: str, out_dir: str, now: dt.datetime = DE
     live = expire_buckets(minutes, now, retention)
     (live.withColumn("day", F.to_date("bucket_start"))
      .sortWithinPartitions("day", "bucket_start", "product_id")
-     .write.mode("overwrite").partitionBy("day").parquet(out_dir))
+     .write.partitionBy("day").parquet(out_dir))
     return spark.read.parquet(out_dir)

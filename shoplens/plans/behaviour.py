@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +67,8 @@ def store_behavior_events(spark: SparkSession, tables_dir: str, table_dir: str)
     from shoplens.sources.files import has_data_files
     existing = spark.read.parquet(table_dir) if has_data_files(spark, table_dir) else None
     new = events.stored_events(read_table(spark, tables_dir, "user_events"), existing)
-    staged = f"{table_dir}/_staging"
-    new.withColumn("day", F.to_date("occurred_at")).write.mode("overwrite").parquet(staged)
+    staged = f"{table_dir}/_staging/{uuid.uuid4().hex}"
+    new.withColumn("day", F.to_date("occurred_at")).write.parquet(staged)
     fresh = spark.read.parquet(staged)
     n = fresh.count()
     if n:

@@ -70,7 +70,7 @@ def store_product_details(spark: SparkSession, tables_dir: str, out_path: str) -
     touches one file and, through Parquet min/max statistics, one row group.
     """
     (detail_documents(spark, tables_dir).repartitionByRange("id").sortWithinPartitions("id")
-     .write.mode("overwrite").parquet(out_path))
+     .write.parquet(out_path))
     return spark.read.parquet(out_path)
 
 
@@ -87,6 +87,6 @@ def store_full_details(spark: SparkSession, load_dir: str, out_path: str) -> Dat
     docs = browsing.full_product_details(
         t["products"], t["product_features"], t["product_descriptions"], t["product_images"],
         t["product_categories"], t["product_videos"], t["product_bought_together"])
-    docs.repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite") \
+    docs.repartitionByRange("id").sortWithinPartitions("id").write \
         .parquet(out_path)
     return spark.read.parquet(out_path)

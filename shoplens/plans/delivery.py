@@ -6,6 +6,8 @@ writes what it delivers and returns it as read back from the written files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def write_topic_messages(stored: DataFrame, out_dir: str) -> None:
     and a hash exchange on the key would put a hot user's messages in one task.
     """
     (messages.event_messages(stored)
-     .write.mode("overwrite").partitionBy("topic").parquet(out_dir))
+     .write.partitionBy("topic").parquet(out_dir))
 
 
 def write_topic_messages_to_kafka(stored: DataFrame, bootstrap_servers: str) -> None:
@@ -48,8 +50,8 @@ def append_archive(stored: DataFrame, archive_dir: str) -> int:
     if has_data_files(spark, archive_dir):
         done = messages.archived_event_ids(spark.read.text(archive_dir))
         lines = lines.join(done, "event_id", "left_anti")
-    staged = f"{archive_dir}/_staging"
-    lines.write.mode("overwrite").parquet(staged)
+    staged = f"{archive_dir}/_staging/{uuid.uuid4().hex}"
+    lines.write.parquet(staged)
     fresh = spark.read.parquet(staged)
     n = fresh.count()
     if n:
@@ -75,7 +77,7 @@ def export_bulk_index(spark: SparkSession, tables_dir: str,
     """Write action/document line pairs as text and return the pairs."""
     out = run_dir(spark, "bulk_index")
     pairs = messages.bulk_index_pairs(stored_events(spark, tables_dir), index)
-    messages.bulk_index_text(pairs).write.mode("overwrite").text(out)
+    messages.bulk_index_text(pairs).write.text(out)
     lines = spark.read.text(out)
     # Every text row of the export is one line; documents carry their event id.
     documents = lines.where(F.col("value").startswith('{"eventId"'))

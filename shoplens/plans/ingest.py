@@ -89,12 +89,12 @@ def flatten_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_lenient_import(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict:
     """Run the forgiving import: products and their child rows, nothing quarantined."""
     kept = catalog.lenient_rows(lines)
-    kept.write.mode("overwrite").parquet(f"{out_dir}/_staged")
+    kept.write.parquet(f"{out_dir}/_staged")
     kept = spark.read.parquet(f"{out_dir}/_staged")
-    kept.select(*catalog.LENIENT_COLUMNS, "details").write.mode("overwrite") \
+    kept.select(*catalog.LENIENT_COLUMNS, "details").write \
         .parquet(f"{out_dir}/products")
     for name, df in catalog.lenient_children(kept).items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return {t: spark.read.parquet(f"{out_dir}/{t}")
             for t in ("products", "features", "descriptions", "categories", "images", "videos")}
 
@@ -173,14 +173,15 @@ def run_incremental_load(spark: SparkSession, tables_dir: str, out_dir: str,
                          retry_incomplete: bool = False, node: int = 0) -> dict:
     """Load the files the plan marks LOAD and record one ledger row per file.
 
-    out_dir receives ``plan``, the product and review loads (``catalog`` and
+    out_dir receives ``plans/<run>``, the product and review loads (``catalog`` and
     ``reviews``, each with its quarantine) and ``ledger``: the new ledger
     rows, with status, attempt number, bytes read, lines and duration.  A
     failed load records FAILED with the error for every file of the run.
     Returns the totals.
     """
-    plan_dir = f"{out_dir}/plan"
-    plan_files(spark, tables_dir, retry_incomplete).write.mode("overwrite").parquet(plan_dir)
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    plan_dir = f"{out_dir}/plans/{run_id}"
+    plan_files(spark, tables_dir, retry_incomplete).write.parquet(plan_dir)
     plan = spark.read.parquet(plan_dir)
     to_load = plan.where(F.col("action") == "LOAD").select("file_name")
     products = read_table(spark, tables_dir, "product_lines").join(to_load, "file_name", "left_semi")
@@ -218,7 +219,7 @@ def run_incremental_load(spark: SparkSession, tables_dir: str, out_dir: str,
                                 F.count_if(F.col("action") == "SKIP").alias("files_skipped"),
                                 F.sum(F.when(F.col("action") == "LOAD", F.col("lines")))
                                 .alias("lines")).first().asDict()
-    return {**totals, "products": result["catalog"]["products"],
+    return {**totals, "plan_dir": plan_dir, "products": result["catalog"]["products"],
             "reviews": result["reviews"]["reviews"],
             "seconds": round((finished - started).total_seconds(), 3)}
 
@@ -227,8 +228,8 @@ def incremental_load(spark: SparkSession, tables_dir: str,
                      retry_incomplete: bool = False) -> DataFrame:
     """Run an incremental load in a fresh folder and return its plan."""
     out = run_dir(spark, "incremental_load")
-    run_incremental_load(spark, tables_dir, out, retry_incomplete)
-    return spark.read.parquet(f"{out}/plan")
+    totals = run_incremental_load(spark, tables_dir, out, retry_incomplete)
+    return spark.read.parquet(totals["plan_dir"])
 
 
 # --- storing loads ---------------------------------------------------------
@@ -272,18 +273,18 @@ def store_product_load(spark: SparkSession, tables_dir: str, out_dir: str,
     catalog.quarantine(parsed).write.mode("append").partitionBy("reason").json(quarantine_dir)
     staged = catalog.with_load_ids(catalog.new_products(parsed, existing), lines,
                                    catalog.base_relative_ms(existing), node)
-    staged.write.mode("overwrite").parquet(f"{load_dir}/_staged")
+    staged.write.parquet(f"{load_dir}/_staged")
     staged = spark.read.parquet(f"{load_dir}/_staged")
 
     # Sorted by category inside each file: category pages filter on it, and
     # Parquet min/max statistics then skip the other categories' row groups.
     (catalog.product_rows(staged).sortWithinPartitions("main_category", "id")
-     .write.mode("overwrite").parquet(f"{load_dir}/products"))
+     .write.parquet(f"{load_dir}/products"))
     child_base = {"product_images": _stored_base(spark, tables_dir, "product_images", out_dir),
                   "product_features": _stored_base(spark, tables_dir, "product_features",
                                                    out_dir)}
     for name, df in catalog.child_tables(staged, child_base, node).items():
-        df.write.mode("overwrite").parquet(f"{load_dir}/{name}")
+        df.write.parquet(f"{load_dir}/{name}")
     counts = catalog.load_counts(staged)
     _publish(spark, load_dir, {"load": load_id, "rows": counts})
     return {"load_dir": load_dir, **counts}
@@ -314,14 +315,14 @@ def store_review_load(spark: SparkSession, tables_dir: str, out_dir: str,
     reviews.quarantine(parsed).write.mode("append").partitionBy("reason").json(quarantine_dir)
     staged = catalog.with_load_ids(reviews.new_reviews(parsed, existing), lines,
                                    catalog.base_relative_ms(existing), node)
-    staged.write.mode("overwrite").parquet(f"{load_dir}/_staged")
+    staged.write.parquet(f"{load_dir}/_staged")
     staged = spark.read.parquet(f"{load_dir}/_staged")
     # Sorted by product inside each file, so a product's review page skips
     # the row groups of other products.
     (reviews.review_rows(staged).sortWithinPartitions("product_id", "timestamp")
-     .write.mode("overwrite").parquet(f"{load_dir}/reviews"))
+     .write.parquet(f"{load_dir}/reviews"))
     image_base = _stored_base(spark, tables_dir, "review_images", out_dir)
-    reviews.review_image_table(staged, image_base, node).write.mode("overwrite") \
+    reviews.review_image_table(staged, image_base, node).write \
         .parquet(f"{load_dir}/review_images")
     counts = {t: spark.read.parquet(f"{load_dir}/{t}").count()
               for t in ("reviews", "review_images")}

@@ -38,10 +38,10 @@ def store_order_replay(spark: SparkSession, tables_dir: str, out_dir: str) -> di
     so the window plan runs once and later reads start from the files.
     """
     stored_orders, _, commands = _tables(spark, tables_dir)
-    orders.order_replay(stored_orders, commands).write.mode("overwrite").parquet(f"{out_dir}/_replay")
+    orders.order_replay(stored_orders, commands).write.parquet(f"{out_dir}/_replay")
     replay = spark.read.parquet(f"{out_dir}/_replay")
-    orders.order_outcomes(replay).write.mode("overwrite").parquet(f"{out_dir}/outcomes")
-    orders.replayed_orders(replay).write.mode("overwrite").parquet(f"{out_dir}/orders")
+    orders.order_outcomes(replay).write.parquet(f"{out_dir}/outcomes")
+    orders.replayed_orders(replay).write.parquet(f"{out_dir}/orders")
     return {t: spark.read.parquet(f"{out_dir}/{t}") for t in ("orders", "outcomes")}
 
 
@@ -53,12 +53,12 @@ def replay_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_command_replay(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Apply the whole command log to orders and payments; write all three tables."""
     replay = orders.replay_commands(*_tables(spark, tables_dir))
-    replay.write.mode("overwrite").parquet(f"{out_dir}/_replay")
+    replay.write.parquet(f"{out_dir}/_replay")
     final_orders, final_payments, outcomes = orders.split_replay(
         spark.read.parquet(f"{out_dir}/_replay"))
-    final_orders.write.mode("overwrite").parquet(f"{out_dir}/orders")
-    final_payments.write.mode("overwrite").parquet(f"{out_dir}/payments")
-    outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
+    final_orders.write.parquet(f"{out_dir}/orders")
+    final_payments.write.parquet(f"{out_dir}/payments")
+    outcomes.write.parquet(f"{out_dir}/outcomes")
     return {t: spark.read.parquet(f"{out_dir}/{t}") for t in ("orders", "payments", "outcomes")}
 
 

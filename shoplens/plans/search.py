@@ -38,12 +38,12 @@ def store_search_index(spark: SparkSession, products: DataFrame, images: DataFra
     out = f"{index_dir.rstrip('/')}/{version}"
     documents = search.index_documents(products, images)
     (documents.repartitionByRange("id").sortWithinPartitions("id")
-     .write.mode("overwrite").parquet(f"{out}/documents"))
+     .write.parquet(f"{out}/documents"))
     (search.postings(products).repartitionByRange("term")
      .sortWithinPartitions("term", "product_id")
-     .write.mode("overwrite").parquet(f"{out}/postings"))
+     .write.parquet(f"{out}/postings"))
     postings = spark.read.parquet(f"{out}/postings")
-    search.corpus_stats(postings).write.mode("overwrite").parquet(f"{out}/stats")
+    search.corpus_stats(postings).write.parquet(f"{out}/stats")
     report = search.index_report(products, spark.read.parquet(f"{out}/documents")).first()
     summary = {"version": version, "attempted": report["attempted"],
                "failed": report["failed"]}

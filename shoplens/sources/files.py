@@ -19,14 +19,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds at least one file that is not hidden (no _ or . prefix)."""
+    """True when the folder holds a data file: one that is not hidden and not
+    inside a hidden folder (names starting with _ or ., as Spark's readers skip)."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return False
+    root = fs.makeQualified(p).toUri().getPath().rstrip("/")
     files = fs.listFiles(p, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        path = files.next().getPath().toUri().getPath()
+        parts = path[len(root):].strip("/").split("/")
+        if not any(part.startswith(("_", ".")) for part in parts):
             return True
     return False
 

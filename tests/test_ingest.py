@@ -258,7 +258,7 @@ def test_lenient_children_keep_index_gaps(spark, tmp_path):
 def test_incremental_load_records_the_ledger(spark, odd, tmp_path):
     out = str(tmp_path / "incremental")
     totals = ingest.run_incremental_load(spark, odd, out)
-    plan = spark.read.parquet(f"{out}/plan")
+    plan = spark.read.parquet(totals["plan_dir"])
     loads = {r.file_name for r in plan.where("action = 'LOAD'").collect()}
     ledger = spark.read.parquet(f"{out}/ledger").collect()
     assert {r.file_name for r in ledger} == loads

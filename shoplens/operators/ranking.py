@@ -164,16 +164,19 @@ def expire_buckets(minutes: DataFrame, now: dt.datetime = DEFAULT_NOW,
             .agg(F.sum("score").alias("score")))
 
 
-def compact_minutes(spark, minutes_dir: str, out_dir: str, now: dt.datetime = DEFAULT_NOW,
+def compact_minutes(minutes: DataFrame, out_dir: str, now: dt.datetime = DEFAULT_NOW,
                     retention: dt.timedelta = RETENTION) -> DataFrame:
     """Rewrite the live buckets of a stored minute table into a new table.
 
+    ``minutes`` is the stored table (for the streaming tables,
+    ``streaming.ranking.read_minutes``), with its ``day`` column.
+
     Buckets before floor_minute(now - retention) are left behind; each live
     key is summed once, so the new table has one row per (minute, product).
     Day partitions before the cutoff are pruned from the read.  Readers move
     to the new folder; the old one is left for its owner to remove.
     """
-    minutes = spark.read.parquet(minutes_dir)
+    spark = minutes.sparkSession
     live = expire_buckets(minutes, now, retention)
     (live.withColumn("day", F.to_date("bucket_start"))
      .sortWithinPartitions("day", "bucket_start", "product_id")

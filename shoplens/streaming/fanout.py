@@ -3,9 +3,9 @@
 A sink is a function ``(lines, batch_id)``; ``lines`` has columns
 ``event_id`` and ``line`` (the event's JSON object).  The serialised batch
 is persisted for the duration of the hand-over, so every sink reads the same
-rows without re-running the serialisation.  The built-in sinks write into
-folders named by batch id in overwrite mode, so a replayed batch replaces
-what it wrote before.
+rows without re-running the serialisation.  The built-in sinks write text
+files once per attempt and commit them (``streaming.attempts``); readers
+of a sink's folder take one committed attempt per batch.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import events, messages
+from shoplens.streaming.attempts import read_committed, write_batch
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -28,21 +29,20 @@ def serialise(raw: DataFrame) -> DataFrame:
 
 
 def archive_sink(folder: str) -> Sink:
-    """JSON lines, one event per line, under ``folder/batch_id=<n>``."""
+    """JSON lines, one event per line, one committed attempt per batch."""
     def write(lines: DataFrame, batch_id: int) -> None:
-        (lines.select(F.col("line").alias("value")).write.mode("overwrite")
-         .text(f"{folder}/batch_id={batch_id}"))
+        write_batch(lines.select(F.col("line").alias("value")), folder, batch_id, fmt="text")
     return write
 
 
 def bulk_index_sink(folder: str, index: str = messages.DEFAULT_INDEX) -> Sink:
-    """Action and document line pairs under ``folder/batch_id=<n>``."""
+    """Action and document line pairs, one committed attempt per batch."""
     def write(lines: DataFrame, batch_id: int) -> None:
         action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"),
                                              F.col("event_id").cast("string").alias("_id"))
                                     .alias("index")))
-        (lines.select(F.concat_ws("\n", action, F.col("line")).alias("value"))
-         .write.mode("overwrite").text(f"{folder}/batch_id={batch_id}"))
+        write_batch(lines.select(F.concat_ws("\n", action, F.col("line")).alias("value")),
+                    folder, batch_id, fmt="text")
     return write
 
 
@@ -60,3 +60,8 @@ def start_fanout(stream: DataFrame, sinks: Sequence[Sink], checkpoint_dir: str,
     return (stream.writeStream.option("checkpointLocation", checkpoint_dir)
             .foreachBatch(lambda df, bid: fan_out(df, bid, sinks))
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
+def read_sink(spark, folder: str) -> DataFrame | None:
+    """Lines a built-in sink delivered, one committed attempt per batch."""
+    return read_committed(spark, folder, fmt="text")

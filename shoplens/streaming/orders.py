@@ -3,10 +3,11 @@
 Each micro-batch of commands is folded onto the current state of the
 orders it touches (the same fold as ``operators.orders.replay_commands``).
 State is kept as versions: batch n writes the new rows of the orders and
-payments it changed, and its outcomes, under ``batch_id=n``.  The state of an
-order is its row from the highest batch, or the stored table (``base``)
-when no batch touched it.  A batch reads only versions below its own
-number, so a replay after a failure rewrites the same rows.  Only the
+payments it changed, and its outcomes, as committed attempts of batch n
+(``streaming.attempts``).  The state of an order is its row from the highest
+batch, or the stored table (``base``) when no batch touched it.  A batch
+reads only versions below its own number, so a replay after a failure
+writes the same rows again and readers take one committed attempt.  Only the
 touched orders are read and written, so a batch costs in proportion to its
 commands, not to the number of orders.  Commands apply in arrival order
 across batches and in (issued_at, command_id) order within a batch.
@@ -14,21 +15,22 @@ across batches and in (issued_at, command_id) order within a batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import orders
-from shoplens.sources.files import has_data_files
+from shoplens.streaming.attempts import read_committed, write_batch
 
 
 def _latest(base: DataFrame, history_dir: str, spark: SparkSession, batch_id: int,
             keys: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     """Newest row per id among base (version -1) and batches before batch_id."""
     rows = base.select(*columns).withColumn("batch_id", F.lit(-1).cast("long"))
-    if has_data_files(spark, history_dir):
-        history = (spark.read.parquet(history_dir).where(F.col("batch_id") < batch_id)
-                   .select(*columns, F.col("batch_id").cast("long")))
-        rows = rows.unionByName(history)
+    history = read_committed(spark, history_dir, below=batch_id)
+    if history is not None:
+        rows = rows.unionByName(history.select(*columns, "batch_id"))
     touched = rows.join(keys.withColumnRenamed("order_id", key), key, "left_semi")
     return (touched.groupBy("id").agg(F.max_by(F.struct(*columns), "batch_id").alias("r"))
             .select(*[F.col(f"r.{c}").alias(c) for c in columns]))
@@ -38,11 +40,10 @@ def replay_batch(commands: DataFrame, batch_id: int, base_orders: DataFrame,
                  base_payments: DataFrame, state_dir: str) -> None:
     """Fold one batch of commands onto the state of the orders it touches."""
     spark = commands.sparkSession
-    if has_data_files(spark, f"{state_dir}/outcomes"):
+    applied = read_committed(spark, f"{state_dir}/outcomes", below=batch_id)
+    if applied is not None:
         # A command redelivered in a later batch was applied already.
-        done = (spark.read.parquet(f"{state_dir}/outcomes")
-                .where(F.col("batch_id") < batch_id).select("command_id"))
-        commands = commands.join(done, "command_id", "left_anti")
+        commands = commands.join(applied.select("command_id"), "command_id", "left_anti")
     owners = base_payments.select(F.col("id").alias("payment_id"),
                                   F.col("order_id").alias("p_order"))
     keyed = commands.join(owners, "payment_id", "left").select(
@@ -54,12 +55,12 @@ def replay_batch(commands: DataFrame, batch_id: int, base_orders: DataFrame,
     cur_payments = _latest(base_payments, f"{state_dir}/payments", spark, batch_id, keys,
                            "order_id", orders.PAYMENT_COLUMNS)
     replay = orders.replay_commands(cur_orders, cur_payments, commands)
-    out = f"{state_dir}/_replay/batch_id={batch_id}"
-    replay.write.mode("overwrite").parquet(out)
+    out = f"{state_dir}/_replay/{batch_id}-{uuid.uuid4().hex}"
+    replay.write.parquet(out)
     new_orders, new_payments, outcomes = orders.split_replay(spark.read.parquet(out))
     for name, df in (("orders", new_orders), ("payments", new_payments),
                      ("outcomes", outcomes)):
-        df.write.mode("overwrite").parquet(f"{state_dir}/{name}/batch_id={batch_id}")
+        write_batch(df, f"{state_dir}/{name}", batch_id)
 
 
 def current_state(spark: SparkSession, base_orders: DataFrame, base_payments: DataFrame,
@@ -67,9 +68,9 @@ def current_state(spark: SparkSession, base_orders: DataFrame, base_payments: Da
     """(orders, payments) as of the last completed batch."""
     def latest(base, name, columns):
         rows = base.select(*columns).withColumn("batch_id", F.lit(-1).cast("long"))
-        if has_data_files(spark, f"{state_dir}/{name}"):
-            rows = rows.unionByName(spark.read.parquet(f"{state_dir}/{name}")
-                                    .select(*columns, F.col("batch_id").cast("long")))
+        history = read_committed(spark, f"{state_dir}/{name}")
+        if history is not None:
+            rows = rows.unionByName(history.select(*columns, "batch_id"))
         return (rows.groupBy("id").agg(F.max_by(F.struct(*columns), "batch_id").alias("r"))
                 .select(*[F.col(f"r.{c}").alias(c) for c in columns]))
     return (latest(base_orders, "orders", orders.ORDER_COLUMNS),

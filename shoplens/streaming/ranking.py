@@ -3,10 +3,10 @@
 Each micro-batch of raw events is scored (null times become the batch's
 now) and summed per minute and product.  The sums are appended to the
 minute-grain history table (event type RANKING_SCORE) and to the minute
-table, both partitioned by UTC day and, inside a day, by batch id; writes
-overwrite only the (day, batch) partitions the batch produces, so a
-replayed batch replaces its own deltas and never counts twice.  Readers sum
-the minute table per key.
+table, both partitioned by UTC day below a write-once, committed attempt
+folder per batch (``streaming.attempts``).  Readers take one committed
+attempt per batch, so a replayed batch never counts twice, and sum the
+minute table per key.
 
 Leaderboards are published as whole snapshots: each refresh writes the top
 100 of the three windows into a new version folder and the marker last.
@@ -28,42 +28,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import ranking
-from shoplens.sources.files import has_data_files, publish, published_versions
+from shoplens.sources.files import publish, published_versions
+from shoplens.streaming.attempts import read_committed, write_batch
 
 HISTORY_EVENT_TYPE = "RANKING_SCORE"
 log = logging.getLogger(__name__)
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch_id").parquet(path))
-
-
 def score_batch(raw: DataFrame, batch_id: int, history_dir: str, minutes_dir: str,
                 now: dt.datetime) -> None:
     """Score one micro-batch and append its minute sums to both tables."""
     minutes = ranking.minute_scores(ranking.score_events(raw, now))
     tagged = minutes.select(F.col("bucket_start"), "product_id", "score",
-                            F.to_date("bucket_start").alias("day"),
-                            F.lit(batch_id).cast("long").alias("batch_id"))
+                            F.to_date("bucket_start").alias("day"))
     tagged.persist()
     try:
-        _write_partitions(tagged.select(
+        write_batch(tagged.select(
             F.col("bucket_start").alias("occurred_at"), "product_id",
             F.lit(HISTORY_EVENT_TYPE).alias("event_type"), "score",
-            F.current_timestamp().alias("inserted_at"), "day", "batch_id"), history_dir)
-        _write_partitions(tagged, minutes_dir)
+            F.current_timestamp().alias("inserted_at"), "day"), history_dir, batch_id,
+            partition_by=("day",))
+        write_batch(tagged, minutes_dir, batch_id, partition_by=("day",))
     finally:
         tagged.unpersist()
 
 
 def read_minutes(spark: SparkSession, minutes_dir: str) -> DataFrame:
     """The minute table summed per (bucket_start, product_id), keeping the day column."""
-    if not has_data_files(spark, minutes_dir):
-        return spark.createDataFrame([], "bucket_start timestamp, product_id bigint, "
-                                         "score bigint, day date")
-    return (spark.read.parquet(minutes_dir)
-            .groupBy("day", "bucket_start", "product_id").agg(F.sum("score").alias("score")))
+    stored = read_committed(spark, minutes_dir)
+    if stored is None:
+        return spark.createDataFrame([], "day date, bucket_start timestamp, product_id bigint, "
+                                         "score bigint")
+    return stored.groupBy("day", "bucket_start", "product_id").agg(F.sum("score").alias("score"))
 
 
 def publish_leaderboards(spark: SparkSession, minutes_dir: str, snapshots_dir: str,
@@ -73,7 +69,7 @@ def publish_leaderboards(spark: SparkSession, minutes_dir: str, snapshots_dir: s
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{snapshots_dir.rstrip('/')}/{version}"
     minutes = read_minutes(spark, minutes_dir)
-    ranking.leaderboards(minutes, now).write.mode("overwrite").parquet(f"{folder}/rows")
+    ranking.leaderboards(minutes, now).write.parquet(f"{folder}/rows")
     publish(spark, folder, json.dumps({"now": now.isoformat()}))
     return folder
 

@@ -4,10 +4,10 @@ Each micro-batch is validated and reduced with the batch operators, keeps
 the first valid delivery per event id within the batch, and skips ids that
 earlier batches stored.  The stream arrives in arrival order, so the first
 batch that holds a valid delivery of an id holds its earliest one.  New rows
-go to ``<table>/batch_id=<n>/day=<d>`` and rejects to
-``<quarantine>/batch_id=<n>``, both in overwrite mode: a batch replayed
-after a failure rewrites its own folders and reads only the other batches
-as "already stored", so nothing is stored twice.
+and rejects are written once per attempt and committed with a marker
+(``streaming.attempts``): a batch replayed after a failure reads only the
+batches before it as "already stored" and readers count one committed
+attempt per batch, so nothing is stored twice and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -16,23 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import events
-from shoplens.sources.files import has_data_files
+from shoplens.streaming.attempts import read_committed, write_batch
+
+STORED_SCHEMA = ("event_id bigint, event_type string, user_id bigint, occurred_at timestamp, "
+                 "keyword string, product_id bigint, order_id bigint, search_event_id bigint, "
+                 "created_at timestamp, day date")
 
 
 def stored_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    """Ids stored by batches other than this one (this one may be a replay)."""
-    if not has_data_files(spark, table_dir):
-        return None
-    return (spark.read.parquet(table_dir).where(F.col("batch_id") != F.lit(batch_id))
-            .select("event_id"))
+    """Ids stored by the batches before this one (this one may be a replay)."""
+    stored = read_committed(spark, table_dir, below=batch_id)
+    return None if stored is None else stored.select("event_id")
 
 
 def store_event_batch(raw: DataFrame, batch_id: int, table_dir: str,
                       quarantine_dir: str) -> None:
     """Store one micro-batch of raw events and quarantine its invalid rows."""
     spark = raw.sparkSession
-    (events.event_rejects(raw).write.mode("overwrite")
-     .parquet(f"{quarantine_dir}/batch_id={batch_id}"))
+    write_batch(events.event_rejects(raw), quarantine_dir, batch_id)
     valid = events.with_reject_reason(raw).where(F.col("reason").isNull())
     candidates = events.first_delivery(events.canonical_events(valid))
     existing = stored_before(spark, table_dir, batch_id)
@@ -48,9 +49,9 @@ def store_event_batch(raw: DataFrame, batch_id: int, table_dir: str,
     new = events.new_events(candidates, existing).select(*events.STORED_COLUMNS)
     # Sorted by id inside each file, so the id-range filter of later batches
     # skips whole row groups by their min/max statistics.
-    (new.withColumn("day", F.to_date("occurred_at"))
-     .sortWithinPartitions("day", "event_id").write.mode("overwrite").partitionBy("day")
-     .parquet(f"{table_dir}/batch_id={batch_id}"))
+    write_batch(new.withColumn("day", F.to_date("occurred_at"))
+                .sortWithinPartitions("day", "event_id"), table_dir, batch_id,
+                partition_by=("day",))
 
 
 def start_event_store(stream: DataFrame, table_dir: str, quarantine_dir: str,
@@ -64,8 +65,14 @@ def start_event_store(stream: DataFrame, table_dir: str, quarantine_dir: str,
 
 def read_stored_events(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored event table (columns as the batch ingest job returns them, plus day)."""
-    return spark.read.parquet(table_dir).select(*events.STORED_COLUMNS, "day")
+    stored = read_committed(spark, table_dir)
+    if stored is None:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return stored.select(*events.STORED_COLUMNS, "day")
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return spark.read.parquet(quarantine_dir).select("event_id", "received_at", "reason")
+    rejects = read_committed(spark, quarantine_dir)
+    if rejects is None:
+        return spark.createDataFrame([], "event_id bigint, received_at timestamp, reason string")
+    return rejects.select("event_id", "received_at", "reason")

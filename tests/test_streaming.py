@@ -114,8 +114,9 @@ def test_score_tables_replay_and_restart(spark, tmp_path):
 def test_failed_refresh_keeps_the_last_snapshot(spark, tmp_path):
     base = str(tmp_path)
     minutes = ranking.minute_scores(ranking.score_events(_all_raw(spark), NOW))
-    minutes.withColumn("day", F.to_date("bucket_start")).withColumn("batch_id", F.lit(0)) \
-        .write.partitionBy("day", "batch_id").parquet(f"{base}/minutes")
+    from shoplens.streaming.attempts import write_batch
+    write_batch(minutes.withColumn("day", F.to_date("bucket_start")), f"{base}/minutes", 0,
+                partition_by=("day",))
     sranking.publish_leaderboards(spark, f"{base}/minutes", f"{base}/snap", NOW)
     first = _rows(sranking.current_leaderboards(spark, f"{base}/snap"), "window", "rank")
     # A refresh that fails before its marker: the folder exists but is not published.
@@ -137,10 +138,10 @@ def test_fanout_serialises_once_for_every_sink(spark, tmp_path):
         _stage(spark, f"{base}/inbox", part)
         _drain(spark, f"{base}/inbox",
                lambda s, trig: fanout.start_fanout(s, sinks, f"{base}/ckpt", trig))
-    archived = spark.read.text(f"{base}/archive").collect()
+    archived = fanout.read_sink(spark, f"{base}/archive").collect()
     valid = events.with_reject_reason(_all_raw(spark)).where("reason IS NULL").count()
     assert len(archived) == valid == sum(n for _, n in seen)
-    index_lines = spark.read.text(f"{base}/index").collect()
+    index_lines = fanout.read_sink(spark, f"{base}/index").collect()
     assert len(index_lines) == 2 * valid
     assert [b for b, _ in seen] == [0, 1, 2]
 
@@ -205,7 +206,8 @@ def test_compacted_minutes_keep_only_live_buckets(spark, odd, tmp_path):
     minutes = trending.minute_scores(spark, odd)
     minutes.withColumn("day", F.to_date("bucket_start")).write.partitionBy("day") \
         .parquet(str(tmp_path / "m"))
-    out = ranking.compact_minutes(spark, str(tmp_path / "m"), str(tmp_path / "c"), NOW)
+    out = ranking.compact_minutes(spark.read.parquet(str(tmp_path / "m")), str(tmp_path / "c"),
+                                  NOW)
     want = trending.expire_buckets(spark, odd)
     assert _rows(out, "bucket_start", "product_id", "score") == \
         _rows(want, "bucket_start", "product_id", "score")

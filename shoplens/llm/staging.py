@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.session import run_dir
 from shoplens.sources.tables import table_path
 
+BROADCAST_ROWS = 1_000_000  # about 50 MB of ids
+
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -21,3 +24,8 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def few(rows: DataFrame) -> DataFrame:
+    """rows, marked to be sent to all tasks if a count shows them to be few; else a join shuffles both sides."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

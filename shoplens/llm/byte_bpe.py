@@ -14,6 +14,7 @@ import heapq
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.int32(np.iinfo(np.int32).max)
 SLICE = 1 << 23
 MATRIX_CELLS = 1 << 20
+KNOWN_PIECES = 300_000  # about 60 MB
 LONG_PIECE = 1024  # bytes; such rows would need as many rounds as they have bytes
 
 
@@ -91,22 +93,21 @@ class PairTable:
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces end to end, and how many each has."""
-        found: list[np.ndarray | None] = [None] * len(pieces)
-        by_width: dict[int, list[int]] = {}
-        for i, piece in enumerate(pieces):
-            if (whole := self.ids.get(piece)) is not None:
-                found[i] = np.array([whole], np.int32)
-            elif len(piece) > LONG_PIECE:
-                found[i] = self._merge_long(piece)
-            else:
-                by_width.setdefault(len(piece) if len(piece) <= 16 else 1 << (len(piece) - 1).bit_length(), []).append(i)
-        counts = np.array([0 if x is None else len(x) for x in found], np.int64)
-        parts = [(np.array([i for i, x in enumerate(found) if x is not None], np.int64),
-                  np.concatenate([x for x in found if x is not None] or [np.empty(0, np.int32)]))]
-        for width, rows in by_width.items():
+        whole = np.fromiter((self.ids.get(p, -1) for p in pieces), np.int32, len(pieces))
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        counts = (whole >= 0).astype(np.int64)
+        parts = [(np.flatnonzero(counts), whole[whole >= 0])]
+        for i in np.flatnonzero((whole < 0) & (sizes > LONG_PIECE)):
+            merged = self._merge_long(pieces[i])
+            counts[i] = len(merged)
+            parts.append((np.array([i]), merged))
+        widths = np.where(sizes <= 16, sizes, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+        widths[(whole >= 0) | (sizes > LONG_PIECE)] = 0
+        order = np.argsort(widths, kind="stable")
+        for width in np.unique(widths[widths > 0]).tolist():
+            rows = order[np.searchsorted(widths[order], width):np.searchsorted(widths[order], width, "right")]
             step = max(1, MATRIX_CELLS // width)
-            for k in range(0, len(rows), step):
-                some = np.array(rows[k:k + step])
+            for some in (rows[k:k + step] for k in range(0, len(rows), step)):
                 for done, ids, n in self._merge_rows([pieces[i] for i in some], width):
                     counts[some[done]] = n
                     parts.append((some[done], ids))
@@ -169,16 +170,38 @@ class PairTable:
                     heapq.heappush(heap, (new, k))
         return np.array([x for x in ids if x >= 0], np.int32)
 
-    def encode(self, texts: list[str], split: Callable[[str], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+
+class _Codes(dict):
+    """Numbers keys in the order in which they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = code = len(self)
+        return code
+
+
+class Encoder:
+    """Encodes whole texts, and remembers the pieces it has met up to a bound."""
+
+    def __init__(self, table: PairTable, pattern: str):
+        self.table, self.split = table, regex.compile(pattern).findall
+        self._forget()
+
+    def _forget(self) -> None:
+        self.codes, self.ids, self.counts = _Codes(), np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
-        seen: dict[str, int] = {}
-        codes = [np.array([seen.setdefault(p, len(seen)) for p in split(t)], np.int64) for t in texts]
-        flat, counts = self.encode_pieces([p.encode() for p in seen])
-        all_codes = np.concatenate(codes)
-        lengths = counts[all_codes]
-        ids = flat[ragged((np.cumsum(counts) - counts)[all_codes], lengths)]
+        if len(self.codes) > KNOWN_PIECES:
+            self._forget()
+        known, code = len(self.codes), self.codes.__getitem__
+        codes = [np.fromiter(map(code, self.split(t)), np.int64) for t in texts]
+        ids, counts = self.table.encode_pieces([p.encode() for p in islice(self.codes, known, None)])
+        self.ids, self.counts = np.concatenate((self.ids, ids)), np.concatenate((self.counts, counts))
+        every = np.concatenate(codes)
+        lengths = self.counts[every]
+        out = self.ids[ragged((np.cumsum(self.counts) - self.counts)[every], lengths)]
         ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum([len(c) for c in codes])]
-        return ids, np.diff(ends, prepend=0)
+        return out, np.diff(ends, prepend=0)
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -188,14 +211,14 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _table(tokens: tuple[bytes, ...]) -> PairTable:
-    return PairTable(list(tokens))
+def _encoder(tokens: tuple[bytes, ...], pattern: str) -> Encoder:
+    return Encoder(PairTable(list(tokens)), pattern)
 
 
-def _shared_table(spark: SparkSession, rank_file: str) -> Callable[[], PairTable]:
+def _shared_encoder(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN) -> Callable[[], Encoder]:
     """The vocabulary, read once where the job is planned; each worker builds its table from it."""
     tokens = spark.sparkContext.broadcast(tuple(read_ranks(rank_file)))
-    return lambda: _table(tokens.value)
+    return lambda: _encoder(tokens.value, pattern)
 
 
 def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col: str = "token_ids",
@@ -205,14 +228,13 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", ids_co
     Null and empty texts have no ids.  Repeated rows and other columns stay; a
     column already named ``ids_col`` is replaced.
     """
-    table = _shared_table(docs.sparkSession, rank_file)
+    encoder = _shared_encoder(docs.sparkSession, rank_file, pattern)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        split = regex.compile(pattern).findall
         done = [pa.array([], pa.list_(pa.int32()))]
         for some in slices(texts, SLICE):
-            ids, counts = table().encode(some.to_pylist(), split)
+            ids, counts = encoder().encode(some.to_pylist())
             ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
             done.append(pa.ListArray.from_arrays(ends, ids))
         return pa.concat_arrays(done)
@@ -226,11 +248,11 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "token_ids", byte
     An id outside the vocabulary is an error.  A column already named
     ``bytes_col`` is replaced.
     """
-    table = _shared_table(docs.sparkSession, rank_file)
+    encoder = _shared_encoder(docs.sparkSession, rank_file)
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        known = table()
+        known = encoder().table
         done = [pa.array([], pa.binary())]
         for k in range(0, len(rows), 256):
             some = rows[k:k + 256]

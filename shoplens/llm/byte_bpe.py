@@ -27,9 +27,10 @@ from shoplens.llm.texts import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int32(np.iinfo(np.int32).max)
-SLICE = 1 << 23
+SLICE = 1 << 21
+DECODED = 1 << 19
 MATRIX_CELLS = 1 << 20
-KNOWN_PIECES = 300_000  # about 60 MB
+KNOWN_PIECES = 50_000
 LONG_PIECE = 1024  # bytes; such rows would need as many rounds as they have bytes
 
 
@@ -254,8 +255,10 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "token_ids", byte
     def decode(rows: pa.Array) -> pa.Array:
         known = encoder().table
         done = [pa.array([], pa.binary())]
-        for k in range(0, len(rows), 256):
-            some = rows[k:k + 256]
+        # Runs of rows of about DECODED ids; a longer row is a run of its own.
+        reach = np.cumsum(np.array(rows.value_lengths().fill_null(0), np.int64)) // DECODED
+        cuts = [0, *(np.flatnonzero(np.diff(reach)) + 1).tolist(), len(rows)]
+        for some in (rows[a:b] for a, b in zip(cuts, cuts[1:])):
             ids = some.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             if len(ids) and not 0 <= ids.min() <= ids.max() < len(known.tokens):
                 raise ValueError("a token id is outside the vocabulary")

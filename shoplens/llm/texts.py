@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWERED = np.arange(256, dtype=np.uint8)
@@ -49,7 +49,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     grow = lambda x: np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, x, np.uint64))))
     return grow(np.uint64(BASE)), grow(np.uint64(pow(BASE, -1, 1 << 64)))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import safe_rate
+from shoplens.functions.times import utc_date, utc_day
 from shoplens.operators.events import ADD_TO_CART, PRODUCT_VIEW, PURCHASE, SEARCH
 
 BASIS = "EVENT_COUNT"
@@ -39,7 +40,7 @@ def filter_period(events: DataFrame, start, end) -> DataFrame:
     start, end = check_period(start, end)
     cond = (F.col("occurred_at") >= F.lit(start)) & (F.col("occurred_at") < F.lit(end))
     if "day" in events.columns:
-        cond = cond & F.col("day").between(F.lit(start.date()), F.lit(end.date()))
+        cond = cond & F.col("day").between(F.lit(utc_day(start)), F.lit(utc_day(end)))
     return events.where(cond)
 
 
@@ -158,7 +159,7 @@ def daily_funnel(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> Dat
         utc = bound.astimezone(dt.timezone.utc)
         if (utc.hour, utc.minute, utc.second, utc.microsecond) != (0, 0, 0, 0):
             raise ValueError("daily funnel bounds must fall on UTC midnight")
-    day = F.to_date(F.col("occurred_at"))
+    day = utc_date(F.col("occurred_at"))
     counts = _type_counts(filter_period(events, start, end).withColumn("day", day), "day")
     spark = events.sparkSession
     first = start.astimezone(dt.timezone.utc).date()

@@ -28,8 +28,9 @@ IMAGE_TYPE = "array<struct<variant:string,thumb:string,large:string,hi_res:strin
 VIDEO_TYPE = "array<struct<title:string,url:string,user_id:string>>"
 TEXTS_TYPE = "array<string>"
 
-# Child rows of one product get ids from a block of this many sequence slots.
+# Child rows of one product get ids from a block of at least this many sequence slots.
 CHILD_SLOTS = 1 << 16
+CHILD_ARRAYS = ("features", "description", "categories", "images", "videos")
 
 
 def normalize_category(raw: Column) -> Column:
@@ -50,7 +51,8 @@ def clean_price(price: Column) -> tuple[Column, Column]:
 
     Numbers pass; absent or null give null.  Text is trimmed; empty text or
     an em dash gives null; a leading lower-case "from " is removed; the rest
-    must be a plain decimal.  Anything else is not ok.
+    must be a plain decimal.  Anything else is not ok, nor is a value beyond
+    decimal(38,2).
     """
     k = J.kind(price)
     text = strip_ws(F.try_variant_get(price, "$", "string"))
@@ -59,8 +61,8 @@ def clean_price(price: Column) -> tuple[Column, Column]:
     plain = rest.rlike(r"^[0-9]+(\.[0-9]+)?$")
     number = k.isin(*J.NUMBER)
     value = (F.when(number, F.try_variant_get(price, "$", "decimal(38,2)"))
-             .when((k == "string") & ~empty & plain, rest.cast("decimal(38,2)")))
-    ok = k.isin(*J.ABSENT_OR_NULL) | number | ((k == "string") & (empty | plain))
+             .when((k == "string") & ~empty & plain, rest.try_cast("decimal(38,2)")))
+    ok = k.isin(*J.ABSENT_OR_NULL) | ((k == "string") & empty) | value.isNotNull()
     return value, ok
 
 
@@ -267,21 +269,25 @@ def bought_together_rows(staged: DataFrame) -> DataFrame:
         "bought_together.related_product_title", "bought_together.related_product_image_url")
 
 
-def child_id(base_ms: int, node: int = 0) -> Column:
-    """Id of a child element: one block of CHILD_SLOTS ids per product ordinal."""
-    slot = F.col("ordinal") * CHILD_SLOTS + F.col("position")
-    guarded = F.when(F.col("position") < CHILD_SLOTS, slot).otherwise(
-        F.raise_error(F.lit(f"a product has more than {CHILD_SLOTS} child elements")))
-    return ordinal_to_id(guarded, F.lit(base_ms), node)
+def child_slots(staged: DataFrame) -> int:
+    """Ids to set aside for each product's child rows: enough for the longest list of this load."""
+    longest = staged.agg(F.max(F.greatest(*[F.size(name) for name in CHILD_ARRAYS]))).first()[0] or 0
+    return max(CHILD_SLOTS, 1 << max(0, longest - 1).bit_length())
+
+
+def child_id(base_ms: int, node: int = 0, slots: int = CHILD_SLOTS) -> Column:
+    """Id of a child element: one block of ``slots`` ids per product ordinal."""
+    return ordinal_to_id(F.col("ordinal") * slots + F.col("position"), F.lit(base_ms), node)
 
 
 def child_tables(staged: DataFrame, base_ms: dict[str, int] | None = None,
                  node: int = 0) -> dict[str, DataFrame]:
     """The six stored child tables of newly loaded products."""
     base_ms = base_ms or {}
+    slots = child_slots(staged)
 
     def ids(name):
-        return child_id(base_ms.get(name, 0), node).alias("id")
+        return child_id(base_ms.get(name, 0), node, slots).alias("id")
 
     features = _positions(staged, "features")
     descriptions = _positions(staged, "description")
@@ -360,7 +366,8 @@ def product_attributes(products: DataFrame) -> DataFrame:
 def attributes_of(details: Column) -> Column:
     empty = F.create_map().cast("map<string,string>")
     parsed = F.from_json(details, "map<string,string>", {"mode": "FAILFAST"})
-    return F.when(is_null_or_blank(details), empty).otherwise(parsed)
+    return (F.when(is_null_or_blank(details), empty).when(J.parse_object(details).isNotNull(), parsed)
+            .otherwise(F.raise_error(F.concat(F.lit("details are not one JSON object: "), details))))
 
 
 def lenient_rows(lines: DataFrame) -> DataFrame:

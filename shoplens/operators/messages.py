@@ -17,7 +17,7 @@ from shoplens.operators.events import ADD_TO_CART, PRODUCT_VIEW, PURCHASE, SEARC
 TOPICS = {SEARCH: "search-events", PRODUCT_VIEW: "product-view-events",
           ADD_TO_CART: "cart-events", PURCHASE: "purchase-events"}
 DEFAULT_INDEX = "user-behavior-events"
-JSON_OPTIONS = {"ignoreNullFields": "false",
+JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC",
                 "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # Stored column and its camelCase message field.

@@ -125,7 +125,7 @@ def confirmation_check(payment_found: Column, payment_status: Column, key: Colum
     """
     expected = payment_amount * F.lit(GATEWAY_RATE).cast("decimal(10,0)")
     return (F.when(~payment_found, F.lit("NO_PAYMENT"))
-            .when(payment_status != "NOT_STARTED", F.lit("NOT_STARTED"))
+            .when(~payment_status.eqNullSafe("NOT_STARTED"), F.lit("NOT_STARTED"))
             .when(key.isNull() | (F.regexp_replace(key, r"(?U)\s", "") == ""), F.lit("BLANK_KEY"))
             .when(payment_order != command_order, F.lit("ORDER_MISMATCH"))
             .when(amount.isNull() | (amount < 0), F.lit("NEGATIVE_AMOUNT"))

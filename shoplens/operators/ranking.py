@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.times import utc_date, utc_day
+
 # Score weight per exact event type; any other type weighs 0 and is dropped.
 DEFAULT_WEIGHTS = {"SEARCH": 1, "PRODUCT_VIEW": 3, "ADD_TO_CART": 10, "PURCHASE": 0}
 # Ranking windows and their lengths.
@@ -58,7 +60,7 @@ def minute_scores(deltas: DataFrame) -> DataFrame:
 def _bucket_filter(minutes: DataFrame, low: dt.datetime, high: dt.datetime) -> DataFrame:
     cond = F.col("bucket_start").between(F.lit(low), F.lit(high))
     if "day" in minutes.columns:
-        cond = cond & F.col("day").between(F.lit(low.date()), F.lit(high.date()))
+        cond = cond & F.col("day").between(F.lit(utc_day(low)), F.lit(utc_day(high)))
     return minutes.where(cond)
 
 
@@ -159,7 +161,7 @@ def expire_buckets(minutes: DataFrame, now: dt.datetime = DEFAULT_NOW,
     cutoff = floor_minute(now - retention)
     cond = F.col("bucket_start") >= F.lit(cutoff)
     if "day" in minutes.columns:
-        cond = cond & (F.col("day") >= F.lit(cutoff.date()))
+        cond = cond & (F.col("day") >= F.lit(utc_day(cutoff)))
     return (minutes.where(cond).groupBy("bucket_start", "product_id")
             .agg(F.sum("score").alias("score")))
 
@@ -178,7 +180,7 @@ def compact_minutes(minutes: DataFrame, out_dir: str, now: dt.datetime = DEFAULT
     """
     spark = minutes.sparkSession
     live = expire_buckets(minutes, now, retention)
-    (live.withColumn("day", F.to_date("bucket_start"))
+    (live.withColumn("day", utc_date(F.col("bucket_start")))
      .sortWithinPartitions("day", "bucket_start", "product_id")
      .write.partitionBy("day").parquet(out_dir))
     return spark.read.parquet(out_dir)

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.times import utc_date
 from shoplens.operators import analytics, events
 from shoplens.sources.tables import read_table
 
@@ -68,7 +69,7 @@ def store_behavior_events(spark: SparkSession, tables_dir: str, table_dir: str)
     existing = spark.read.parquet(table_dir) if has_data_files(spark, table_dir) else None
     new = events.stored_events(read_table(spark, tables_dir, "user_events"), existing)
     staged = f"{table_dir}/_staging/{uuid.uuid4().hex}"
-    new.withColumn("day", F.to_date("occurred_at")).write.parquet(staged)
+    new.withColumn("day", utc_date(F.col("occurred_at"))).write.parquet(staged)
     fresh = spark.read.parquet(staged)
     n = fresh.count()
     if n:

@@ -195,7 +195,7 @@ def run_incremental_load(spark: SparkSession, tables_dir: str, out_dir: str,
         result["reviews"] = store_review_load(spark, tables_dir, f"{out_dir}/reviews",
                                               f"{out_dir}/reviews_quarantine", node, review_lines)
     except Exception as exc:  # recorded in the ledger, then raised again below
-        error = f"{type(exc).__name__}: {exc}"[:1000]
+        error = f"{type(exc).__name__}: {exc}"
     finished = dt.datetime.now(dt.timezone.utc)
     ok = error is None
     sizes = (products.unionByName(review_lines).groupBy("file_name")

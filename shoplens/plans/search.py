@@ -39,7 +39,7 @@ def store_search_index(spark: SparkSession, products: DataFrame, images: DataFra
     documents = search.index_documents(products, images)
     (documents.repartitionByRange("id").sortWithinPartitions("id")
      .write.parquet(f"{out}/documents"))
-    (search.postings(products).repartitionByRange("term")
+    (search.postings(products).repartitionByRange("term", "product_id")
      .sortWithinPartitions("term", "product_id")
      .write.parquet(f"{out}/postings"))
     postings = spark.read.parquet(f"{out}/postings")

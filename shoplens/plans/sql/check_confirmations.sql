@@ -2,7 +2,7 @@
 WITH c AS (SELECT DISTINCT ON (command_id) * FROM order_commands WHERE command = 'CONFIRM_PAYMENT')
 SELECT c.command_id,
        CASE WHEN p.id IS NULL THEN 'NO_PAYMENT'
-            WHEN p.status <> 'NOT_STARTED' THEN 'NOT_STARTED'
+            WHEN p.status IS DISTINCT FROM 'NOT_STARTED' THEN 'NOT_STARTED'
             WHEN c.payment_key IS NULL OR trim(c.payment_key, E' \t\n\r\f\v') = '' THEN 'BLANK_KEY'
             WHEN p.order_id <> c.order_id THEN 'ORDER_MISMATCH'
             WHEN c.amount IS NULL OR c.amount < 0 THEN 'NEGATIVE_AMOUNT'

@@ -27,6 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.times import utc_date
 from shoplens.operators import ranking
 from shoplens.sources.files import publish, published_versions
 from shoplens.streaming.attempts import read_committed, write_batch
@@ -40,7 +41,7 @@ def score_batch(raw: DataFrame, batch_id: int, history_dir: str, minutes_dir: st
     """Score one micro-batch and append its minute sums to both tables."""
     minutes = ranking.minute_scores(ranking.score_events(raw, now))
     tagged = minutes.select(F.col("bucket_start"), "product_id", "score",
-                            F.to_date("bucket_start").alias("day"))
+                            utc_date(F.col("bucket_start")).alias("day"))
     tagged.persist()
     try:
         write_batch(tagged.select(
@@ -135,7 +136,7 @@ def start_windowed_minute_scores(stream: DataFrame, out_dir: str, checkpoint_dir
             .groupBy(F.window("occurred_at", "1 minute"), "product_id")
             .agg(F.sum("score").alias("score"))
             .select(F.col("window.start").alias("bucket_start"), "product_id", "score",
-                    F.to_date(F.col("window.start")).alias("day")))
+                    utc_date(F.col("window.start")).alias("day")))
     return (sums.writeStream.outputMode("append").format("parquet").partitionBy("day")
             .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"processingTime": "3 seconds"})).start())

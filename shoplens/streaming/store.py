@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.times import utc_date
 from shoplens.operators import events
 from shoplens.streaming.attempts import read_committed, write_batch
 
@@ -49,7 +50,7 @@ def store_event_batch(raw: DataFrame, batch_id: int, table_dir: str,
     new = events.new_events(candidates, existing).select(*events.STORED_COLUMNS)
     # Sorted by id inside each file, so the id-range filter of later batches
     # skips whole row groups by their min/max statistics.
-    write_batch(new.withColumn("day", F.to_date("occurred_at"))
+    write_batch(new.withColumn("day", utc_date(F.col("occurred_at")))
                 .sortWithinPartitions("day", "event_id"), table_dir, batch_id,
                 partition_by=("day",))
 

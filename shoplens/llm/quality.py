@@ -125,8 +125,8 @@ def fit_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         done = [votes(text_form(some)[0]) @ places for some in slices(texts)]
         return pa.array(np.concatenate([np.zeros(0, np.int64), *done]).astype(np.int32))
 
-    there = docs.filter(F.col(text_col).isNotNull())
-    voted = stage(there.select(F.col(id_col).alias("id"), pattern(F.col(text_col)).alias("pattern")), "quality-votes")
+    there = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).filter("text is not null")
+    voted = stage(there.select(F.col("key").alias("id"), pattern("text").alias("pattern")), "quality-votes")
     # Bounded by the heuristics: one row for each combination of votes at most.
     counts = sorted((r["pattern"], r["count"]) for r in voted.groupBy("pattern").count().collect())
     if not counts:
@@ -142,9 +142,9 @@ def fit_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return pa.array(rows, pa.binary())
 
     # The sample is bounded by fit_rows, so it can be sent to all tasks.
-    chosen = there.join(F.broadcast(sample.select("id", "good")), F.col(id_col) == F.col("id"))
+    chosen = there.join(F.broadcast(sample.select("id", "good")), F.col("key") == F.col("id"))
     rows = sorted((r["id"], r["good"], bytes(r["form"])) for r in
-                  chosen.select("id", "good", form(F.col(text_col)).alias("form")).collect())
+                  chosen.select("id", "good", form("text").alias("form")).collect())
     dense = np.frombuffer(b"".join(x for _, _, x in rows), np.float32).reshape(len(rows), WIDTH).astype(float)
     return QualityModel(*fit_logistic(dense, np.array([g for _, g, _ in rows]), penalty=0.01))
 

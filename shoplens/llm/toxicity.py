@@ -71,8 +71,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         return pa.concat_arrays(done)
 
     # The sample is bounded by fit_rows, so it can be sent to all tasks.
-    texts = docs.filter(F.col(text_col).isNotNull()).join(F.broadcast(sample), F.col(id_col) == F.col("id"))
-    held = stage(texts.select("id", "label", F.octet_length(text_col).alias("size"), grams(F.col(text_col)).alias("grams")),
+    texts = (docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).filter("text is not null")
+             .join(F.broadcast(sample), F.col("key") == F.col("id")))
+    held = stage(texts.select("id", "label", F.octet_length("text").alias("size"), grams("text").alias("grams")),
                  "toxicity-sample")
     sizes = {r["label"]: r["count"] for r in held.groupBy("label").count().collect()}
     if len(sizes) < 2:

@@ -46,6 +46,8 @@ def text_form(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The traits of each text in the order of HEURISTICS, and its hashed form features."""
     data, at = text_bytes(texts)
     n, sizes = len(texts), np.diff(at)
+    if not len(data):
+        return np.zeros((n, len(HEURISTICS))), np.zeros((n, WIDTH))
     kind = KINDS[data]
     owner = np.repeat(np.arange(n), sizes)
     kinds = np.bincount(owner * 9 + kind, minlength=9 * n).reshape(n, 9)

@@ -12,13 +12,13 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Callable
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +68,6 @@ class PairTable:
             self.keys[at[put]], self.made[at[put]] = keys[put], made[put]
             todo = np.setdiff1d(todo, put, assume_unique=True)
             at[todo] = (at[todo] + 1) % len(self.keys)
-        self.text = np.frombuffer(b"".join(tokens), np.uint8)
-        self.ends = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
 
     def _home(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
@@ -216,10 +214,15 @@ def _encoder(tokens: tuple[bytes, ...], pattern: str) -> Encoder:
     return Encoder(PairTable(list(tokens)), pattern)
 
 
-def _shared_encoder(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN) -> Callable[[], Encoder]:
-    """The vocabulary, read once where the job is planned; each worker builds its table from it."""
-    tokens = spark.sparkContext.broadcast(tuple(read_ranks(rank_file)))
-    return lambda: _encoder(tokens.value, pattern)
+@lru_cache(maxsize=2)
+def _token_bytes(tokens: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens end to end, and where each starts and the last ends."""
+    return np.frombuffer(b"".join(tokens), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
+
+
+def _shared_tokens(spark: SparkSession, rank_file: str) -> Broadcast[tuple[bytes, ...]]:
+    """The vocabulary, read once where the job is planned; workers build what they need from it."""
+    return spark.sparkContext.broadcast(tuple(read_ranks(rank_file)))
 
 
 def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col: str = "token_ids",
@@ -229,13 +232,13 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", ids_co
     Null and empty texts have no ids.  Repeated rows and other columns stay; a
     column already named ``ids_col`` is replaced.
     """
-    encoder = _shared_encoder(docs.sparkSession, rank_file, pattern)
+    tokens = _shared_tokens(docs.sparkSession, rank_file)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         done = [pa.array([], pa.list_(pa.int32()))]
         for some in slices(texts, SLICE):
-            ids, counts = encoder().encode(some.to_pylist())
+            ids, counts = _encoder(tokens.value, pattern).encode(some.to_pylist())
             ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
             done.append(pa.ListArray.from_arrays(ends, ids))
         return pa.concat_arrays(done)
@@ -249,22 +252,22 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "token_ids", byte
     An id outside the vocabulary is an error.  A column already named
     ``bytes_col`` is replaced.
     """
-    encoder = _shared_encoder(docs.sparkSession, rank_file)
+    tokens = _shared_tokens(docs.sparkSession, rank_file)
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        known = encoder().table
+        text, token_at = _token_bytes(tokens.value)
         done = [pa.array([], pa.binary())]
         # Runs of rows of about DECODED ids; a longer row is a run of its own.
         reach = np.cumsum(np.array(rows.value_lengths().fill_null(0), np.int64)) // DECODED
         cuts = [0, *(np.flatnonzero(np.diff(reach)) + 1).tolist(), len(rows)]
         for some in (rows[a:b] for a, b in zip(cuts, cuts[1:])):
             ids = some.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            if len(ids) and not 0 <= ids.min() <= ids.max() < len(known.tokens):
+            if len(ids) and not 0 <= ids.min() <= ids.max() < len(token_at) - 1:
                 raise ValueError("a token id is outside the vocabulary")
             counts = np.array(some.value_lengths().fill_null(0), np.int64)
-            lengths = np.diff(known.ends)[ids]
-            data = known.text[ragged(known.ends[ids], lengths)]
+            lengths = np.diff(token_at)[ids]
+            data = text[ragged(token_at[ids], lengths)]
             ends = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(counts)))].astype(np.int32)
             there = None if not some.null_count else pa.array(some.is_valid()).buffers()[1]
             done.append(pa.Array.from_buffers(pa.binary(), len(some), [there, pa.py_buffer(ends), pa.py_buffer(data)]))

@@ -18,6 +18,7 @@ from shoplens.llm.toxicity import fit_toxicity, toxicity_score
 
 TOXIC = 0.7
 MAX_EPOCHS = 2.0
+COMMON_FROM = 10_000  # documents
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of rows that repeat an id, one stays.
     """
-    groups = stage(similar_documents(docs, words=5, percent=80), "groups")
+    groups = stage(similar_documents(docs, words=5, percent=80, common_from=COMMON_FROM), "groups")
     others = groups.filter("component_id <> doc_id").select("doc_id").distinct()
     kept = docs.join(few(others), "doc_id", "left_anti")
     repeated = stage(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")

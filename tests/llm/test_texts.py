@@ -35,8 +35,8 @@ def brute_components(texts, words, percent):
     return {i: (len(sets[i]), root[i]) for i in texts}
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
-def test_similar_documents_equal_brute_force(spark, words, percent):
+@pytest.mark.parametrize("words, percent, common_from", [(3, 90, 0), (5, 80, 1000)])
+def test_similar_documents_equal_brute_force(spark, words, percent, common_from):
     fresh = lambda n: [f"w{random.randrange(10 ** 6)}" for _ in range(n)]
     passage, texts = fresh(30), []
     for n in (3, 10, 40, 120):
@@ -52,9 +52,10 @@ def test_similar_documents_equal_brute_force(spark, words, percent):
     texts += [" ".join(family[:k] + ["x"] + family[k + 1:]) for k in range(100)] + [" ".join(family[k:] + fresh(k)) for k in range(60)]
     texts = dict(enumerate(texts + ODD))
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, n_shingles int")
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.similar_documents(docs, words, percent).collect()}
+    found = ngram_join.similar_documents(docs, words, percent, common_from=common_from)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()}
     assert got == brute_components(texts, words, percent)
-    assert ngram_join.similar_documents(docs.limit(0), words, percent).count() == 0
+    assert ngram_join.similar_documents(docs.limit(0), words, percent, common_from=common_from).count() == 0
 
 
 def test_tokens_equal_tiktoken_and_decode_to_the_text(spark):

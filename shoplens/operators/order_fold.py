@@ -11,7 +11,8 @@ Rules, per command:
   expiring 30 minutes after issue, when the order does not exist yet.
 - OPEN_PAYMENT: refused for an unknown or terminal order.  A NOT_STARTED or
   PENDING order becomes EXECUTING; without a payment it gets a NOT_STARTED
-  payment for its total, valid five minutes (OPENED).  An order that was
+  payment for its total, valid five minutes (OPENED), under the id drawn for
+  the order or, without one, the command's id.  An order that was
   already EXECUTING, or already had a payment, is resolved: no active
   payment sends the order back to PENDING (RECOVER); an active payment past
   its expiry becomes EXPIRED (EXPIRE); otherwise it is reused (REUSE).
@@ -68,6 +69,7 @@ class OrderFold:
         self.key = None
         self.order = None
         self.payment = None
+        self.drawn_id = None
 
     # -- rows in, rows out -------------------------------------------------
 
@@ -85,6 +87,7 @@ class OrderFold:
                 self.payment = {k: _value(row.get(f"p_{k}")) for k in
                                 ("id", "order_id", "payment_key", "status", "amount",
                                  "created_at", "expires_at", "completed_at")}
+            self.drawn_id = _value(row.get("drawn_id"))
         else:
             cmd = {k: _value(row.get(f"c_{k}")) for k in
                    ("command_id", "order_id", "issued_at", "command", "user_id", "payment_id",
@@ -108,7 +111,7 @@ class OrderFold:
                                  payment_amount=p["amount"], payment_created_at=p["created_at"],
                                  payment_expires_at=p["expires_at"],
                                  payment_completed_at=p["completed_at"]))
-        self.key, self.order, self.payment = None, None, None
+        self.key, self.order, self.payment, self.drawn_id = None, None, None, None
         return out
 
     def _row(self, kind, **values) -> dict:
@@ -168,7 +171,8 @@ class OrderFold:
         self.order["status"] = "EXECUTING"
         if not was_executing and self.payment is None:
             at = cmd["issued_at"]
-            self.payment = {"id": cmd["command_id"], "order_id": self.order["id"],
+            payment_id = cmd["command_id"] if self.drawn_id is None else self.drawn_id
+            self.payment = {"id": payment_id, "order_id": self.order["id"],
                             "payment_key": None, "status": "NOT_STARTED",
                             "amount": self.order["total_amount"], "created_at": at,
                             "expires_at": at + PAYMENT_LIFETIME, "completed_at": None}
@@ -198,7 +202,7 @@ class OrderFold:
             failure = "ORDER_MISMATCH"
         elif amount is None or amount < 0:
             failure = "NEGATIVE_AMOUNT"
-        elif decimal.Decimal(amount) != decimal.Decimal(p["amount"]) * RATE:
+        elif p["amount"] is None or decimal.Decimal(amount) != decimal.Decimal(p["amount"]) * RATE:
             failure = "AMOUNT_MISMATCH"
         elif not cmd["gateway_approved"]:
             failure = "GATEWAY_REFUSED"

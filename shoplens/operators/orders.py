@@ -253,31 +253,45 @@ REPLAY_SCHEMA = (
     "payment_expires_at timestamp_ntz, payment_completed_at timestamp_ntz")
 
 
-def replay_input(orders: DataFrame, payments: DataFrame, commands: DataFrame) -> DataFrame:
+def payment_owners(payments: DataFrame, payment_ids: DataFrame) -> DataFrame:
+    """The order (``p_order``) of every stored payment and of every id drawn for a payment."""
+    stored = payments.select(F.col("id").alias("payment_id"), F.lit(0).alias("drawn"), "order_id")
+    drawn = payment_ids.select("payment_id", F.lit(1).alias("drawn"), "order_id")
+    return (stored.unionByName(drawn).groupBy("payment_id")
+            .agg(F.min(F.struct("drawn", "order_id")).alias("o"))
+            .select("payment_id", F.col("o.order_id").alias("p_order")))
+
+
+def replay_input(orders: DataFrame, payments: DataFrame, commands: DataFrame,
+                 payment_ids: DataFrame) -> DataFrame:
     """Stored state and commands of each order, as one table keyed by order.
 
     Row kind 0 carries the stored order and its stored payment (o_ and p_
-    columns; one join on the order key, as an order has at most one
-    payment); kind 1 rows are the distinct commands (c_ columns).  A payment command that names a stored payment is
-    keyed by that payment's order, so it meets the payment it acts on.
+    columns; joined on the order key, as an order has at most one payment)
+    and the id drawn for a payment that the log may open (drawn_id); kind 1
+    rows are the distinct commands (c_ columns).  A payment command that
+    names a stored payment or a drawn id is keyed by that payment's order,
+    so it meets the payment it acts on.
     """
     o = orders.select(F.col("id").alias("order_id"),
                       *[F.col(c).alias(f"o_{c}") for c in ORDER_COLUMNS])
     p = payments.select("order_id", *[F.col(c).alias(f"p_{c}") for c in PAYMENT_COLUMNS])
-    state = o.join(p, "order_id", "full_outer").withColumn("kind", F.lit(0))
+    drawn = payment_ids.groupBy("order_id").agg(F.min("payment_id").alias("drawn_id"))
+    state = (o.join(p, "order_id", "full_outer").join(drawn, "order_id", "full_outer")
+             .withColumn("kind", F.lit(0)))
     cmds = distinct_commands(commands, ALL_COMMANDS)
-    owner = payments.select(F.col("id").alias("payment_id"), F.col("order_id").alias("p_order"))
     key = (F.when(F.col("command").isin("CONFIRM_PAYMENT", "EXPIRE_PAYMENT"),
                   F.coalesce("p_order", "order_id"))
            .otherwise(F.col("order_id")))
-    c = (cmds.join(owner, "payment_id", "left")
+    c = (cmds.join(payment_owners(payments, payment_ids), "payment_id", "left")
          .select(key.alias("key"), F.lit(1).alias("kind"),
                  *[F.col(n).alias(f"c_{n}") for n in COMMAND_COLUMNS])
          .withColumnRenamed("key", "order_id"))
     return state.unionByName(c, allowMissingColumns=True)
 
 
-def replay_commands(orders: DataFrame, payments: DataFrame, commands: DataFrame) -> DataFrame:
+def replay_commands(orders: DataFrame, payments: DataFrame, commands: DataFrame,
+                    payment_ids: DataFrame) -> DataFrame:
     """Apply the command log to stored orders and payments.
 
     Returns one table of three row kinds: ``outcome`` (one per command),
@@ -286,9 +300,10 @@ def replay_commands(orders: DataFrame, payments: DataFrame, commands: DataFrame)
     partition; each executor then folds its partition batch by batch, holding
     the state of one order at a time, so memory does not grow with the
     number of commands of an order.  A payment opened by the log takes the
-    id of the command that opened it.
+    id that ``payment_ids`` holds for its order, which later confirmations
+    and expiries name; without one it takes the id of the opening command.
     """
-    rows = replay_input(orders, payments, commands)
+    rows = replay_input(orders, payments, commands, payment_ids)
     ordered = (rows.repartition("order_id")
                .sortWithinPartitions("order_id", "kind", "c_issued_at", "c_command_id"))
     return ordered.mapInArrow(_fold_batches, REPLAY_SCHEMA)

@@ -52,7 +52,8 @@ def replay_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_command_replay(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Apply the whole command log to orders and payments; write all three tables."""
-    replay = orders.replay_commands(*_tables(spark, tables_dir))
+    replay = orders.replay_commands(*_tables(spark, tables_dir),
+                                    read_table(spark, tables_dir, "payment_ids"))
     replay.write.parquet(f"{out_dir}/_replay")
     final_orders, final_payments, outcomes = orders.split_replay(
         spark.read.parquet(f"{out_dir}/_replay"))

@@ -37,15 +37,14 @@ def _latest(base: DataFrame, history_dir: str, spark: SparkSession, batch_id: in
 
 
 def replay_batch(commands: DataFrame, batch_id: int, base_orders: DataFrame,
-                 base_payments: DataFrame, state_dir: str) -> None:
+                 base_payments: DataFrame, payment_ids: DataFrame, state_dir: str) -> None:
     """Fold one batch of commands onto the state of the orders it touches."""
     spark = commands.sparkSession
     applied = read_committed(spark, f"{state_dir}/outcomes", below=batch_id)
     if applied is not None:
         # A command redelivered in a later batch was applied already.
         commands = commands.join(applied.select("command_id"), "command_id", "left_anti")
-    owners = base_payments.select(F.col("id").alias("payment_id"),
-                                  F.col("order_id").alias("p_order"))
+    owners = orders.payment_owners(base_payments, payment_ids)
     keyed = commands.join(owners, "payment_id", "left").select(
         F.coalesce(F.when(F.col("command").isin("CONFIRM_PAYMENT", "EXPIRE_PAYMENT"),
                           F.col("p_order")), F.col("order_id")).alias("order_id"))
@@ -54,7 +53,8 @@ def replay_batch(commands: DataFrame, batch_id: int, base_orders: DataFrame,
                          orders.ORDER_COLUMNS)
     cur_payments = _latest(base_payments, f"{state_dir}/payments", spark, batch_id, keys,
                            "order_id", orders.PAYMENT_COLUMNS)
-    replay = orders.replay_commands(cur_orders, cur_payments, commands)
+    replay = orders.replay_commands(cur_orders, cur_payments, commands,
+                                    payment_ids.join(keys, "order_id", "left_semi"))
     out = f"{state_dir}/_replay/{batch_id}-{uuid.uuid4().hex}"
     replay.write.parquet(out)
     new_orders, new_payments, outcomes = orders.split_replay(spark.read.parquet(out))
@@ -78,9 +78,9 @@ def current_state(spark: SparkSession, base_orders: DataFrame, base_payments: Da
 
 
 def start_order_replay(command_stream: DataFrame, base_orders: DataFrame,
-                       base_payments: DataFrame, state_dir: str, checkpoint_dir: str,
-                       trigger: dict | None = None):
+                       base_payments: DataFrame, payment_ids: DataFrame, state_dir: str,
+                       checkpoint_dir: str, trigger: dict | None = None):
     return (command_stream.writeStream.option("checkpointLocation", checkpoint_dir)
             .foreachBatch(lambda df, bid: replay_batch(df, bid, base_orders, base_payments,
-                                                       state_dir))
+                                                       payment_ids, state_dir))
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())

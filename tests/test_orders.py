@@ -136,6 +136,40 @@ def test_fold_failures_expiry_and_recovery():
     assert final["order"]["order_status"] == "COMPLETED"
 
 
+def test_log_payments_are_confirmed_and_expired_by_their_drawn_ids(spark):
+    import decimal
+    amount = decimal.Decimal("2.5000")
+    paid = {"payment_key": "k", "amount": amount * 1400, "gateway_approved": True}
+    # Made-up log: order 10 is paid, 20's payment expires, 30's is confirmed under order 10,
+    # and order 40 has no drawn id.
+    log = [_cmd(n, order, 0, "CREATE_ORDER", amount=amount)
+           for n, order in enumerate((10, 20, 30, 40), 1)]
+    log += [_cmd(n, order, 1, "OPEN_PAYMENT") for n, order in enumerate((10, 20, 30, 40), 5)]
+    log += [_cmd(11, 10, 2, "CONFIRM_PAYMENT", payment_id=910, **paid),
+            _cmd(12, 20, 2, "EXPIRE_PAYMENT", payment_id=920),
+            _cmd(13, 10, 3, "CONFIRM_PAYMENT", payment_id=930, **paid)]
+    schema = ("command_id bigint, order_id bigint, issued_at timestamp_ntz, command string, "
+              "user_id bigint, payment_id bigint, payment_key string, amount decimal(18,4), "
+              "gateway_approved boolean")
+    commands = spark.createDataFrame([tuple(c.values()) for c in log], schema)
+    ids = spark.createDataFrame([(910, 10), (920, 20), (930, 30), (950, 50)],
+                                "payment_id bigint, order_id bigint")
+    stored = spark.createDataFrame([], "id bigint, status string, user_id bigint, total_amount "
+                                   "decimal(13,4), created_at timestamp_ntz, expires_at "
+                                   "timestamp_ntz, completed_at timestamp_ntz")
+    payments = spark.createDataFrame([], "id bigint, order_id bigint, payment_key string, status "
+                                     "string, amount decimal(13,4), created_at timestamp_ntz, "
+                                     "expires_at timestamp_ntz, completed_at timestamp_ntz")
+    final_orders, final_payments, outcomes = orders.split_replay(
+        orders.replay_commands(stored, payments, commands, ids))
+    assert {r.command_id: r.outcome for r in outcomes.where("command_id > 10").collect()} == \
+        {11: "SUCCESS", 12: "APPLIED", 13: "ORDER_MISMATCH"}
+    assert {r.id: r.status for r in final_payments.collect()} == \
+        {910: "SUCCESS", 920: "EXPIRED", 930: "FAILED", 8: "NOT_STARTED"}
+    assert {r.id: r.status for r in final_orders.collect()} == \
+        {10: "COMPLETED", 20: "EXECUTING", 30: "PENDING", 40: "EXECUTING"}
+
+
 def test_whole_command_replay_accounts_for_every_command(spark, odd, tmp_path):
     out = ordering.store_command_replay(spark, odd, str(tmp_path / "all"))
     commands = spark.read.parquet(f"{odd}/order_commands.parquet")
@@ -152,6 +186,7 @@ def test_streamed_replay_equals_batch_replay(spark, odd, tmp_path):
     stored_orders = spark.read.parquet(f"{odd}/shop_orders.parquet")
     payments = spark.read.parquet(f"{odd}/payments.parquet")
     commands = spark.read.parquet(f"{odd}/order_commands.parquet")
+    payment_ids = spark.read.parquet(f"{odd}/payment_ids.parquet")
     # The command log arrives in three parts cut by issue time, so no order's
     # commands arrive out of order across parts.
     micros = F.unix_micros(F.col("issued_at").cast("timestamp"))
@@ -161,7 +196,7 @@ def test_streamed_replay_equals_batch_replay(spark, odd, tmp_path):
     for k in range(3):
         commands.where(part == k).coalesce(1).write.mode("append").parquet(inbox)
         stream = event_file_stream(spark, inbox, commands.schema)
-        sorders.start_order_replay(stream, stored_orders, payments, state,
+        sorders.start_order_replay(stream, stored_orders, payments, payment_ids, state,
                                    str(tmp_path / "ckpt"), {"availableNow": True}).awaitTermination()
     got_orders, got_payments = sorders.current_state(spark, stored_orders, payments, state)
     want = ordering.store_command_replay(spark, odd, str(tmp_path / "batch"))

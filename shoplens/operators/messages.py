@@ -75,9 +75,10 @@ def reconcile(lines: DataFrame, accepted: DataFrame, failed: int = 0,
     """Compare archive lines with the events the sender accepted.
 
     ``lines`` is the archive read as text (column ``value``); ``accepted``
-    holds the accepted ``event_id``s; ``failed`` is the number of events the
-    sender reports as failed and ``before`` the archive's line count before
-    the run.  Counts non-blank, valid and invalid lines; lines appended by
+    holds the ``event_id`` of every accepted request, so an event accepted
+    twice counts as two requests and one id; ``failed`` is the number of
+    requests the sender reports as failed and ``before`` the archive's line
+    count before the run.  Counts non-blank, valid and invalid lines; lines appended by
     the run are max(total - before, 0).  Missing and extra lines compare the
     appended count with the accepted count; missing and extra ids compare
     the event ids themselves.  Percentages are 0 on a zero base.  One pass
@@ -93,11 +94,12 @@ def reconcile(lines: DataFrame, accepted: DataFrame, failed: int = 0,
                         F.count_if(~F.col("valid")).alias("invalid_lines"))
     archived = (parsed.where("valid AND event_id IS NOT NULL").select("event_id").distinct()
                 .withColumn("in_archive", F.lit(True)))
-    sent = accepted.select("event_id").distinct().withColumn("was_accepted", F.lit(True))
+    sent = accepted.groupBy("event_id").agg(F.count(F.lit(1)).alias("requests"))
     ids = archived.join(sent, "event_id", "full_outer").agg(
-        F.count_if(F.col("in_archive").isNull()).alias("missing_ids"),
-        F.count_if(F.col("was_accepted").isNull()).alias("extra_ids"),
-        F.count_if(F.col("was_accepted").isNotNull()).alias("accepted"))
+        F.count_if(F.col("in_archive").isNull() & F.col("event_id").isNotNull())
+        .alias("missing_ids"),
+        F.count_if(F.col("requests").isNull()).alias("extra_ids"),
+        F.coalesce(F.sum("requests"), F.lit(0)).alias("accepted"))
 
     def pct(num, den):
         return F.coalesce(F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double")),

@@ -1,7 +1,8 @@
 """Delivery jobs: stored events as topic messages, archive lines and bulk-index pairs.
 
-Each job derives the stored events from the raw feed of a tables folder,
-writes what it delivers and returns it as read back from the written files.
+Each delivering job derives the stored events from the raw feed of a tables
+folder, writes what it delivers and returns it as read back from the written
+files.  ``reconcile_delivery`` checks an archive against its sender's account.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from shoplens.operators import messages
 from shoplens.plans.behaviour import stored_events
 from shoplens.session import run_dir
 from shoplens.sources.files import has_data_files
+from shoplens.sources.tables import read_table
 
 
 def write_topic_messages(stored: DataFrame, out_dir: str) -> None:
@@ -90,8 +92,12 @@ def export_bulk_index(spark: SparkSession, tables_dir: str,
 
 
 def reconcile_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive the stored events, then reconcile the archive with them."""
-    stored = stored_events(spark, tables_dir)
-    archive = run_dir(spark, "event_archive")
-    append_archive(stored, archive)
-    return messages.reconcile(spark.read.text(archive), stored.select("event_id"))
+    """Reconcile the event archive with the requests its sender made.
+
+    A request without an answer counts as failed, like a refused one.
+    """
+    lines = read_table(spark, tables_dir, "archive_lines").select(F.col("line").alias("value"))
+    requests = read_table(spark, tables_dir, "sent_requests")
+    accepted = F.coalesce("accepted", F.lit(False))
+    return messages.reconcile(lines, requests.where(accepted).select("event_id"),
+                              failed=requests.where(~accepted).count())

@@ -8,7 +8,7 @@ TABLE_NAMES = (
     "user_events", "product_lines", "review_lines", "load_ledger",
     "catalog_products", "product_images", "product_features",
     "product_reviews", "review_images", "shop_orders", "payments",
-    "order_commands", "payment_ids",
+    "order_commands", "payment_ids", "archive_lines", "sent_requests",
 )
 
 

@@ -186,6 +186,24 @@ def test_reconcile_counts_bad_and_blank_lines(spark):
     assert r.storage_pct == 100.0 and r.failure_pct == 0.0
 
 
+def test_delivery_is_reconciled_with_the_requests_of_the_sender(spark, tmp_path):
+    # Made-up archive and requests: id 1 was sent and stored twice, 2 got lost, 3 was
+    # refused, 4 got no answer but was stored, and one line is cut off.
+    lines = ['{"eventId": 1}', '{"eventId": 1}', '{"eventId": 4}', '{"eventId": 5', ""]
+    spark.createDataFrame([("f", n, x) for n, x in enumerate(lines, 1)],
+                          "file_name string, line_no bigint, line string") \
+        .write.parquet(str(tmp_path / "archive_lines.parquet"))
+    answers = [(1, True), (1, True), (2, True), (3, False), (4, None)]
+    spark.createDataFrame([(n, "f", *a, t(5, 1)) for n, a in enumerate(answers)],
+                          "request_id bigint, file_name string, event_id bigint, "
+                          "accepted boolean, sent_at timestamp") \
+        .write.parquet(str(tmp_path / "sent_requests.parquet"))
+    r = delivery.reconcile_delivery(spark, str(tmp_path)).first()
+    assert (r.total_lines, r.valid_lines, r.invalid_lines) == (4, 3, 1)
+    assert (r.total_requests, r.accepted, r.failed) == (5, 3, 2)
+    assert (r.missing_ids, r.extra_ids, r.missing_lines, r.extra_lines) == (1, 1, 0, 1)
+
+
 def test_batch_event_store_prunes_days_and_reruns_add_nothing(spark, odd, tmp_path):
     from shoplens.operators import analytics
     from shoplens.plans import behaviour

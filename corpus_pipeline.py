@@ -35,15 +35,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose members share four fifths of their five-word shingles: the smallest id.
 
-    Of rows that repeat an id, one stays.
+    An id may stand for several texts: each is a document of its own.  Of
+    rows that repeat both id and text, one stays.
     """
-    groups = stage(similar_documents(docs, words=5, percent=80, common_from=COMMON_FROM), "groups")
-    others = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(few(others), "doc_id", "left_anti")
-    repeated = stage(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
+    keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = stage(similar_documents(keyed, words=5, percent=80, id_col="_row", common_from=COMMON_FROM), "groups")
+    others = groups.filter("component_id <> _row").select("_row").distinct()
+    kept = keyed.join(few(others), "_row", "left_anti")
+    repeated = stage(groups.groupBy("_row").count().filter("count > 1").select("_row"), "repeated")
     if not repeated.isEmpty():
-        kept = kept.join(few(repeated), "doc_id", "left_anti").unionByName(
-            kept.join(few(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        kept = kept.join(few(repeated), "_row", "left_anti").unionByName(
+            kept.join(few(repeated), "_row", "left_semi").dropDuplicates(["_row"]))
     return kept.select(*docs.columns)
 
 

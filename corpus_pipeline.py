@@ -50,8 +50,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as their sources' weights ask for: each at least once, none more than twice."""
-    return mix_sources(docs, max_epochs=MAX_EPOCHS).select(*docs.columns)
+    """The documents as often as their sources' weights ask for: each at least once, none more than twice.
+
+    They come in the order of the mix, so every stretch of a written file has the sources' weights.
+    """
+    return mix_sources(docs, max_epochs=MAX_EPOCHS).orderBy("mix.position").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

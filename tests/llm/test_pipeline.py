@@ -1,6 +1,7 @@
 """Pipeline stages on made-up documents."""
 
 import corpus_pipeline
+from shoplens.llm.staging import stage
 
 
 def test_copies_are_removed_by_row_when_an_id_stands_for_several_texts(spark):
@@ -10,3 +11,13 @@ def test_copies_are_removed_by_row_when_an_id_stands_for_several_texts(spark):
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == sorted([(1, river), (2, bread), (3, house), (3, light)])
+
+
+def test_mixed_documents_are_written_in_the_order_of_the_mix(spark):
+    rows = [(i, "w " * 9, "hot" if i < 800 else "rare") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    mixed = [r["source"] for r in stage(corpus_pipeline.mix(spark, docs, "").coalesce(1), "mixed").collect()]
+    rare = mixed.count("rare")
+    for k in range(4):
+        stretch = mixed[k * len(mixed) // 4:(k + 1) * len(mixed) // 4]
+        assert abs(stretch.count("rare") - rare / 4) < rare / 10

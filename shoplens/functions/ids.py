@@ -41,8 +41,3 @@ def ordinal_to_id(ordinal: Column, base_relative_ms: Column, node: int = 0) -> C
     """
     return make_id(base_relative_ms + F.floor(ordinal / (MAX_SEQ + 1)), node,
                    F.pmod(ordinal, F.lit(MAX_SEQ + 1)))
-
-
-def next_relative_ms(max_id: Column) -> Column:
-    """First millisecond whose ids all lie above max_id (null table: 0)."""
-    return F.coalesce(F.shiftright(max_id, NODE_BITS + SEQ_BITS) + 1, F.lit(0)).cast("long")

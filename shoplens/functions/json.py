@@ -9,13 +9,18 @@ a second value or a cut-off object all break that array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Marker appended after the line; a real line would have to end in it to fool the check.
 _SENTINEL = "shoplens:end-of-line:7f3a91"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let objects repeat a key, as JSON does: the last value counts.  By default Spark can't parse them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a bound variable.
 

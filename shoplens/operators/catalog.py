@@ -111,11 +111,11 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
 
     blank = F.col("line").rlike(r"(?U)^\s*$")
     checked = lines.select(
-        "file_name", "line_no", "line", blank.alias("blank"),
+        *lines.columns, blank.alias("blank"),
         F.when(~blank, J.let(J.parse_object(F.col("line")), per_line)).alias("r"))
     status = (F.when(F.col("blank"), F.lit("BLANK"))
               .when(F.col("r.c.reason").isNotNull(), F.lit("REJECT")).otherwise(F.lit("LOAD")))
-    return checked.select("file_name", "line_no", "line", F.col("r.doc").alias("doc"),
+    return checked.select(*lines.columns, F.col("r.doc").alias("doc"),
                           F.col("r.c.reason").alias("reason"), status.alias("status"),
                           F.col("r.c.price").alias("price"))
 

@@ -57,8 +57,8 @@ def event_rejects(raw: DataFrame) -> DataFrame:
             .select("event_id", "received_at", "reason"))
 
 
-def canonical_events(valid: DataFrame) -> DataFrame:
-    """Reduce valid rows to their type's envelope.
+def canonical_events(valid: DataFrame, *more: str) -> DataFrame:
+    """Reduce valid rows to their type's envelope, and keep the columns named by ``more``.
 
     Fields foreign to the type become null; a missing client time falls back
     to the arrival time, which is also the stored creation time.
@@ -71,20 +71,19 @@ def canonical_events(valid: DataFrame) -> DataFrame:
         F.when(t.isin(PRODUCT_VIEW, ADD_TO_CART), F.col("product_id")).alias("product_id"),
         F.when(t == PURCHASE, F.col("order_id")).alias("order_id"),
         F.when(t == PRODUCT_VIEW, F.col("search_event_id")).alias("search_event_id"),
-        F.col("received_at").alias("created_at"),
-    )
+        F.col("received_at").alias("created_at"), *more)
 
 
-def first_delivery(events: DataFrame) -> DataFrame:
-    """One row per event_id: the one with the earliest created_at.
+def first_delivery(events: DataFrame, *then_by: str) -> DataFrame:
+    """One row per event_id: the one with the earliest created_at, then the least ``then_by``.
 
     A min over a struct is a partial aggregate, so even an id delivered
     millions of times is pre-reduced on the map side before the shuffle.
-    Deliveries tied on created_at are broken by their fields, non-null
+    Remaining ties are broken by the fields, non-null
     values first, so the winner does not depend on the partitioning.
     """
     payload = [c for c in STORED_COLUMNS if c not in ("event_id", "created_at")]
-    key = [F.col("created_at")]
+    key = [F.col("created_at"), *map(F.col, then_by)]
     for c in payload:
         key += [F.col(c).isNull().alias(f"{c}_null"), F.col(c)]
     return (events.groupBy("event_id")
@@ -107,14 +106,6 @@ def stored_events(raw: DataFrame, existing: DataFrame | None = None) -> DataFram
     return new_events(stored, existing).select(*STORED_COLUMNS)
 
 
-def union_event_feeds(*feeds: DataFrame) -> DataFrame:
-    """Bag union of per-type feeds (each may lack other types' columns)."""
-    out = feeds[0]
-    for feed in feeds[1:]:
-        out = out.unionByName(feed, allowMissingColumns=True)
-    return out
-
-
 def id_provenance(df: DataFrame, id_col: str = "event_id") -> DataFrame:
     """Add the creation time, node and sequence packed into time-ordered ids.
 

@@ -27,6 +27,11 @@ MESSAGE_FIELDS = (("event_id", "eventId"), ("event_type", "eventType"), ("user_i
                   ("search_event_id", "searchEventId"))
 ARCHIVE_FIELDS = MESSAGE_FIELDS + (("created_at", "createdAt"),)
 
+# JSON kinds of a message's fields; all may be null or absent but the id.
+FIELD_KINDS = {"eventId": J.INT64, "eventType": J.STRING, "userId": J.INT64, "occurredAt": J.STRING, "keyword": J.STRING,
+               "productId": J.INT64, "orderId": J.INT64, "searchEventId": J.INT64}
+INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
+
 
 def to_json(fields) -> Column:
     """JSON object text of (column, field name) pairs, nulls kept, times in UTC."""
@@ -64,9 +69,38 @@ def bulk_index_text(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.concat_ws("\n", "action", "document").alias("value"))
 
 
+def instant(text: Column) -> Column:
+    """The point in time that an ISO-8601 text names, which must say its offset (or Z); null if it names none."""
+    seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")  # the cast asks for them
+    return F.when(text.rlike(INSTANT), seconds.try_cast("timestamp"))
+
+
+def decoded_event(text: Column, arrival: Column | None = None) -> Column:
+    """The raw event that a JSON text holds, as a struct; null if the text can't be decoded.
+
+    The text must be exactly one object with fields of the right kinds.  An
+    event arrived at ``arrival``, or else at the time in its field createdAt.
+    """
+    kinds = FIELD_KINDS if arrival is not None else FIELD_KINDS | {"createdAt": J.STRING}
+    needed = {name: kinds[name] for name in ("eventId", "createdAt") if name in kinds}
+
+    def decode(doc: Column) -> Column:
+        get = lambda name, kind: F.try_variant_get(doc, f"$.{name}", kind)
+        columns = {c: get(name, "bigint") if FIELD_KINDS[name] == J.INT64 else get(name, "string")
+                   for c, name in MESSAGE_FIELDS if name != "occurredAt"}
+        happened = get("occurredAt", "string")
+        received = instant(get("createdAt", "string")) if arrival is None else arrival
+        event = F.struct(*[v.alias(c) for c, v in columns.items()], instant(happened).alias("occurred_at"), received.alias("received_at"))
+        kinds_fit = J.first_failing_field(doc, kinds).isNull() & J.first_failing_field(doc, needed, nullable=False).isNull()
+        return J.let(event, lambda e: F.when(
+            doc.isNotNull() & kinds_fit & e["received_at"].isNotNull() & (happened.isNull() | e["occurred_at"].isNotNull()), e))
+
+    return J.let(J.parse_object(text), decode)
+
+
 def archived_event_ids(lines: DataFrame) -> DataFrame:
     """Event ids named by archive lines (lines that do not parse name none)."""
-    return (lines.select(F.get_json_object("value", "$.eventId").cast("long").alias("event_id"))
+    return (lines.select(F.get_json_object("value", "$.eventId").try_cast("long").alias("event_id"))
             .where(F.col("event_id").isNotNull()))
 
 
@@ -87,7 +121,7 @@ def reconcile(lines: DataFrame, accepted: DataFrame, failed: int = 0,
     value = F.col("value")
     non_blank = lines.where(~value.rlike(r"^\s*$"))
     parsed = non_blank.select(
-        F.get_json_object(value, "$.eventId").cast("long").alias("event_id"),
+        F.get_json_object(value, "$.eventId").try_cast("long").alias("event_id"),
         J.is_single_value(value).alias("valid"))
     counts = parsed.agg(F.count(F.lit(1)).alias("total_lines"),
                         F.count_if("valid").alias("valid_lines"),

@@ -64,7 +64,7 @@ def append_archive(stored: DataFrame, archive_dir: str) -> int:
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Archive lines with the event id each names."""
     return spark.read.text(archive_dir).select(
-        F.get_json_object("value", "$.eventId").cast("long").alias("event_id"),
+        F.get_json_object("value", "$.eventId").try_cast("long").alias("event_id"),
         F.col("value").alias("line"))
 
 

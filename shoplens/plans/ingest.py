@@ -1,29 +1,31 @@
-"""Catalog and review load jobs over the raw line tables of a tables folder.
-
-The query functions return what a load would store, without writing.  The
-``store_*`` functions run the whole load: stage the keyed new rows once in
-the output folder, derive the child tables from that staged copy, append
-rejected lines to a quarantine folder per reason, and publish the tables of
-one load together by writing a marker last.  Readers only trust loads that
-carry the marker, and a rerun treats published loads as stored, so it adds
-nothing.
+"""Catalog and review loads: from raw lines or dump files to published tables.
+
+Every load parses its raw lines once and stores the outcome; all its tables
+come from there.  It writes into a folder of its own: the new rows with their
+child tables, the rejected lines, and the count of what became of every line
+of every file.  A marker, written last, publishes them together.
+
+Readers only trust loads that carry the marker.  A later load treats what is
+published as stored, so a rerun adds neither rows nor rejects.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.json import accept_repeated_keys
 from shoplens.operators import catalog, reviews
-from shoplens.session import materialise, run_dir, spread
-from shoplens.sources.files import publish, published_versions
+from shoplens.session import run_dir, spread
+from shoplens.sources.dumps import dump_files, dump_lines, with_line_numbers
+from shoplens.sources.files import path_exists
+from shoplens.sources.loads import new_load, publish_load, published_table, store_rejects
 from shoplens.sources.tables import read_table
 
 
-
 def _product_inputs(spark, tables_dir):
     return (read_table(spark, tables_dir, "product_lines"),
             read_table(spark, tables_dir, "catalog_products"))
@@ -34,14 +36,24 @@ def _review_inputs(spark, tables_dir):
             read_table(spark, tables_dir, "product_reviews"))
 
 
+def _stored_outcome(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What became of every line, parsed once and written; lines of dump files get their numbers."""
+    spark = lines.sparkSession
+    accept_repeated_keys(spark)
+    path = run_dir(spark, "parsed-lines")
+    parse(spread(lines)).write.parquet(path)
+    stored = spark.read.parquet(path)
+    return stored if "line_no" in stored.columns else with_line_numbers(stored)
+
+
 def parsed_product_lines(lines: DataFrame) -> DataFrame:
-    """Every raw product line classified, parsed once and materialised."""
-    return materialise(catalog.parse_product_lines(spread(lines)))
+    """Every raw product line with its status, reason and parsed fields."""
+    return _stored_outcome(lines, catalog.parse_product_lines)
 
 
 def parsed_review_lines(lines: DataFrame) -> DataFrame:
-    """Every raw review line classified, parsed once and materialised."""
-    return materialise(reviews.parse_review_lines(spread(lines)))
+    """Every raw review line with its status, reason and parsed fields."""
+    return _stored_outcome(lines, reviews.parse_review_lines)
 
 
 def staged_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,13 +69,14 @@ def new_product_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run a catalog load in a fresh folder and return its published products."""
     base = run_dir(spark, "load_products")
-    store_product_load(spark, tables_dir, f"{base}/loads", f"{base}/quarantine")
-    return _published_table(spark, f"{base}/loads", "products")
+    store_product_load(spark, tables_dir, base)
+    return published_table(spark, base, "products")
 
 
 def quarantine_product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, "product_lines")
-    return catalog.quarantine(parsed_product_lines(lines))
+    """Write every product line that cannot be loaded to a quarantine, and return it."""
+    rejects = catalog.quarantine(parsed_product_lines(read_table(spark, tables_dir, "product_lines")))
+    return store_rejects(rejects, run_dir(spark, "product-quarantine"))
 
 
 def normalize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,32 +135,142 @@ def new_review_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run a review load in a fresh folder and return its published reviews."""
     base = run_dir(spark, "load_reviews")
-    store_review_load(spark, tables_dir, f"{base}/loads", f"{base}/quarantine")
-    return _published_table(spark, f"{base}/loads", "reviews")
+    store_review_load(spark, tables_dir, base)
+    return published_table(spark, base, "reviews")
 
 
 def quarantine_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, "review_lines")
-    return reviews.quarantine(parsed_review_lines(lines))
+    """Write every review line that cannot be loaded to a quarantine, and return it."""
+    rejects = catalog.quarantine(parsed_review_lines(read_table(spark, tables_dir, "review_lines")))
+    return store_rejects(rejects, run_dir(spark, "review-quarantine"))
 
 
 def flatten_review_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.review_image_rows(staged_reviews(spark, tables_dir))
 
 
-# --- load plan over the ledger -------------------------------------------
+# --- storing loads ---------------------------------------------------------
+
+def _with_published(stored: DataFrame, published: DataFrame | None, cols) -> DataFrame:
+    base = stored.select(*cols)
+    return base if published is None else base.unionByName(published.select(*cols))
+
+
+def _account(parsed: DataFrame, staged: DataFrame) -> DataFrame:
+    """What became of the lines of every file: lines = blank + rejected + skipped + loaded."""
+    status = F.col("status")
+    read = parsed.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.count_if(status == "BLANK").alias("blank"), F.count_if(status == "REJECT").alias("rejected"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"))
+    loaded = F.coalesce("loaded", F.lit(0))
+    return (read.join(staged.groupBy("file_name").agg(F.count("*").alias("loaded")), "file_name", "left")
+            .select("file_name", "lines", "blank", "rejected", (F.col("lines") - F.col("blank") - F.col("rejected") - loaded).alias("skipped"),
+                    loaded.alias("loaded"), "bytes"))
+
+
+def _store_load(spark: SparkSession, out_dir: str, parsed: DataFrame, new_rows: DataFrame, existing: DataFrame, node: int,
+                write_tables: Callable[[DataFrame, str], dict[str, int]]) -> dict:
+    """Write one load into a new folder below out_dir and publish it."""
+    load_dir = new_load(out_dir)
+    staged = catalog.with_load_ids(new_rows, parsed, catalog.base_relative_ms(existing), node)
+    staged.write.parquet(f"{load_dir}/_staged")
+    staged = spark.read.parquet(f"{load_dir}/_staged")
+    counts = write_tables(staged, load_dir)
+    store_rejects(catalog.quarantine(parsed), load_dir, published_table(spark, out_dir, "rejects"))
+    _account(parsed, staged).write.parquet(f"{load_dir}/files")
+    publish_load(spark, load_dir, counts)
+    return {"load_dir": load_dir, **counts}
+
+
+def store_product_load(spark: SparkSession, tables_dir: str, out_dir: str, node: int = 0, lines: DataFrame | None = None) -> dict:
+    """Run a catalog load into a new folder below out_dir and publish it.
+
+    ``lines`` are the raw lines to load (default: the table product_lines);
+    those of dump files (see sources.dumps) will do.
+    """
+    all_lines, stored = _product_inputs(spark, tables_dir)
+    existing = _with_published(stored, published_table(spark, out_dir, "products"), ["id", "parent_asin"])
+    parsed = parsed_product_lines(all_lines if lines is None else lines)
+
+    def write_tables(staged: DataFrame, load_dir: str) -> dict[str, int]:
+        # Sorted by category inside each file: category pages filter on it, and
+        # Parquet min/max statistics then skip the other categories' row groups.
+        (catalog.product_rows(staged).sortWithinPartitions("main_category", "id")
+         .write.parquet(f"{load_dir}/products"))
+        child_base = {name: _stored_base(spark, tables_dir, name, out_dir) for name in ("product_images", "product_features")}
+        for name, df in catalog.child_tables(staged, child_base, node).items():
+            df.write.parquet(f"{load_dir}/{name}")
+        return catalog.load_counts(staged)
+
+    return _store_load(spark, out_dir, parsed, catalog.new_products(parsed, existing), existing, node, write_tables)
+
+
+def _stored_base(spark, tables_dir, table, out_dir) -> int:
+    stored = read_table(spark, tables_dir, table).select("id")
+    published = published_table(spark, out_dir, table)
+    both = stored if published is None else stored.unionByName(published.select("id"))
+    return catalog.base_relative_ms(both)
+
+
+def store_review_load(spark: SparkSession, tables_dir: str, out_dir: str, node: int = 0, lines: DataFrame | None = None) -> dict:
+    """Run a review load into a new folder below out_dir and publish it.
+
+    ``lines`` are the raw lines to load (default: the table review_lines).
+    """
+    all_lines, stored = _review_inputs(spark, tables_dir)
+    existing = _with_published(stored, published_table(spark, out_dir, "reviews"), ["id", *reviews.REVIEW_KEY])
+    parsed = parsed_review_lines(all_lines if lines is None else lines)
+
+    def write_tables(staged: DataFrame, load_dir: str) -> dict[str, int]:
+        # Sorted by product inside each file, so a product's review page skips
+        # the row groups of other products.
+        (reviews.review_rows(staged).sortWithinPartitions("product_id", "timestamp")
+         .write.parquet(f"{load_dir}/reviews"))
+        image_base = _stored_base(spark, tables_dir, "review_images", out_dir)
+        reviews.review_image_table(staged, image_base, node).write.parquet(f"{load_dir}/review_images")
+        return {t: spark.read.parquet(f"{load_dir}/{t}").count() for t in ("reviews", "review_images")}
+
+    return _store_load(spark, out_dir, parsed, reviews.new_reviews(parsed, existing), existing, node, write_tables)
+
+
+# --- dump files --------------------------------------------------------------
+
+def import_dump_files(spark: SparkSession, tables_dir: str, product_folders: list[str], review_folders: list[str], out_dir: str) -> DataFrame:
+    """Load all plain and gzipped dump files below the given folders.
+
+    New products and reviews are published below ``out_dir/products`` and
+    ``out_dir/reviews``; what the tables or earlier loads there hold is skipped.  Returns
+    what became of every file's lines: kind, file_name (the path), lines,
+    blank, rejected, skipped and loaded.  Files without a line have zeros.
+    """
+    accounts = []
+    for kind, folders, store in (("PRODUCT", product_folders, store_product_load), ("REVIEW", review_folders, store_review_load)):
+        if not folders:
+            continue
+        load = store(spark, tables_dir, f"{out_dir}/{kind.lower()}s", lines=dump_lines(spark, *folders))
+        counted = dump_files(spark, *folders).join(spark.read.parquet(f"{load['load_dir']}/files"), "file_name", "left")
+        accounts.append(counted.select(F.lit(kind).alias("kind"), "file_name", *[
+            F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", "blank", "rejected", "skipped", "loaded")]))
+    if not accounts:
+        raise ValueError("give at least one folder of dump files")
+    return accounts[0] if len(accounts) == 1 else accounts[0].unionByName(accounts[1])
+
+
+# --- incremental loads over a ledger -------------------------------------------
 
 def load_plan(product_lines: DataFrame, review_lines: DataFrame, ledger: DataFrame,
               retry_incomplete: bool = False) -> DataFrame:
     """LOAD or SKIP per raw file, from its latest ledger row.
 
     COMPLETED files are skipped, RUNNING ones too unless retry_incomplete;
-    never-tried and FAILED files load.  ``lines`` counts every line.
+    never-tried and FAILED files load.  ``lines`` counts every line.  An
+    attempt's outcome has the same start as the row that says it is running,
+    and comes after it.
     """
     files = (product_lines.select("file_name").unionByName(review_lines.select("file_name"))
              .groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")))
     latest = (ledger.groupBy("file_name")
-              .agg(F.max_by("status", "started_at").alias("status")))
+              .agg(F.max_by("status", F.struct("started_at", "finished_at")).alias("status")))
     status = F.col("status")
     skip = (status == "COMPLETED") | ((status == "RUNNING") & F.lit(not retry_incomplete))
     return (files.join(latest, "file_name", "left")
@@ -156,175 +279,62 @@ def load_plan(product_lines: DataFrame, review_lines: DataFrame, ledger: DataFra
                     "lines"))
 
 
-def plan_files(spark: SparkSession, tables_dir: str,
-               retry_incomplete: bool = False) -> DataFrame:
-    """The LOAD or SKIP decision per raw file, without loading anything."""
-    return load_plan(read_table(spark, tables_dir, "product_lines"),
-                     read_table(spark, tables_dir, "review_lines"),
-                     read_table(spark, tables_dir, "load_ledger"), retry_incomplete)
+def read_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """All attempts to load files: those of the table load_ledger, and those recorded in out_dir since."""
+    given = read_table(spark, tables_dir, "load_ledger")
+    own = f"{out_dir}/ledger"
+    return given.unionByName(spark.read.parquet(own)) if path_exists(spark, own) else given
 
 
-LEDGER_SCHEMA = ("file_name string, status string, attempts int, started_at timestamp, "
-                 "finished_at timestamp, bytes_read bigint, lines_loaded bigint, error string, "
-                 "duration_ms bigint")
+def _record(files: DataFrame, ledger: DataFrame, out_dir: str, status: str, started: dt.datetime, error: str | None = None) -> None:
+    """Append one ledger row for each file: files holds file_name, bytes and lines."""
+    finished = None if status == "RUNNING" else dt.datetime.now(dt.timezone.utc)
+    earlier = ledger.filter(F.col("started_at") < F.lit(started)).groupBy("file_name").agg(F.max("attempts").alias("earlier"))
+    (files.join(earlier, "file_name", "left").select(
+        "file_name", F.lit(status).alias("status"), (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("attempts"),
+        F.lit(started).alias("started_at"), F.lit(finished).cast("timestamp").alias("finished_at"), F.col("bytes").alias("bytes_read"),
+        F.when(F.lit(status == "COMPLETED"), F.col("lines")).alias("lines_loaded"), F.lit(error).cast("string").alias("error"))
+     .write.mode("append").parquet(f"{out_dir}/ledger"))
 
 
 def run_incremental_load(spark: SparkSession, tables_dir: str, out_dir: str,
                          retry_incomplete: bool = False, node: int = 0) -> dict:
-    """Load the files the plan marks LOAD and record one ledger row per file.
+    """Load the files that the ledger marks as due, and record what became of them.
 
-    out_dir receives ``plans/<run>``, the product and review loads (``catalog`` and
-    ``reviews``, each with its quarantine) and ``ledger``: the new ledger
-    rows, with status, attempt number, bytes read, lines and duration.  A
-    failed load records FAILED with the error for every file of the run.
+    out_dir keeps the state between runs: ``plans/<run>``, the published loads
+    (``products`` and ``reviews``) and ``ledger``.  The ledger says RUNNING
+    before a load starts and COMPLETED or FAILED after it, for products and
+    reviews apart: if one fails, the other's files still count as loaded, and
+    the next run tries only the failed ones again.  Raises the first failure at the end.
     Returns the totals.
     """
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    plan_dir = f"{out_dir}/plans/{run_id}"
-    plan_files(spark, tables_dir, retry_incomplete).write.parquet(plan_dir)
+    plan_dir = new_load(f"{out_dir}/plans")
+    raw = {"products": read_table(spark, tables_dir, "product_lines"), "reviews": read_table(spark, tables_dir, "review_lines")}
+    load_plan(*raw.values(), read_ledger(spark, tables_dir, out_dir), retry_incomplete).write.parquet(plan_dir)
     plan = spark.read.parquet(plan_dir)
-    to_load = plan.where(F.col("action") == "LOAD").select("file_name")
-    products = read_table(spark, tables_dir, "product_lines").join(to_load, "file_name", "left_semi")
-    review_lines = read_table(spark, tables_dir, "review_lines").join(to_load, "file_name",
-                                                                       "left_semi")
+    due = plan.where(F.col("action") == "LOAD").select("file_name")
     started = dt.datetime.now(dt.timezone.utc)
-    error, result = None, {}
-    try:
-        result["catalog"] = store_product_load(spark, tables_dir, f"{out_dir}/catalog",
-                                               f"{out_dir}/catalog_quarantine", node, products)
-        result["reviews"] = store_review_load(spark, tables_dir, f"{out_dir}/reviews",
-                                              f"{out_dir}/reviews_quarantine", node, review_lines)
-    except Exception as exc:  # recorded in the ledger, then raised again below
-        error = f"{type(exc).__name__}: {exc}"
-    finished = dt.datetime.now(dt.timezone.utc)
-    ok = error is None
-    sizes = (products.unionByName(review_lines).groupBy("file_name")
-             .agg(F.sum(F.octet_length("line") + 1).alias("bytes_read"),
-                  F.count(F.lit(1)).alias("lines")))
-    previous = (read_table(spark, tables_dir, "load_ledger").groupBy("file_name")
-                .agg(F.max("attempts").alias("prev_attempts")))
-    ledger = (to_load.join(sizes, "file_name", "left").join(previous, "file_name", "left")
-              .select("file_name", F.lit("COMPLETED" if ok else "FAILED").alias("status"),
-                      (F.coalesce("prev_attempts", F.lit(0)) + 1).cast("int").alias("attempts"),
-                      F.lit(started).alias("started_at"), F.lit(finished).alias("finished_at"),
-                      F.coalesce("bytes_read", F.lit(0)).cast("long").alias("bytes_read"),
-                      (F.col("lines") if ok else F.lit(None)).cast("long").alias("lines_loaded"),
-                      F.lit(error).cast("string").alias("error"),
-                      F.lit(int((finished - started).total_seconds() * 1000)).cast("long")
-                      .alias("duration_ms")))
-    ledger.write.mode("append").parquet(f"{out_dir}/ledger")
-    if not ok:
-        raise RuntimeError(f"incremental load failed: {error}")
-    totals = plan.groupBy().agg(F.count_if(F.col("action") == "LOAD").alias("files_loaded"),
-                                F.count_if(F.col("action") == "SKIP").alias("files_skipped"),
-                                F.sum(F.when(F.col("action") == "LOAD", F.col("lines")))
-                                .alias("lines")).first().asDict()
-    return {**totals, "plan_dir": plan_dir, "products": result["catalog"]["products"],
-            "reviews": result["reviews"]["reviews"],
-            "seconds": round((finished - started).total_seconds(), 3)}
+    totals, failures = {"plan_dir": plan_dir}, []
+    for table, store in (("products", store_product_load), ("reviews", store_review_load)):
+        lines = raw[table].join(due, "file_name", "left_semi")
+        files = lines.groupBy("file_name").agg(F.sum(F.octet_length("line") + 1).alias("bytes"), F.count("*").alias("lines"))
+        _record(files, read_ledger(spark, tables_dir, out_dir), out_dir, "RUNNING", started)
+        status, error = "COMPLETED", None
+        try:
+            totals[table] = store(spark, tables_dir, f"{out_dir}/{table}", node, lines)[table]
+        except Exception as failure:  # recorded in the ledger, then raised again below
+            status, error = "FAILED", f"{type(failure).__name__}: {failure}"
+            failures.append(failure)
+        _record(files, read_ledger(spark, tables_dir, out_dir), out_dir, status, started, error)
+    if failures:
+        raise RuntimeError("incremental load failed") from failures[0]
+    return totals | plan.agg(
+        F.count_if(F.col("action") == "LOAD").alias("files_loaded"), F.count_if(F.col("action") == "SKIP").alias("files_skipped"),
+        F.sum(F.when(F.col("action") == "LOAD", F.col("lines"))).alias("lines")).first().asDict()
 
 
 def incremental_load(spark: SparkSession, tables_dir: str,
                      retry_incomplete: bool = False) -> DataFrame:
     """Run an incremental load in a fresh folder and return its plan."""
-    out = run_dir(spark, "incremental_load")
-    totals = run_incremental_load(spark, tables_dir, out, retry_incomplete)
+    totals = run_incremental_load(spark, tables_dir, run_dir(spark, "incremental_load"), retry_incomplete)
     return spark.read.parquet(totals["plan_dir"])
-
-
-# --- storing loads ---------------------------------------------------------
-
-def published_loads(spark: SparkSession, out_dir: str) -> list[str]:
-    """Folders of the loads in out_dir whose publish marker has committed."""
-    return published_versions(spark, out_dir)
-
-
-def _published_table(spark, out_dir, table) -> DataFrame | None:
-    paths = [f"{p}/{table}" for p in published_loads(spark, out_dir)]
-    return spark.read.parquet(*paths) if paths else None
-
-
-def _with_published(stored: DataFrame, published: DataFrame | None, cols) -> DataFrame:
-    base = stored.select(*cols)
-    return base if published is None else base.unionByName(published.select(*cols))
-
-
-def _publish(spark: SparkSession, load_dir: str, summary: dict) -> None:
-    """Write the marker last: its presence means every table of the load is complete."""
-    import json
-    publish(spark, load_dir, json.dumps(summary))
-
-
-def store_product_load(spark: SparkSession, tables_dir: str, out_dir: str,
-                       quarantine_dir: str, node: int = 0,
-                       lines: DataFrame | None = None) -> dict:
-    """Run a catalog load into a new folder below out_dir and publish it.
-
-    ``lines`` restricts the load to some raw lines (default: all of them).
-    """
-    all_lines, stored = _product_inputs(spark, tables_dir)
-    lines = all_lines if lines is None else lines
-    existing = _with_published(stored, _published_table(spark, out_dir, "products"),
-                               ["id", "parent_asin"])
-    load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    load_dir = f"{out_dir.rstrip('/')}/{load_id}"
-
-    parsed = parsed_product_lines(lines)
-    catalog.quarantine(parsed).write.mode("append").partitionBy("reason").json(quarantine_dir)
-    staged = catalog.with_load_ids(catalog.new_products(parsed, existing), lines,
-                                   catalog.base_relative_ms(existing), node)
-    staged.write.parquet(f"{load_dir}/_staged")
-    staged = spark.read.parquet(f"{load_dir}/_staged")
-
-    # Sorted by category inside each file: category pages filter on it, and
-    # Parquet min/max statistics then skip the other categories' row groups.
-    (catalog.product_rows(staged).sortWithinPartitions("main_category", "id")
-     .write.parquet(f"{load_dir}/products"))
-    child_base = {"product_images": _stored_base(spark, tables_dir, "product_images", out_dir),
-                  "product_features": _stored_base(spark, tables_dir, "product_features",
-                                                   out_dir)}
-    for name, df in catalog.child_tables(staged, child_base, node).items():
-        df.write.parquet(f"{load_dir}/{name}")
-    counts = catalog.load_counts(staged)
-    _publish(spark, load_dir, {"load": load_id, "rows": counts})
-    return {"load_dir": load_dir, **counts}
-
-
-def _stored_base(spark, tables_dir, table, out_dir) -> int:
-    stored = read_table(spark, tables_dir, table).select("id")
-    published = _published_table(spark, out_dir, table)
-    both = stored if published is None else stored.unionByName(published.select("id"))
-    return catalog.base_relative_ms(both)
-
-
-def store_review_load(spark: SparkSession, tables_dir: str, out_dir: str,
-                      quarantine_dir: str, node: int = 0,
-                      lines: DataFrame | None = None) -> dict:
-    """Run a review load into a new folder below out_dir and publish it.
-
-    ``lines`` restricts the load to some raw lines (default: all of them).
-    """
-    all_lines, stored = _review_inputs(spark, tables_dir)
-    lines = all_lines if lines is None else lines
-    existing = _with_published(stored, _published_table(spark, out_dir, "reviews"),
-                               ["id", *reviews.REVIEW_KEY])
-    load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    load_dir = f"{out_dir.rstrip('/')}/{load_id}"
-
-    parsed = parsed_review_lines(lines)
-    reviews.quarantine(parsed).write.mode("append").partitionBy("reason").json(quarantine_dir)
-    staged = catalog.with_load_ids(reviews.new_reviews(parsed, existing), lines,
-                                   catalog.base_relative_ms(existing), node)
-    staged.write.parquet(f"{load_dir}/_staged")
-    staged = spark.read.parquet(f"{load_dir}/_staged")
-    # Sorted by product inside each file, so a product's review page skips
-    # the row groups of other products.
-    (reviews.review_rows(staged).sortWithinPartitions("product_id", "timestamp")
-     .write.parquet(f"{load_dir}/reviews"))
-    image_base = _stored_base(spark, tables_dir, "review_images", out_dir)
-    reviews.review_image_table(staged, image_base, node).write \
-        .parquet(f"{load_dir}/review_images")
-    counts = {t: spark.read.parquet(f"{load_dir}/{t}").count()
-              for t in ("reviews", "review_images")}
-    _publish(spark, load_dir, {"load": load_id, "rows": counts})
-    return {"load_dir": load_dir, **counts}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 MARKER = "_PUBLISHED"
@@ -18,20 +20,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds a data file: one that is not hidden and not
-    inside a hidden folder (names starting with _ or ., as Spark's readers skip)."""
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """Paths of all files below the folder, empty ones too, but for hidden ones and those in
+    hidden folders (names starting with _ or ., as Spark's readers skip)."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
-        return False
+        return
     root = fs.makeQualified(p).toUri().getPath().rstrip("/")
     files = fs.listFiles(p, True)
     while files.hasNext():
-        path = files.next().getPath().toUri().getPath()
-        parts = path[len(root):].strip("/").split("/")
+        found = files.next().getPath()
+        parts = found.toUri().getPath()[len(root):].strip("/").split("/")
         if not any(part.startswith(("_", ".")) for part in parts):
-            return True
-    return False
+            yield found.toString()
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    return next(data_files(spark, path), None) is not None
 
 
 def published_versions(spark: SparkSession, parent: str) -> list[str]:

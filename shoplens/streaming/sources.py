@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Camel-case envelope fields of a behaviour-event message and their columns.
-ENVELOPE_FIELDS = (("eventId", "event_id", "bigint"), ("eventType", "event_type", "string"),
-                   ("userId", "user_id", "bigint"), ("occurredAt", "occurred_at", "timestamp"),
-                   ("keyword", "keyword", "string"), ("productId", "product_id", "bigint"),
-                   ("orderId", "order_id", "bigint"), ("searchEventId", "search_event_id", "bigint"))
+from shoplens.operators.messages import MESSAGE_FIELDS, decoded_event
+
 TOPICS = ("search-events", "product-view-events", "cart-events", "purchase-events")
 
 
@@ -24,14 +21,14 @@ def event_file_stream(spark: SparkSession, inbox: str, schema: StructType,
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Raw events from (topic, key, value) messages whose value is the JSON envelope.
 
-    The message timestamp stands in for the arrival time.
+    The message timestamp stands in for the arrival time.  Of a message that
+    can't be decoded, ``undecoded`` keeps the text, and all other fields but the
+    arrival are null.
     """
-    ddl = ", ".join(f"{name} {typ}" for name, _, typ in ENVELOPE_FIELDS)
-    body = F.from_json(F.col("value").cast("string"), ddl,
-                       {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"})
-    decoded = messages.select(body.alias("e"), F.col("timestamp").alias("received_at"))
-    return decoded.select(*[F.col(f"e.{name}").alias(col) for name, col, _ in ENVELOPE_FIELDS],
-                          "received_at")
+    text = F.col("value").cast("string")
+    decoded = messages.select(text.alias("text"), decoded_event(text, F.col("timestamp")).alias("event"), "timestamp")
+    return decoded.select(*[F.col(f"event.{column}").alias(column) for column, _ in MESSAGE_FIELDS],
+                          F.col("timestamp").alias("received_at"), F.when(F.col("event").isNull(), F.col("text")).alias("undecoded"))
 
 
 def kafka_event_stream(spark: SparkSession, bootstrap_servers: str,

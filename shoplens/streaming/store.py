@@ -34,7 +34,10 @@ def store_event_batch(raw: DataFrame, batch_id: int, table_dir: str,
                       quarantine_dir: str) -> None:
     """Store one micro-batch of raw events and quarantine its invalid rows."""
     spark = raw.sparkSession
-    write_batch(events.event_rejects(raw), quarantine_dir, batch_id)
+    # Messages that can't be decoded have no user, so they are among the rejects, with their text.
+    text = [c for c in ("undecoded",) if c in raw.columns]
+    rejects = events.with_reject_reason(raw).where(F.col("reason").isNotNull())
+    write_batch(rejects.select("event_id", "received_at", "reason", *text), quarantine_dir, batch_id)
     valid = events.with_reject_reason(raw).where(F.col("reason").isNull())
     candidates = events.first_delivery(events.canonical_events(valid))
     existing = stored_before(spark, table_dir, batch_id)

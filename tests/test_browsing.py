@@ -95,7 +95,7 @@ def test_product_details_order(spark, odd):
 
 def test_full_details_and_lookup(spark, odd, tmp_path):
     from shoplens.plans import browse, ingest
-    out = ingest.store_product_load(spark, odd, str(tmp_path / "loads"), str(tmp_path / "q"))
+    out = ingest.store_product_load(spark, odd, str(tmp_path / "loads"))
     docs = browse.store_full_details(spark, out["load_dir"], str(tmp_path / "docs"))
     products = spark.read.parquet(f"{out['load_dir']}/products")
     assert docs.count() == products.count()

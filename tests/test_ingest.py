@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import catalog, reviews
 from shoplens.plans import ingest
+from shoplens.sources import loads
 
 
 def _blank(line):
@@ -213,13 +214,12 @@ def test_edge_lines(spark):
 
 
 def test_rerun_adds_nothing(spark, odd, tmp_path):
-    out, quarantine = str(tmp_path / "catalog"), str(tmp_path / "quarantine")
-    first = ingest.store_product_load(spark, odd, out, quarantine)
+    out = str(tmp_path / "catalog")
+    first = ingest.store_product_load(spark, odd, out)
     assert first["products"] == ingest.load_products(spark, odd).count()
-    second = ingest.store_product_load(spark, odd, out, quarantine)
+    second = ingest.store_product_load(spark, odd, out)
     assert second["products"] == 0 and second["product_images"] == 0
-    q = spark.read.json(quarantine)
-    assert q.count() == 2 * ingest.quarantine_product_lines(spark, odd).count()
+    assert loads.published_table(spark, out, "rejects").count() == ingest.quarantine_product_lines(spark, odd).count()
 
 
 def test_categories_and_attributes(spark):
@@ -260,7 +260,7 @@ def test_incremental_load_records_the_ledger(spark, odd, tmp_path):
     totals = ingest.run_incremental_load(spark, odd, out)
     plan = spark.read.parquet(totals["plan_dir"])
     loads = {r.file_name for r in plan.where("action = 'LOAD'").collect()}
-    ledger = spark.read.parquet(f"{out}/ledger").collect()
+    ledger = spark.read.parquet(f"{out}/ledger").where("status <> 'RUNNING'").collect()
     assert {r.file_name for r in ledger} == loads
     assert all(r.status == "COMPLETED" and r.bytes_read > 0 for r in ledger)
     assert totals["files_loaded"] == len(loads)

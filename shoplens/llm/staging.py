@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.session import run_dir
 from shoplens.sources.tables import table_path
 
-BROADCAST_ROWS = 1_000_000  # about 50 MB of ids
+BROADCAST_BYTES = 96 << 20  # what a table sent to all tasks may take there
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,5 +27,8 @@ def stage(df: DataFrame, job: str) -> DataFrame:
 
 
 def few(rows: DataFrame) -> DataFrame:
-    """rows, marked to be sent to all tasks if a count shows them to be few; else a join shuffles both sides."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    """rows of numbers, marked to be sent to all tasks if that is small; else a join shuffles both sides.
+
+    A task's copy holds 8 bytes for each column and about 24 more for each row.
+    """
+    return F.broadcast(rows) if rows.count() * (8 * len(rows.columns) + 24) <= BROADCAST_BYTES else rows

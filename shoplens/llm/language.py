@@ -160,6 +160,8 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
                        fit_rows: int = 1500, windows_a_text: int = 12, steps: int = 400) -> ByteGru | None:
     """Train on about ``fit_rows`` documents of each language, with windows from all over each text.
 
+    ``windows_a_text`` bounds what one long text adds to the training: it is
+    that many windows of WINDOW bytes, evenly spread from its start to its end.
     Null languages and texts are left out; without any labelled text there is no model (None).
     """
     known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -191,7 +193,10 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def language_of(net: ByteGru | None, text: Column) -> Column:
-    """A struct of lang and score (0 to 1) for each whole text; ``und`` and 0 for texts that are null or have no letter."""
+    """A struct of lang and score (0 to 1) for each whole text; ``und`` and 0 for texts that are null or have no letter.
+
+    Of equally likely languages, the first by name is given.  Equal texts get the same answer.
+    """
     found = "struct<lang:string,score:double>"
     if net is None:
         return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))

@@ -2,10 +2,11 @@
 
 Vectors are projected to a few dimensions by Gaussian (2-stable) weights: a
 projected squared distance, divided by the true one, follows a chi-square
-distribution.  A kd-tree over the projections hands a query its candidates in
-order of projected distance, leaf by leaf.  Each is verified on the original
-vectors, until the distribution says that anything closer than the k-th best
-would almost surely have shown up before.
+distribution.  A kd-tree over the projections hands a query its candidates
+leaf by leaf, the nearest leaf first.  A candidate is verified on the original
+vectors only while the distribution allows that it beats the k-th best so far:
+beyond a projected distance, anything nearer than that would almost surely have
+shown up before, and neither the candidate nor its leaf is looked at.
 """
 
 from __future__ import annotations
@@ -19,15 +20,24 @@ from pyspark.sql import functions as F
 from shoplens.llm.staging import corpus_table
 from shoplens.llm.vectors import Best, inner_products, search_blocks, usable_vectors
 
-DIMENSIONS = 8  # even, which gives the chi-square distribution a closed form
+DIMENSIONS = 16  # even, which gives the chi-square distribution a closed form
 LEAF = 128
-CERTAINTY = 0.97
+CERTAINTY = 0.95
+PAIRS = 1 << 14  # verified at once
 
 
-def chi_square(x: np.ndarray, freedom: int = DIMENSIONS) -> np.ndarray:
+def chi_square(x: float, freedom: int = DIMENSIONS) -> float:
     """The probability of at most x for an even number of degrees of freedom."""
-    half = np.minimum(x, 1e4) / 2
-    return 1 - np.exp(-half) * sum(half ** i / math.factorial(i) for i in range(freedom // 2))
+    return 1 - math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(freedom // 2))
+
+
+def stopping_ratio(certainty: float = CERTAINTY) -> float:
+    """How many times the true squared distance a projected one exceeds only with probability 1 - certainty."""
+    low, high = 0.0, 100.0 * DIMENSIONS
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square(middle) < certainty else (low, middle)
+    return high
 
 
 def kd_leaves(points: np.ndarray) -> list[np.ndarray]:
@@ -63,23 +73,29 @@ def search_projected(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarra
     for d in range(DIMENSIONS):
         away += np.maximum(0, np.maximum(low[:, d] - asked[:, d, None], asked[:, d, None] - high[:, d])) ** 2
     turn = np.argsort(away, axis=1, kind="stable")
-    going = np.arange(len(queries))
+    ratio, going = stopping_ratio(), np.arange(len(queries))
     for step in range(len(leaves)):
         leaf_of = turn[going, step]
-        nearest = away[going, leaf_of]
-        kth = 2 * longest ** 2 - 2 * best.least[going] * longest / asked_length[going]
-        open_ = ~(chi_square(nearest / np.maximum(kth, 1e-12)) >= CERTAINTY)
-        going, leaf_of = going[open_], leaf_of[open_]
+        # Up to this projected distance, a candidate may still beat the k-th best.
+        reach = ratio * np.maximum(0, 2 * longest ** 2 - 2 * best.least[going] * longest / asked_length[going]) + 1e-9 * longest ** 2
+        open_ = away[going, leaf_of] <= reach
+        going, leaf_of, reach = going[open_], leaf_of[open_], reach[open_]
         if not len(going):
             break
         found = []
         for leaf in np.unique(leaf_of):
-            q, c = going[leaf_of == leaf], leaves[leaf]
-            near = queries[q] @ rows[c].T >= (best.least[q] - 1e-9 * asked_length[q] * longest)[:, None]
-            i, j = np.nonzero(near & (query_ids[q][:, None] != ids[c]))
-            found.append((q[i], c[j]))
-        i, j = (np.concatenate(x) for x in zip(*found))
-        best.add(i, ids[j], inner_products(queries, rows, i, j))
+            here, c = leaf_of == leaf, leaves[leaf]
+            q = going[here]
+            apart = (asked[q] ** 2).sum(axis=1)[:, None] + (points[c] ** 2).sum(axis=1) - 2 * asked[q] @ points[c].T
+            i, j = np.nonzero((apart <= reach[here][:, None]) & (query_ids[q][:, None] != ids[c]))
+            best.verified += len(i)
+            for k0 in range(0, len(i), PAIRS):
+                qi, cj = q[i[k0:k0 + PAIRS]], c[j[k0:k0 + PAIRS]]
+                near = np.einsum("ij,ij->i", queries[qi], rows[cj]) >= best.least[qi] - 1e-9 * asked_length[qi] * longest
+                found.append((qi[near], cj[near]))
+        if found:
+            i, j = (np.concatenate(x) for x in zip(*found))
+            best.add(i, ids[j], inner_products(queries, rows, i, j))
     return best
 
 
@@ -87,8 +103,8 @@ def nearest_vectors(table: DataFrame, asked: Column, k: int, id_col: str = "vec_
     """(query_id, rank, vec_id, score): about the k nearest vectors of each query by inner product.
 
     ``asked`` is a condition on ``id``.  Every vector is indexed.  Null and
-    zero vectors, and those with null or non-finite components, take no part;
-    neither do those of an unusual length.  Ties go to smaller ids; fewer than
+    zero vectors, and those with null or non-finite components, take no part.
+    All others must have one length.  Ties go to smaller ids; fewer than
     k other vectors are all returned.
     """
     vectors = usable_vectors(table, id_col, F.col(vector_col), zero=False)

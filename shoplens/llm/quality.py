@@ -152,7 +152,10 @@ def fit_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def quality_score(model: QualityModel, text: Column) -> Column:
-    """From 0 (bad) to 1 (good) for each whole text; null and empty texts, which hold nothing to learn from, score 0."""
+    """From 0 (bad) to 1 (good) for each whole text; null and empty texts, which hold nothing to learn from, score 0.
+
+    Equal texts score alike, wherever their rows are.
+    """
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         done = [logistic(text_form(some)[1] @ model.weights + model.bias) for some in slices(texts)]

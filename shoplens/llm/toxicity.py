@@ -53,7 +53,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  label_col: str = "toxic", fit_rows: int = 3000, features: int = 1024) -> ToxicityModel:
     """Train on about ``fit_rows`` labelled texts of each class.
 
-    Null labels and texts are left out.  Where one class has no text, all
+    The model keeps the ``features`` n-grams that tell the classes apart best;
+    the others have no weight.  Null labels and texts are left out.  Where one class has no text, all
     texts score as the other; without any labelled text they score as clean.
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
@@ -111,7 +112,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
-    """From 0 to 1 for each whole text; null and empty texts score as a text without any known n-gram."""
+    """From 0 to 1 for each whole text; null and empty texts score as a text without any known n-gram.
+
+    Equal texts score alike, wherever their rows are.
+    """
     kept, weights, bias = model.kept, model.weights, model.bias
 
     @F.arrow_udf("double")

@@ -28,6 +28,7 @@ class Best:
         self.query, self.id = np.empty(0, np.int64), np.empty(0, np.int64)
         self.score = np.empty(0)
         self.least = np.full(queries, -np.inf)  # the score to reach: a query's k-th best
+        self.verified = 0  # pairs compared on their original vectors, if the search counts them
 
     def add(self, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
         if not len(query):
@@ -56,16 +57,18 @@ def inner_products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -
 def usable_vectors(table: DataFrame, id_col: str, vector: Column, zero: bool = True) -> DataFrame:
     """(id, vector) of the rows whose vector is neither null nor empty and has only finite components.
 
-    Without ``zero``, vectors of zeros are left out too.  All vectors have the
-    length that most have (of equally common ones, the greatest).
+    Without ``zero``, vectors of zeros are left out too.  Vectors of different
+    lengths can't be compared: they raise an error.
     """
     rows = table.select(F.col(id_col).cast("long").alias("id"), vector.cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     rows = rows.filter(F.col("id").isNotNull() & (F.size("vector") > 0) & finite)
     if not zero:
         rows = rows.filter(F.exists("vector", lambda x: x != 0))
-    common = rows.groupBy(F.size("vector").alias("n")).count().agg(F.max_by("n", F.struct("count", "n"))).first()[0]
-    return rows.filter(F.size("vector") == F.lit(common or 0))
+    shortest, longest = rows.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        raise ValueError(f"vectors have from {shortest} to {longest} components")
+    return rows
 
 
 def search_blocks(vectors: DataFrame, asked: Column, k: int, search: Search) -> DataFrame:

@@ -71,7 +71,7 @@ def vectors(spark):
     rows = draw.standard_normal((1500, 12)) * draw.uniform(0.2, 3, (1500, 1))
     rows[100:160] = rows[100]
     rows[7] = 0
-    odd = [(2000, None), (2010, [None] + [1.0] * 11), (2020, [math.nan] + [1.0] * 11), (2030, [math.inf] * 12), (2040, []), (2050, [1.0])]
+    odd = [(2000, None), (2010, [None] + [1.0] * 11), (2020, [math.nan] + [1.0] * 11), (2030, [math.inf] * 12), (2040, [])]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)] + odd, "vec_id long, embedding array<double>")
     return rows, table
 
@@ -105,3 +105,25 @@ def test_neighbours_reach_the_recall(vectors):
     assert hits / (20 * len(found)) >= 0.9 and len(found) == 75
     few = _answers(neighbours.nearest_vectors(table.filter("vec_id < 3"), F.col("id") == 0, 20))
     assert len(few[0]) == 2 and not _answers(neighbours.nearest_vectors(table.limit(0), F.col("id") == 0, 20))
+
+
+def test_vectors_of_different_lengths_are_an_error(spark):
+    table = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(ValueError, match="from 1 to 2 components"):
+        neighbours.nearest_vectors(table, F.col("id") == 1, 5)
+
+
+@pytest.mark.parametrize("clusters, most_verified", [(None, 0.85), (40, 0.1)])
+def test_the_stopping_test_spares_pairs(clusters, most_verified):
+    draw = np.random.default_rng(4)
+    rows = draw.standard_normal((4000, 32))
+    if clusters:
+        rows = draw.standard_normal((clusters, 32))[draw.integers(0, clusters, 4000)] + 0.1 * rows
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    ids, asked = np.arange(4000), np.arange(0, 4000, 20)
+    found = neighbours.search_projected(rows[asked], ids[asked], rows, ids, 20)
+    score = rows[asked] @ rows.T
+    score[np.arange(len(asked)), asked] = -np.inf
+    least = np.sort(score, axis=1)[:, -20]
+    assert np.mean(found.score >= least[found.query] - 1e-9) * len(found.score) / (20 * len(asked)) >= 0.9
+    assert found.verified <= most_verified * len(asked) * len(rows)

@@ -375,7 +375,7 @@ def lenient_rows(lines: DataFrame) -> DataFrame:
 
     Lines that are not one object, or lack a non-blank parent_asin or title,
     are dropped; the first line per parent_asin wins.  rating_number: whole
-    part of a number, at least 0, else 0.  average_rating and price: numbers
+    part of a number, from 0 to the greatest int, else 0.  average_rating and price: numbers
     kept, null or absent give null, anything else 0.
     """
     d = F.col("doc")
@@ -395,7 +395,7 @@ def lenient_rows(lines: DataFrame) -> DataFrame:
     rn_value = F.when(J.kind(rn).isin(*J.NUMBER),
                       F.greatest(F.floor(F.try_variant_get(rn, "$", "decimal(38,6)")),
                                  F.lit(0)))
-    rn_int = F.coalesce(F.when(rn_value <= 2 ** 31 - 1, rn_value).cast("int"), F.lit(0))
+    rn_int = F.coalesce(F.least(rn_value, F.lit(2 ** 31 - 1)).cast("int"), F.lit(0))
     rows = kept.select(
         "file_name", "line_no",
         asin.alias("parent_asin"), title.alias("title"),

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.times import utc_date, utc_day
+from shoplens.functions.times import utc_day
 
 # Score weight per exact event type; any other type weighs 0 and is dropped.
 DEFAULT_WEIGHTS = {"SEARCH": 1, "PRODUCT_VIEW": 3, "ADD_TO_CART": 10, "PURCHASE": 0}
@@ -164,23 +164,3 @@ def expire_buckets(minutes: DataFrame, now: dt.datetime = DEFAULT_NOW,
         cond = cond & (F.col("day") >= F.lit(utc_day(cutoff)))
     return (minutes.where(cond).groupBy("bucket_start", "product_id")
             .agg(F.sum("score").alias("score")))
-
-
-def compact_minutes(minutes: DataFrame, out_dir: str, now: dt.datetime = DEFAULT_NOW,
-                    retention: dt.timedelta = RETENTION) -> DataFrame:
-    """Rewrite the live buckets of a stored minute table into a new table.
-
-    ``minutes`` is the stored table (for the streaming tables,
-    ``streaming.ranking.read_minutes``), with its ``day`` column.
-
-    Buckets before floor_minute(now - retention) are left behind; each live
-    key is summed once, so the new table has one row per (minute, product).
-    Day partitions before the cutoff are pruned from the read.  Readers move
-    to the new folder; the old one is left for its owner to remove.
-    """
-    spark = minutes.sparkSession
-    live = expire_buckets(minutes, now, retention)
-    (live.withColumn("day", utc_date(F.col("bucket_start")))
-     .sortWithinPartitions("day", "bucket_start", "product_id")
-     .write.partitionBy("day").parquet(out_dir))
-    return spark.read.parquet(out_dir)

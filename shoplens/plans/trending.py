@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplens.functions.times import utc_date, utc_day
 from shoplens.operators import ranking
+from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
 
 NOW = ranking.DEFAULT_NOW
@@ -43,7 +46,19 @@ def ranking_stats(spark: SparkSession, tables_dir: str, now: dt.datetime = NOW)
 
 
 def expire_buckets(spark: SparkSession, tables_dir: str, now: dt.datetime = NOW) -> DataFrame:
-    return ranking.expire_buckets(_minutes(spark, tables_dir, now), now)
+    """Build a minute table by UTC day, apply the retention to it in place, and return what it then holds.
+
+    Only the day in which the retention ends is written again.  Earlier days
+    are no longer read; the files of later ones stay as they are.
+    """
+    table = run_dir(spark, "minute-scores")
+    _minutes(spark, tables_dir, now).withColumn("day", utc_date(F.col("bucket_start"))).write.partitionBy("day").parquet(table)
+    stored = spark.read.parquet(table)
+    last_day = utc_day(ranking.floor_minute(now - ranking.RETENTION))
+    kept = run_dir(spark, "retained-minutes")
+    ranking.expire_buckets(stored.where(F.col("day") == F.lit(last_day)), now).withColumn("day", F.lit(last_day)).write.parquet(kept)
+    (spark.read.parquet(kept).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+    return ranking.expire_buckets(spark.read.schema(stored.schema).parquet(table), now)
 
 
 def trending_by_category(spark: SparkSession, tables_dir: str,

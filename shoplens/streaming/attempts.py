@@ -33,8 +33,8 @@ def commit(spark: SparkSession, table_dir: str, batch_id: int, attempt: str) ->
     fs.create(marker, False).close()
 
 
-def committed(spark: SparkSession, table_dir: str, below: int | None = None) -> dict[int, str]:
-    """Batch id to the folder of its earliest committed attempt."""
+def committed(spark: SparkSession, table_dir: str, below: int | None = None, above: int | None = None) -> dict[int, str]:
+    """Batch id to the folder of its earliest committed attempt, for ids between the limits."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{COMMITS}")
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,7 +44,7 @@ def committed(spark: SparkSession, table_dir: str, below: int | None = None) ->
     for status in fs.listStatus(folder):
         batch, attempt = status.getPath().getName().split("-", 1)
         n = int(batch)
-        if below is not None and n >= below:
+        if (below is not None and n >= below) or (above is not None and n <= above):
             continue
         if n not in chosen or attempt < chosen[n]:
             chosen[n] = attempt
@@ -65,7 +65,7 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, fmt: str = "parque
 
 
 def read_committed(spark: SparkSession, table_dir: str, fmt: str = "parquet",
-                   below: int | None = None) -> DataFrame | None:
+                   below: int | None = None, above: int | None = None) -> DataFrame | None:
     """Rows of the committed attempts (one per batch), with a batch_id column.
 
     One scan over the chosen folders; the batch id (and any partition column
@@ -73,7 +73,7 @@ def read_committed(spark: SparkSession, table_dir: str, fmt: str = "parquet",
     committed yet.
     """
     from pyspark.sql import functions as F
-    folders = committed(spark, table_dir, below)
+    folders = committed(spark, table_dir, below, above)
     if not folders:
         return None
     df = (spark.read.format(fmt).option("basePath", table_dir)

@@ -6,7 +6,8 @@ minute-grain history table (event type RANKING_SCORE) and to the minute
 table, both partitioned by UTC day below a write-once, committed attempt
 folder per batch (``streaming.attempts``).  Readers take one committed
 attempt per batch, so a replayed batch never counts twice, and sum the
-minute table per key.
+minute table per key.  From time to time the minute table is folded: one table
+then stands for all batches so far, and holds no expired buckets.  The history keeps them all.
 
 Leaderboards are published as whole snapshots: each refresh writes the top
 100 of the three windows into a new version folder and the marker last.
@@ -23,6 +24,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +32,11 @@ from pyspark.sql import functions as F
 from shoplens.functions.times import utc_date
 from shoplens.operators import ranking
 from shoplens.sources.files import publish, published_versions
-from shoplens.streaming.attempts import read_committed, write_batch
+from shoplens.streaming.attempts import committed, read_committed, write_batch
 
 HISTORY_EVENT_TYPE = "RANKING_SCORE"
+FOLDS = "folds"
+FOLD_EVERY = 20  # batches
 log = logging.getLogger(__name__)
 
 
@@ -55,12 +59,25 @@ def score_batch(raw: DataFrame, batch_id: int, history_dir: str, minutes_dir: st
 
 
 def read_minutes(spark: SparkSession, minutes_dir: str) -> DataFrame:
-    """The minute table summed per (bucket_start, product_id), keeping the day column."""
-    stored = read_committed(spark, minutes_dir)
-    if stored is None:
-        return spark.createDataFrame([], "day date, bucket_start timestamp, product_id bigint, "
-                                         "score bigint")
-    return stored.groupBy("day", "bucket_start", "product_id").agg(F.sum("score").alias("score"))
+    """The minute table summed per (bucket_start, product_id), keeping the day column.
+
+    Reads the last folded table and the batches after it, however many came before.
+    """
+    folds = f"{minutes_dir}/{FOLDS}"
+    last = max(committed(spark, folds), default=None)
+    parts = [read_committed(spark, minutes_dir, above=last)]
+    if last is not None:
+        parts.append(read_committed(spark, folds, above=last - 1))
+    parts = [p.select("day", "bucket_start", "product_id", "score") for p in parts if p is not None]
+    if not parts:
+        return spark.createDataFrame([], "day date, bucket_start timestamp, product_id bigint, score bigint")
+    return reduce(DataFrame.unionByName, parts).groupBy("day", "bucket_start", "product_id").agg(F.sum("score").alias("score"))
+
+
+def fold_minutes(spark: SparkSession, minutes_dir: str, batch_id: int, now: dt.datetime) -> None:
+    """Sum all batches up to batch_id into one table, and leave expired buckets behind."""
+    live = ranking.expire_buckets(read_minutes(spark, minutes_dir), now).withColumn("day", utc_date(F.col("bucket_start")))
+    write_batch(live.hint("rebalance", "day"), f"{minutes_dir}/{FOLDS}", batch_id, partition_by=("day",))
 
 
 def publish_leaderboards(spark: SparkSession, minutes_dir: str, snapshots_dir: str,
@@ -93,11 +110,17 @@ def _safe_refresh(spark, minutes_dir, snapshots_dir, now) -> None:
 
 def start_score_tables(stream: DataFrame, history_dir: str, minutes_dir: str,
                        checkpoint_dir: str, clock: Callable[[], dt.datetime],
-                       snapshots_dir: str | None = None, trigger: dict | None = None):
-    """Start the scoring stream; with snapshots_dir, refresh leaderboards after each batch."""
+                       snapshots_dir: str | None = None, trigger: dict | None = None, fold_every: int = FOLD_EVERY):
+    """Start the scoring stream; with snapshots_dir, refresh leaderboards after each batch.
+
+    Every so many batches, the minute table is folded into one, so a refresh
+    reads a bounded number of batches however long the stream has run.
+    """
     def run(df, batch_id):
         now = clock()
         score_batch(df, batch_id, history_dir, minutes_dir, now)
+        if (batch_id + 1) % fold_every == 0:
+            fold_minutes(df.sparkSession, minutes_dir, batch_id, now)
         if snapshots_dir:
             _safe_refresh(df.sparkSession, minutes_dir, snapshots_dir, now)
 
@@ -114,29 +137,3 @@ def start_leaderboard_refresher(spark: SparkSession, minutes_dir: str, snapshots
             .foreachBatch(lambda df, bid: _safe_refresh(spark, minutes_dir, snapshots_dir,
                                                         clock()))
             .trigger(processingTime=interval).start())
-
-
-def start_windowed_minute_scores(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                                 watermark: str = "10 minutes",
-                                 weights: dict[str, int] | None = None,
-                                 trigger: dict | None = None):
-    """Opt-in variant: one-minute tumbling sums kept in Spark's state store.
-
-    Each (minute, product) sum is emitted once, when the watermark passes the
-    end of its minute, and appended to a Parquet sink whose commit log makes
-    the output exactly-once.  Events later than the watermark are dropped
-    and events without a time count at their arrival, so this variant trades
-    the default job's "any lateness" for bounded state and one row per key.
-    """
-    w = ranking.weight_of(F.col("event_type"), weights or ranking.DEFAULT_WEIGHTS)
-    deltas = (stream.select("product_id", w.alias("score"),
-                            F.coalesce("occurred_at", "received_at").alias("occurred_at"))
-              .where(F.col("product_id").isNotNull() & (F.col("score") != 0)))
-    sums = (deltas.withWatermark("occurred_at", watermark)
-            .groupBy(F.window("occurred_at", "1 minute"), "product_id")
-            .agg(F.sum("score").alias("score"))
-            .select(F.col("window.start").alias("bucket_start"), "product_id", "score",
-                    utc_date(F.col("window.start")).alias("day")))
-    return (sums.writeStream.outputMode("append").format("parquet").partitionBy("day")
-            .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-            .trigger(**(trigger or {"processingTime": "3 seconds"})).start())

@@ -219,39 +219,30 @@ def test_batch_event_store_prunes_days_and_reruns_add_nothing(spark, odd, tmp_pa
     assert "PartitionFilters: [isnotnull(day" in plan
 
 
-def test_compacted_minutes_keep_only_live_buckets(spark, odd, tmp_path):
-    from shoplens.plans import trending
-    minutes = trending.minute_scores(spark, odd)
-    minutes.withColumn("day", F.to_date("bucket_start")).write.partitionBy("day") \
-        .parquet(str(tmp_path / "m"))
-    out = ranking.compact_minutes(spark.read.parquet(str(tmp_path / "m")), str(tmp_path / "c"),
-                                  NOW)
-    want = trending.expire_buckets(spark, odd)
-    assert _rows(out, "bucket_start", "product_id", "score") == \
-        _rows(want, "bucket_start", "product_id", "score")
-
-
-def test_windowed_minute_scores_emit_closed_minutes_once(spark, tmp_path):
-    base = str(tmp_path)
-    # Made-up in-order events: two minutes of product 100, then a much later event
-    # that moves the watermark past both.
-    rows = [(1, "PRODUCT_VIEW", 5, t(6, 1, 0), None, 100, None, None, t(6, 1, 0)),
-            (2, "ADD_TO_CART", 5, t(6, 1, 0), None, 100, None, None, t(6, 1, 0)),
-            (3, "PRODUCT_VIEW", 5, t(6, 1, 1), None, 100, None, None, t(6, 1, 1)),
-            (4, "SEARCH", 5, t(6, 2, 0), "x", None, None, None, t(6, 2, 0)),
-            (5, "PRODUCT_VIEW", 5, t(6, 3, 0), None, 200, None, None, t(6, 3, 0))]
-    spark.createDataFrame(rows[:3], RAW).coalesce(1).write.parquet(f"{base}/inbox")
-    for part in range(2):
-        stream = sources.event_file_stream(spark, f"{base}/inbox", _schema(spark))
-        q = sranking.start_windowed_minute_scores(stream, f"{base}/out", f"{base}/ckpt",
-                                                  "1 minute", trigger={"availableNow": True})
-        q.awaitTermination()
-        if part == 0:
-            spark.createDataFrame(rows[3:], RAW).coalesce(1).write.mode("append") \
-                .parquet(f"{base}/inbox")
-    got = _rows(spark.read.parquet(f"{base}/out"), "bucket_start", "product_id", "score")
-    assert got == [(t(6, 1, 0).replace(tzinfo=None), 100, 13),
-                   (t(6, 1, 1).replace(tzinfo=None), 100, 3)]
+def test_a_folded_minute_table_stays_small_and_right(spark, tmp_path):
+    base, read, sums = str(tmp_path), set(), {}
+    for batch in range(12):
+        rows = [(batch, "PRODUCT_VIEW", 5, t(1 + batch % 6, 1), None, 100 + batch % 3, None, None, t(6, 2)),
+                (99, "ADD_TO_CART", 5, dt.datetime(2026, 5, 1, tzinfo=UTC), None, 7, None, None, t(6, 2))]  # expired
+        sranking.score_batch(spark.createDataFrame(rows, RAW), batch, f"{base}/history", f"{base}/minutes", NOW)
+        key = (t(1 + batch % 6, 1).replace(tzinfo=None), 100 + batch % 3)
+        sums[key] = sums.get(key, 0) + 3
+        if batch % 3 == 2:
+            sranking.fold_minutes(spark, f"{base}/minutes", batch, NOW)
+            if batch == 5:  # a replay of a folded batch changes nothing
+                sranking.score_batch(spark.createDataFrame(rows, RAW), batch, f"{base}/history", f"{base}/minutes", NOW)
+            minutes = sranking.read_minutes(spark, f"{base}/minutes")
+            assert {(r.bucket_start, r.product_id): r.score for r in minutes.collect()} == sums
+            read.add(len({f.split("/attempt=")[0] for f in minutes.inputFiles()}))
+    assert read == {1}
+
+
+def test_messages_that_cannot_be_decoded_keep_their_text(spark, tmp_path):
+    texts = ['{"eventId": 1, "eventType": "SEARCH", "userId": 2, "keyword": "mug"}', '{"eventId": "x"}', "cut {"]
+    raw = sources.decode_messages(spark.createDataFrame([(x, NOW) for x in texts], "value string, timestamp timestamp"))
+    store.store_event_batch(raw, 0, str(tmp_path / "events"), str(tmp_path / "rejects"))
+    assert store.read_stored_events(spark, str(tmp_path / "events")).count() == 1
+    assert {r.undecoded for r in spark.read.parquet(str(tmp_path / "rejects" / "batch_id=0")).collect()} == set(texts[1:])
 
 
 def test_topic_messages_decode_back(spark):

@@ -354,3 +354,22 @@ def split_replay(replay: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         "command_id", "order_id", "issued_at", "command", "outcome", "order_status",
         "payment_status", "payment_id")
     return final_orders, final_payments, outcomes
+
+
+def charge_differences(final_orders: DataFrame, final_payments: DataFrame, outcomes: DataFrame, commands: DataFrame) -> DataFrame:
+    """Orders whose customer was charged more (REFUND) or less (COLLECT) than the order is worth, in the gateway's currency.
+
+    Charged: the payment if it succeeded, and every confirmation that the
+    gateway approved although the order was closed.  Owed: the total of a completed order.
+    """
+    money, rate = "decimal(38,4)", F.lit(GATEWAY_RATE).cast("decimal(10,0)")
+    paid = final_payments.where(F.col("status") == "SUCCESS").select("order_id", (F.col("amount") * rate).cast(money).alias("charged"))
+    amounts = distinct_commands(commands, ("CONFIRM_PAYMENT",)).select("command_id", F.col("amount").cast(money).alias("charged"))
+    late = outcomes.where(F.col("outcome") == "APPROVED_ON_CLOSED_ORDER").select("command_id", "order_id").join(amounts, "command_id")
+    charged = paid.unionByName(late.select("order_id", "charged")).groupBy("order_id").agg(F.sum("charged").cast(money).alias("charged"))
+    nothing = F.lit(0).cast(money)
+    owed = F.when(F.col("status") == "COMPLETED", F.coalesce((F.col("total_amount") * rate).cast(money), nothing)).otherwise(nothing)
+    both = final_orders.select(F.col("id").alias("order_id"), owed.alias("owed")).join(charged, "order_id", "left").withColumn(
+        "charged", F.coalesce("charged", nothing))
+    return both.where("charged <> owed").select(
+        "order_id", F.when(F.col("charged") > F.col("owed"), "REFUND").otherwise("COLLECT").alias("action"), "charged", "owed")

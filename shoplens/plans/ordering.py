@@ -72,3 +72,9 @@ def replay_order_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-command outcomes of the whole job; orders and payments are written beside them."""
     return store_command_replay(spark, tables_dir,
                                 run_dir(spark, "replay_order_commands"))["outcomes"]
+
+
+def reconcile_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the whole command log, every order to refund or collect for."""
+    replay = store_command_replay(spark, tables_dir, run_dir(spark, "reconcile_charges"))
+    return orders.charge_differences(replay["orders"], replay["payments"], replay["outcomes"], read_table(spark, tables_dir, "order_commands"))

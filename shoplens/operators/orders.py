@@ -195,37 +195,35 @@ def order_replay(orders: DataFrame, commands: DataFrame) -> DataFrame:
             .withColumn("status_after", F.when(cmd.isNotNull(), after)))
 
 
-def replayed_orders(replay: DataFrame) -> DataFrame:
-    """Final order rows: stored orders and those created by the log."""
-    cmd = F.col("command")
-    applied = F.col("applied")
-    last_applied = F.max_by(F.col("status_after"),
-                            F.when(applied, F.struct("issued_at", "command_id")))
-    creation = F.max_by(F.struct("user_id", "amount", "issued_at"),
-                        F.when(applied & (cmd == "CREATE_ORDER"), F.lit(1)))
-    completion = F.max(F.when(applied & (cmd == "COMPLETE_ORDER"), F.col("issued_at")))
-    per_order = replay.groupBy("order_id").agg(
-        F.first("stored").alias("stored"), F.first("s_status").alias("s_status"),
-        F.first("s_user_id").alias("s_user_id"),
-        F.first("s_total_amount").alias("s_total_amount"),
-        F.first("s_created_at").alias("s_created_at"),
-        F.first("s_expires_at").alias("s_expires_at"),
-        F.first("s_completed_at").alias("s_completed_at"),
-        last_applied.alias("last_status"), creation.alias("c"), completion.alias("done_at"))
-    created = ~F.col("stored")
-    return (per_order.where(F.col("stored") | F.col("c").isNotNull())
-            .select(F.col("order_id").alias("id"),
-                    F.coalesce("last_status", "s_status").alias("status"),
-                    F.when(created, F.col("c.user_id")).otherwise(F.col("s_user_id"))
-                    .alias("user_id"),
-                    F.when(created, F.col("c.amount").cast("decimal(13,4)"))
-                    .otherwise(F.col("s_total_amount")).alias("total_amount"),
-                    F.when(created, F.col("c.issued_at")).otherwise(F.col("s_created_at"))
-                    .cast("timestamp_ntz").alias("created_at"),
-                    F.when(created, F.col("c.issued_at") + _minutes(ORDER_LIFETIME))
-                    .otherwise(F.col("s_expires_at")).cast("timestamp_ntz").alias("expires_at"),
-                    F.coalesce("done_at", "s_completed_at").cast("timestamp_ntz")
-                    .alias("completed_at")))
+def final_orders(orders: DataFrame, commands: DataFrame) -> DataFrame:
+    """Every stored or created order after its commands.
+
+    An order's commands need not be put in order for that.  Three facts settle
+    its end: its creation, the first command that closes it, and the last
+    status set in between.  Each is a least or greatest value, so even an
+    order with very many commands is summed up before it is shuffled.
+    """
+    at = F.struct("issued_at", "command_id")
+    cmds = distinct_commands(commands, ORDER_COMMANDS).select("order_id", at.alias("at"), "command", "user_id", "amount")
+    stored = orders.select(F.col("id").alias("order_id"), *[c for c in ORDER_COLUMNS if c != "id"], F.lit(None).cast(cmds.schema["at"].dataType).alias("since"))
+    first = (cmds.where(F.col("command") == "CREATE_ORDER").groupBy("order_id").agg(F.min(F.struct("at", "user_id", "amount")).alias("c"))
+             .join(stored.select("order_id"), "order_id", "left_anti"))
+    issued = F.col("c.at.issued_at")
+    created = first.select("order_id", F.lit("NOT_STARTED").alias("status"), "c.user_id", F.col("c.amount").cast("decimal(13,4)").alias("total_amount"),
+                           issued.cast("timestamp_ntz").alias("created_at"), (issued + _minutes(ORDER_LIFETIME)).cast("timestamp_ntz").alias("expires_at"),
+                           F.lit(None).cast("timestamp_ntz").alias("completed_at"), F.col("c.at").alias("since"))
+    known = stored.unionByName(created, allowMissingColumns=True)
+
+    open_ = known.where(~F.col("status").isin(*ORDER_TERMINAL) | F.col("status").isNull()).select("order_id", "since")
+    after = cmds.join(open_, "order_id").where(F.col("since").isNull() | (F.col("at") > F.col("since"))).select("order_id", "at", "command")
+    closed = after.where(F.col("command").isin(*TERMINAL_COMMANDS)).groupBy("order_id").agg(F.min(F.struct("at", "command")).alias("closing"))
+    between = (after.where(F.col("command").isin("MARK_PENDING", "OPEN_PAYMENT")).join(closed, "order_id", "left")
+               .where(F.col("closing").isNull() | (F.col("at") < F.col("closing.at"))).groupBy("order_id").agg(F.max(F.struct("at", "command")).alias("last")))
+    left_by = lambda c: F.when(F.col(c) == "OPEN_PAYMENT", "EXECUTING").otherwise(F.element_at(_status_map(), F.col(c)))
+    done = F.when(F.col("closing.command") == "COMPLETE_ORDER", F.col("closing.at.issued_at")).cast("timestamp_ntz")
+    return known.join(closed, "order_id", "left").join(between, "order_id", "left").select(
+        F.col("order_id").alias("id"), F.coalesce(left_by("closing.command"), left_by("last.command"), "status").alias("status"),
+        "user_id", "total_amount", "created_at", "expires_at", F.coalesce(done, "completed_at").alias("completed_at"))
 
 
 def order_outcomes(replay: DataFrame) -> DataFrame:

@@ -32,16 +32,10 @@ def check_confirmations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_order_replay(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Replay the order commands; write the per-command outcomes, then the final orders.
-
-    The replay is written once and both tables are derived from that copy,
-    so the window plan runs once and later reads start from the files.
-    """
+    """Replay the order commands; write the final orders and the outcome of every command."""
     stored_orders, _, commands = _tables(spark, tables_dir)
-    orders.order_replay(stored_orders, commands).write.parquet(f"{out_dir}/_replay")
-    replay = spark.read.parquet(f"{out_dir}/_replay")
-    orders.order_outcomes(replay).write.parquet(f"{out_dir}/outcomes")
-    orders.replayed_orders(replay).write.parquet(f"{out_dir}/orders")
+    orders.final_orders(stored_orders, commands).write.parquet(f"{out_dir}/orders")
+    orders.order_outcomes(orders.order_replay(stored_orders, commands)).write.parquet(f"{out_dir}/outcomes")
     return {t: spark.read.parquet(f"{out_dir}/{t}") for t in ("orders", "outcomes")}
 
 

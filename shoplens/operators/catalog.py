@@ -378,39 +378,33 @@ def lenient_rows(lines: DataFrame) -> DataFrame:
     part of a number, from 0 to the greatest int, else 0.  average_rating and price: numbers
     kept, null or absent give null, anything else 0.
     """
-    d = F.col("doc")
-    parsed = lines.select("file_name", "line_no", "line", J.parse_object(F.col("line")).alias("doc"))
-    asin = F.try_variant_get(d, "$.parent_asin", "string")
-    title = F.try_variant_get(d, "$.title", "string")
-    kept = parsed.where(d.isNotNull() & ~is_null_or_blank(asin) & ~is_null_or_blank(title))
-
-    def lenient_decimal(name):
+    def lenient_decimal(d, name):
         v = J.field(d, name)
         k = J.kind(v)
         return (F.when(k.isin(*J.NUMBER), F.try_variant_get(v, "$", "decimal(38,2)"))
                 .when(k.isin(*J.ABSENT_OR_NULL), F.lit(None))
                 .otherwise(F.lit(0)).cast("decimal(38,2)"))
 
-    rn = J.field(d, "rating_number")
-    rn_value = F.when(J.kind(rn).isin(*J.NUMBER),
-                      F.greatest(F.floor(F.try_variant_get(rn, "$", "decimal(38,6)")),
-                                 F.lit(0)))
-    rn_int = F.coalesce(F.least(rn_value, F.lit(2 ** 31 - 1)).cast("int"), F.lit(0))
-    rows = kept.select(
-        "file_name", "line_no",
-        asin.alias("parent_asin"), title.alias("title"),
-        normalize_category(F.try_variant_get(d, "$.main_category", "string")).alias("main_category"),
-        lenient_decimal("average_rating").alias("average_rating"),
-        rn_int.alias("rating_number"),
-        lenient_decimal("price").alias("price"),
-        F.try_variant_get(d, "$.store", "string").alias("store"),
-        F.get_json_object("line", "$.details").alias("details"),
-        F.try_variant_get(d, "$.features", TEXTS_TYPE).alias("features"),
-        F.try_variant_get(d, "$.description", TEXTS_TYPE).alias("description"),
-        F.try_variant_get(d, "$.categories", TEXTS_TYPE).alias("categories"),
-        F.try_variant_get(d, "$.images", IMAGE_TYPE).alias("images"),
-        F.try_variant_get(d, "$.videos", VIDEO_TYPE).alias("videos"))
-    return first_per_key(rows, ["parent_asin"])
+    def product(d):
+        def get(name, t):
+            return F.try_variant_get(d, f"$.{name}", t)
+
+        asin, title, rn = get("parent_asin", "string"), get("title", "string"), J.field(d, "rating_number")
+        whole = F.least(F.greatest(F.floor(F.try_variant_get(rn, "$", "decimal(38,6)")), F.lit(0)), F.lit(2 ** 31 - 1))
+        usable = d.isNotNull() & ~is_null_or_blank(asin) & ~is_null_or_blank(title)
+        return F.when(usable, F.array(F.struct(
+            asin.alias("parent_asin"), title.alias("title"),
+            normalize_category(get("main_category", "string")).alias("main_category"),
+            lenient_decimal(d, "average_rating").alias("average_rating"),
+            F.when(J.kind(rn).isin(*J.NUMBER), whole).otherwise(F.lit(0)).cast("int").alias("rating_number"),
+            lenient_decimal(d, "price").alias("price"), get("store", "string").alias("store"),
+            F.get_json_object("line", "$.details").alias("details"),
+            get("features", TEXTS_TYPE).alias("features"), get("description", TEXTS_TYPE).alias("description"),
+            get("categories", TEXTS_TYPE).alias("categories"),
+            get("images", IMAGE_TYPE).alias("images"), get("videos", VIDEO_TYPE).alias("videos"))))
+
+    # A generator is never copied into a filter, so each line is parsed once.
+    return first_per_key(lines.select("file_name", "line_no", F.inline(J.let(J.parse_object(F.col("line")), product))), ["parent_asin"])
 
 
 LENIENT_COLUMNS = ("parent_asin", "title", "main_category", "average_rating", "rating_number",

@@ -255,6 +255,19 @@ def test_lenient_children_keep_index_gaps(spark, tmp_path):
     assert [(r.title, r.user_id) for r in out["videos"].collect()] == [("v", None)]
 
 
+def test_the_forgiving_profile_parses_each_line_once(spark, sf001):
+    rows = catalog.import_products_lenient(_lines(spark, sf001, "product_lines"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parse_json(") + plan.count("parseJson(") == 1, plan.count("parse")
+
+
+def test_the_forgiving_profile_keeps_great_counts(spark):
+    # Made-up ratings beyond, below and inside the range of an int.
+    lines = [f'{{"parent_asin": "P{k}", "title": "t", "rating_number": {n}}}' for k, n in enumerate((3000000000, -4, 7.9, '"8"'))]
+    got = {r.parent_asin: r.rating_number for r in catalog.import_products_lenient(_df(spark, lines)).collect()}
+    assert got == {"P0": 2147483647, "P1": 0, "P2": 7, "P3": 0}
+
+
 def test_incremental_load_records_the_ledger(spark, odd, tmp_path):
     out = str(tmp_path / "incremental")
     totals = ingest.run_incremental_load(spark, odd, out)

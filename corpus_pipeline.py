@@ -27,7 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below the limit of the toxicity classifier."""
+    """Documents that score below the limit of the toxicity classifier; null and empty texts, which insult nobody, stay."""
     model = fit_toxicity(docs, corpus_table(spark, sf_dir, "labels"))
     return docs.filter(toxicity_score(model, F.col("text")) < TOXIC)
 

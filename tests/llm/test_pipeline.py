@@ -1,5 +1,10 @@
 """Pipeline stages on made-up documents."""
 
+import os
+import random
+
+import pytest
+
 import corpus_pipeline
 from shoplens.llm.staging import stage
 
@@ -21,3 +26,35 @@ def test_mixed_documents_are_written_in_the_order_of_the_mix(spark):
     for k in range(4):
         stretch = mixed[k * len(mixed) // 4:(k + 1) * len(mixed) // 4]
         assert abs(stretch.count("rare") - rare / 4) < rare / 10
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_all_stages_from_documents_to_tokens(spark, tmp_path):
+    draw = random.Random(9)
+    words = ["the", "river", "with", "house", "thing", "over", "bread", "walking", "light", "small"]
+    prose = lambda: " ".join(draw.choice(words) + draw.choice(("", "s", "er")) for _ in range(60)).capitalize() + "."
+    rows = []
+    for k in range(400):
+        text = prose()
+        if k % 8 == 0:
+            text = text.upper().replace(" ", "!! ")  # made-up junk
+        elif k % 4 == 1:
+            text += " You stupid idiot, get lost."  # made-up insult
+        elif k % 50 == 3:
+            text = rows[k - 1][1]  # a copy
+        rows.append((k, text, "en", f"s{k % 3}", len(text)))
+    rows += [(400, None, "en", "s0", None), (401, "", None, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, int(k % 4 == 1)) for k in range(300)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+
+    good = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert good.columns == docs.columns and {r["doc_id"] for r in good.collect()} == {k for k in range(400) if k % 8}
+    clean = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns and {r["doc_id"] for r in clean.collect()} == {k for k in range(402) if k % 4 != 1 or k > 399}
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    copies = {k for k in range(400) if k % 50 == 3 and k % 8 and k % 4 != 1}
+    expected = {k for k in range(400) if k % 8 and k % 4 != 1}
+    ids = {r["doc_id"] for r in found}
+    assert ids <= expected and len(expected - ids) == sum((k - 1) in expected for k in copies)
+    assert all(r["lossless"] and r["n_tokens"] == len(r["token_ids"]) > 0 for r in found)

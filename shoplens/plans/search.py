@@ -79,7 +79,10 @@ def highlight_titles(spark: SparkSession, tables_dir: str,
 
 def score_matches(spark: SparkSession, tables_dir: str,
                   keyword: str = search.DEFAULT_KEYWORD) -> DataFrame:
-    return search.score_matches(_products(spark, tables_dir), keyword)
+    """BM25 scores from postings that are made once, sorted so that only the query's terms are read again."""
+    path = run_dir(spark, "postings")
+    search.postings(_products(spark, tables_dir)).sortWithinPartitions("term").write.parquet(path)
+    return search.bm25(spark.read.parquet(path), search.query_tokens(spark, keyword))
 
 
 def search_page(spark: SparkSession, tables_dir: str, keyword: str = search.DEFAULT_KEYWORD,

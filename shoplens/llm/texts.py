@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWERED = np.arange(256, dtype=np.uint8)

@@ -106,8 +106,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     rows = held.select("id", "label", picked(F.col("grams"), F.col("size")).alias("dense")).collect()
     rows = sorted((r["label"], r["id"], bytes(r["dense"])) for r in rows)
-    dense = np.frombuffer(b"".join(x for _, _, x in rows), np.float32).reshape(len(rows), len(kept))
-    fitted, bias = fit_logistic(dense * scale, np.array([label for label, _, _ in rows], float))
+    target = np.array([label for label, _, _ in rows], float)
+    dense = np.empty((len(rows), len(kept)), np.float32)
+    while rows:  # each row is freed once it is copied
+        dense[len(rows) - 1] = np.frombuffer(rows[-1][2], np.float32)
+        rows.pop()
+    dense *= scale
+    fitted, bias = fit_logistic(dense, target)
     return ToxicityModel(kept, fitted * scale, bias)
 
 

@@ -183,8 +183,7 @@ EMPTY_REVIEW_IMAGES = ("array<struct<id:bigint,small_image_url:string,medium_ima
 
 def attach_review_images(reviews: DataFrame, images: DataFrame) -> DataFrame:
     """Every review with its images in id order; [] when it has none."""
-    known = images.join(reviews.select(F.col("id").alias("review_id")), "review_id", "left_semi")
-    lists = _review_image_lists(known).withColumnRenamed("review_id", "id")
+    lists = _review_image_lists(images).withColumnRenamed("review_id", "id")
     return (reviews.select("id").join(lists, "id", "left")
             .select("id", F.coalesce("images", F.array().cast(EMPTY_REVIEW_IMAGES))
                     .alias("images")))
@@ -229,17 +228,16 @@ def product_details(products: DataFrame, features: DataFrame, images: DataFrame)
     Each child table is aggregated to one list per product before joining,
     so products never multiply by their children.
     """
-    ids = products.select(F.col("id").alias("product_id"))
     f_item = F.struct(F.col("feature_index").isNull().alias("k1"), F.col("feature_index").alias("k2"),
                       F.col("id").alias("k3"),
                       F.struct("id", "feature", "feature_index").alias("v"))
-    flists = (features.join(ids, "product_id", "left_semi").groupBy("product_id")
+    flists = (features.groupBy("product_id")
               .agg(F.transform(F.array_sort(F.collect_list(f_item)), lambda x: x["v"])
                    .alias("features")))
     not_main = F.coalesce(F.col("variant") != "MAIN", F.lit(True))
     i_item = F.struct(not_main.alias("k1"), F.col("id").alias("k2"),
                       F.struct("id", *IMAGE_FIELDS).alias("v"))
-    ilists = (images.join(ids, "product_id", "left_semi").groupBy("product_id")
+    ilists = (images.groupBy("product_id")
               .agg(F.transform(F.array_sort(F.collect_list(i_item)), lambda x: x["v"])
                    .alias("images")))
     empty_f = F.array().cast("array<struct<id:bigint,feature:string,feature_index:int>>")
@@ -254,16 +252,12 @@ def product_details(products: DataFrame, features: DataFrame, images: DataFrame)
                     F.coalesce("images", empty_i).alias("images")))
 
 
-def _child_lists(children: DataFrame, ids: DataFrame, sort_keys: list[Column],
+def _child_lists(children: DataFrame, sort_keys: list[Column],
                  payload: list[str], name: str) -> DataFrame:
-    """Per product, its child rows as a list ordered by sort_keys.
-
-    Children of unknown products are dropped first by a semi-join on the
-    product ids; each list is one aggregate per product.
-    """
+    """Per product, its child rows as a list ordered by sort_keys."""
     item = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(sort_keys)],
                     F.struct(*payload).alias("v"))
-    return (children.join(ids, "product_id", "left_semi").groupBy("product_id")
+    return (children.groupBy("product_id")
             .agg(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["v"]).alias(name))
             .withColumnRenamed("product_id", "id"))
 
@@ -277,8 +271,6 @@ def full_product_details(products: DataFrame, features: DataFrame, descriptions:
     first, then id.  Categories, videos and bought-together links: id.  A
     product without children of a kind gets an empty list.
     """
-    ids = products.select(F.col("id").alias("product_id"))
-
     def by_index(col):
         return [F.col(col).isNull(), F.col(col), F.col("id")]
 
@@ -297,7 +289,7 @@ def full_product_details(products: DataFrame, features: DataFrame, descriptions:
                            "rating_number", "price", "store",
                            attributes_of(F.col("details")).alias("attributes"))
     for name, children, keys, payload in specs:
-        lists = _child_lists(children, ids, keys, payload, name)
+        lists = _child_lists(children, keys, payload, name)
         element = lists.schema[name].dataType
         docs = (docs.join(lists, "id", "left")
                 .withColumn(name, F.coalesce(F.col(name), F.array().cast(element))))

@@ -74,6 +74,8 @@ def search_projected(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarra
         away += np.maximum(0, np.maximum(low[:, d] - asked[:, d, None], asked[:, d, None] - high[:, d])) ** 2
     turn = np.argsort(away, axis=1, kind="stable")
     ratio, going = stopping_ratio(), np.arange(len(queries))
+    # Single precision tells who may reach the k-th best; the scores of those are exact.
+    short_queries, short_rows = queries.astype(np.float32), rows.astype(np.float32)
     for step in range(len(leaves)):
         leaf_of = turn[going, step]
         # Up to this projected distance, a candidate may still beat the k-th best.
@@ -91,7 +93,7 @@ def search_projected(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarra
             best.verified += len(i)
             for k0 in range(0, len(i), PAIRS):
                 qi, cj = q[i[k0:k0 + PAIRS]], c[j[k0:k0 + PAIRS]]
-                near = np.einsum("ij,ij->i", queries[qi], rows[cj]) >= best.least[qi] - 1e-9 * asked_length[qi] * longest
+                near = np.einsum("ij,ij->i", short_queries[qi], short_rows[cj]) >= best.least[qi] - 1e-4 * asked_length[qi] * longest
                 found.append((qi[near], cj[near]))
         if found:
             i, j = (np.concatenate(x) for x in zip(*found))

@@ -26,6 +26,15 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished jobs now.
+
+    It does so when the driver collects garbage, which can be long after a
+    large shuffle.  Nothing that is still in use is lost.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def few(rows: DataFrame) -> DataFrame:
     """rows of numbers, marked to be sent to all tasks if that is small; else a join shuffles both sides.
 

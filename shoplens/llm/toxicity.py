@@ -81,14 +81,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 20.0 if 1 in sizes else -20.0)
     # Bounded by the hash: one row for each of 2**BITS ids at most, and rare ones say nothing yet.
     counts = (held.select("label", F.explode("grams.ids").alias("gram")).groupBy("gram")
-              .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")).filter("texts > 1").toPandas())
-    toxic = counts["toxic"].to_numpy(float)
-    clean = counts["texts"].to_numpy(float) - toxic
+              .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")).filter("texts > 1").toArrow())
+    toxic = counts["toxic"].to_numpy().astype(float)
+    clean = counts["texts"].to_numpy().astype(float) - toxic
     ratio = np.log((toxic + 1) / (toxic + 1).sum()) - np.log((clean + 1) / (clean + 1).sum())
     # How far the shares of texts with the n-gram lie apart, in standard errors.
     share = (toxic + clean + 1) / (sum(sizes.values()) + 2)
     apart = np.abs(toxic / sizes[1] - clean / sizes[0]) / np.sqrt(share * (1 - np.minimum(share, 0.999)))
-    gram = counts["gram"].to_numpy(np.int64)
+    gram = counts["gram"].to_numpy().astype(np.int64)
     best = np.lexsort((gram, -apart))[:features]
     best = best[np.argsort(gram[best])]
     kept, scale = gram[best], ratio[best]
@@ -104,13 +104,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             out.append(dense.tobytes())
         return pa.array(out, pa.binary())
 
-    rows = held.select("id", "label", picked(F.col("grams"), F.col("size")).alias("dense")).collect()
-    rows = sorted((r["label"], r["id"], bytes(r["dense"])) for r in rows)
-    target = np.array([label for label, _, _ in rows], float)
-    dense = np.empty((len(rows), len(kept)), np.float32)
-    while rows:  # each row is freed once it is copied
-        dense[len(rows) - 1] = np.frombuffer(rows[-1][2], np.float32)
-        rows.pop()
+    # Arrow columns, as rows of Python objects would take several times their size here.
+    rows = held.select("id", "label", picked(F.col("grams"), F.col("size")).alias("dense")).toArrow().sort_by(
+        [("label", "ascending"), ("id", "ascending")]).combine_chunks()
+    target = rows["label"].to_numpy().astype(float)
+    dense = np.frombuffer(rows["dense"].chunk(0).buffers()[2], np.float32, len(rows) * len(kept)).reshape(len(rows), len(kept)).copy()
+    del rows
     dense *= scale
     fitted, bias = fit_logistic(dense, target)
     return ToxicityModel(kept, fitted * scale, bias)

@@ -161,6 +161,6 @@ def verify_documents(docs: DataFrame, found_text_col: str) -> DataFrame:
     leaves = docs.select("doc_id", "lang", digest("text").alias("leaf"), digest(found_text_col).alias("found"))
     proven = merkle_proofs(leaves, "lang", "doc_id", "leaf")
     beside = F.array_join(F.transform("proof", lambda level: F.concat(level["left"], level["right"])), "")
-    folded = F.when(F.col("found") == F.col("leaf"), F.col("root")).otherwise(fold_proof(F.col("found"), F.col("proof")))
+    folded = fold_proof(F.col("found"), F.col("proof"))
     return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))

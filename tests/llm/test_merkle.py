@@ -50,3 +50,12 @@ def test_only_changed_documents_fail(spark):
     one = merkle.verify_documents(docs.filter("doc_id = 0").withColumn("now", F.col("text")), "now").first()
     assert one["leaf"] == one["subroot"] == one["root"] == digest("1:03:web-1:04:One.") and one["proof_sha256"] == digest("")
     assert merkle.verify_documents(docs.limit(0).withColumn("now", F.col("text")), "now").count() == 0
+
+
+def test_unchanged_documents_are_folded_by_their_proofs_too(spark, monkeypatch):
+    docs = spark.range(20).selectExpr("id as doc_id", "'Made up.' as text", "'en' as lang", "'web' as source", "8L as n_chars")
+    proofs = merkle.merkle_proofs
+    spoilt = F.transform("proof", lambda level: F.struct(F.lit("0").alias("left"), level["right"].alias("right")))
+    monkeypatch.setattr(merkle, "merkle_proofs", lambda *args: proofs(*args).withColumn("proof", spoilt))
+    found = merkle.verify_documents(docs.withColumn("now", F.col("text")), "now").collect()
+    assert len(found) == 20 and not any(r["verified"] or r["folded_root"] == r["root"] for r in found)

@@ -58,6 +58,16 @@ def test_similar_documents_equal_brute_force(spark, words, percent, common_from)
     assert ngram_join.similar_documents(docs.limit(0), words, percent, common_from=common_from).count() == 0
 
 
+def test_unlinked_documents_with_shared_passages_are_not_compared(spark, monkeypatch):
+    passages = [" ".join(f"p{k}w{i}" for i in range(50)) for k in range(201)]
+    texts = [f"{passages[k]} {passages[k + 1]}" for k in range(200)] + [passages[7], f"{passages[7]} end"]  # only the last two link
+    compared, links = [], ngram_join._family_links
+    monkeypatch.setattr(ngram_join, "_family_links", lambda dealt, percent: compared.append(dealt.count()) or links(dealt, percent))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_documents(docs, 5, 80).collect()}
+    assert found == {k: min(k, 200) for k in range(202)} and compared == [2]
+
+
 def test_tokens_equal_tiktoken_and_decode_to_the_text(spark):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
     if not os.path.exists(path):

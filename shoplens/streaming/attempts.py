@@ -52,14 +52,14 @@ def committed(spark: SparkSession, table_dir: str, below: int | None = None, abo
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, fmt: str = "parquet",
-                partition_by: tuple[str, ...] = ()) -> str:
+                partition_by: tuple[str, ...] = (), **options: str) -> str:
     """Write one attempt of a batch and commit it; returns the attempt folder."""
     spark = df.sparkSession
     folder, attempt = new_attempt(table_dir, batch_id)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.format(fmt).save(folder)
+    writer.format(fmt).options(**options).save(folder)
     commit(spark, table_dir, batch_id, attempt)
     return folder
 

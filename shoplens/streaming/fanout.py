@@ -3,8 +3,8 @@
 A sink is a function ``(lines, batch_id)``; ``lines`` has columns
 ``event_id`` and ``line`` (the event's JSON object).  The serialised batch
 is persisted for the duration of the hand-over, so every sink reads the same
-rows without re-running the serialisation.  The built-in sinks write text
-files once per attempt and commit them (``streaming.attempts``); readers
+rows without re-running the serialisation.  The built-in sinks write gzipped
+text files once per attempt and commit them (``streaming.attempts``); readers
 of a sink's folder take one committed attempt per batch.
 """
 
@@ -31,7 +31,7 @@ def serialise(raw: DataFrame) -> DataFrame:
 def archive_sink(folder: str) -> Sink:
     """JSON lines, one event per line, one committed attempt per batch."""
     def write(lines: DataFrame, batch_id: int) -> None:
-        write_batch(lines.select(F.col("line").alias("value")), folder, batch_id, fmt="text")
+        write_batch(lines.select(F.col("line").alias("value")), folder, batch_id, fmt="text", compression="gzip")
     return write
 
 
@@ -42,7 +42,7 @@ def bulk_index_sink(folder: str, index: str = messages.DEFAULT_INDEX) -> Sink:
                                              F.col("event_id").cast("string").alias("_id"))
                                     .alias("index")))
         write_batch(lines.select(F.concat_ws("\n", action, F.col("line")).alias("value")),
-                    folder, batch_id, fmt="text")
+                    folder, batch_id, fmt="text", compression="gzip")
     return write
 
 

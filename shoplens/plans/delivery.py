@@ -76,19 +76,24 @@ def archive_events_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_bulk_index(spark: SparkSession, tables_dir: str,
                       index: str = messages.DEFAULT_INDEX) -> DataFrame:
-    """Write action/document line pairs as text and return the pairs."""
+    """Write action/document line pairs as gzipped text and return the pairs."""
     out = run_dir(spark, "bulk_index")
     pairs = messages.bulk_index_pairs(stored_events(spark, tables_dir), index)
-    messages.bulk_index_text(pairs).write.text(out)
-    lines = spark.read.text(out)
-    # Every text row of the export is one line; documents carry their event id.
-    documents = lines.where(F.col("value").startswith('{"eventId"'))
-    actions = lines.where(F.col("value").startswith('{"index"'))
-    return (actions.select(F.get_json_object("value", "$.index._id").cast("long")
-                           .alias("event_id"), F.col("value").alias("action"))
-            .join(documents.select(F.get_json_object("value", "$.eventId").cast("long")
-                                   .alias("event_id"), F.col("value").alias("document")),
-                  "event_id"))
+    messages.bulk_index_text(pairs).write.text(out, compression="gzip")
+    return read_bulk_index(spark, out)
+
+
+def read_bulk_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of a written export, with the event id that each action names.
+
+    Files are cut where an action line starts, so each row holds a whole pair
+    and nothing has to be joined.  Only a file's first row keeps that start.
+    """
+    start = '{"index"'
+    pair = F.split(F.regexp_replace("value", r"\n$", ""), "\n")
+    action = F.when(pair[0].startswith(start), pair[0]).otherwise(F.concat(F.lit(start), pair[0]))
+    pairs = spark.read.text(folder, lineSep=f"\n{start}").select(action.alias("action"), pair[1].alias("document"))
+    return pairs.select(F.get_json_object("action", "$.index._id").cast("long").alias("event_id"), "action", "document")
 
 
 def reconcile_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:

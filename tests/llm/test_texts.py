@@ -68,6 +68,21 @@ def test_unlinked_documents_with_shared_passages_are_not_compared(spark, monkeyp
     assert found == {k: min(k, 200) for k in range(202)} and compared == [2]
 
 
+def test_unlinked_sets_with_a_common_shingle_meet_in_blocks_and_not_in_pairs(spark, monkeypatch):
+    passage, texts = " ".join(f"p{i}" for i in range(30)), []
+    for k in range(120):  # each shares three quarters of its shingles with every other, and links only with its own copy
+        texts += [f"{passage} " + " ".join(f"t{k}w{i}" for i in range(10)) + end for end in ("", " end")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tested, candidates, ties, meet = [], ngram_join._candidates, [], ngram_join._meet
+    monkeypatch.setattr(ngram_join, "_candidates", lambda pairs, *rest: tested.append(pairs.count()) or candidates(pairs, *rest))
+    monkeypatch.setattr(ngram_join, "_meet", lambda *given: ties.append(meet(*given)) or ties[-1])
+    for sets in (4096, 50):  # in one block, and in several
+        monkeypatch.setattr(ngram_join, "MEETING_SETS", sets)
+        found = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_documents(docs, 3, 90).collect()}
+        assert found == {k: k // 2 * 2 for k in range(240)}
+    assert max(tested) <= 5 * 240 and max(t.count() for t in ties) <= 5 * 240
+
+
 def test_tokens_equal_tiktoken_and_decode_to_the_text(spark):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
     if not os.path.exists(path):

@@ -13,7 +13,7 @@ from shoplens.llm.byte_bpe import decode_ids, default_rank_file, encode_texts
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.ngram_join import similar_documents
 from shoplens.llm.quality import fit_quality, quality_score
-from shoplens.llm.staging import corpus_table, few, stage
+from shoplens.llm.staging import corpus_table, few, small_batches, stage
 from shoplens.llm.toxicity import fit_toxicity, toxicity_score
 
 TOXIC = 0.7
@@ -77,6 +77,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table, each written and read again before the next."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name.replace(" ", "-"))
+    with small_batches(spark):
+        for name, step in STAGES:
+            docs = stage(step(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -3,10 +3,12 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplens.llm.staging import stage
+from shoplens.llm.staging import BATCH_LIMIT, stage
 
 
 def test_copies_are_removed_by_row_when_an_id_stands_for_several_texts(spark):
@@ -28,6 +30,19 @@ def test_mixed_documents_are_written_in_the_order_of_the_mix(spark):
         assert abs(stretch.count("rare") - rare / 4) < rare / 10
 
 
+def test_stages_get_long_texts_in_small_batches(spark, monkeypatch, tmp_path):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, tables_dir: docs.select(batch_bytes("text").alias("size")))])
+    spark.range(2000).select(F.repeat(F.lit("word "), 2000).alias("text")).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    before = spark.conf.get(BATCH_LIMIT)
+    sizes = corpus_pipeline.run(spark, str(tmp_path))
+    assert sizes.count() == 2000 and sizes.agg(F.max("size")).first()[0] < 4 << 20
+    assert spark.conf.get(BATCH_LIMIT) == before
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_all_stages_from_documents_to_tokens(spark, tmp_path):
     draw = random.Random(9)

@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, de-duplicate, mix and encode.
 
 Each stage gets the rows that the one before kept.  All stages but the last
-return the columns of the documents they got.
+return the columns of the documents they got.  A stage that sends texts to
+Python limits the session's batches, as it may also be run by itself.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from shoplens.llm.byte_bpe import decode_ids, default_rank_file, encode_texts
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.ngram_join import similar_documents
 from shoplens.llm.quality import fit_quality, quality_score
-from shoplens.llm.staging import corpus_table, few, small_batches, stage
+from shoplens.llm.staging import corpus_table, few, limit_batches, small_batches, stage
 from shoplens.llm.toxicity import fit_toxicity, toxicity_score
 
 TOXIC = 0.7
@@ -23,11 +24,13 @@ COMMON_FROM = 10_000  # documents
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; null and empty texts go."""
+    limit_batches(spark)
     return docs.filter(quality_score(fit_quality(docs), F.col("text")) >= 0.5)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the limit of the toxicity classifier; null and empty texts, which insult nobody, stay."""
+    limit_batches(spark)
     model = fit_toxicity(docs, corpus_table(spark, sf_dir, "labels"))
     return docs.filter(toxicity_score(model, F.col("text")) < TOXIC)
 
@@ -38,6 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     An id may stand for several texts: each is a document of its own.  Of
     rows that repeat both id and text, one stays.
     """
+    limit_batches(spark)
     keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     groups = stage(similar_documents(keyed, words=5, percent=80, id_col="_row", common_from=COMMON_FROM), "groups")
     others = groups.filter("component_id <> _row").select("_row").distinct()
@@ -59,6 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its very text."""
+    limit_batches(spark)
     path = default_rank_file()
     coded = decode_ids(encode_texts(docs.select("doc_id", "source", "text"), path), path)
     return coded.select("doc_id", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",

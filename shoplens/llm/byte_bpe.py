@@ -27,9 +27,9 @@ from shoplens.llm.texts import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int32(np.iinfo(np.int32).max)
-SLICE = 1 << 22
+SLICE = 1 << 20
 DECODED = 1 << 19
-MATRIX_CELLS = 1 << 20
+MATRIX_CELLS = 1 << 18
 KNOWN_PIECES = 250_000  # about 60 MB
 LONG_PIECE = 1024  # bytes; such rows would need as many rounds as they have bytes
 

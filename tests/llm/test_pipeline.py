@@ -43,6 +43,21 @@ def test_stages_get_long_texts_in_small_batches(spark, monkeypatch, tmp_path):
     assert spark.conf.get(BATCH_LIMIT) == before
 
 
+def test_a_stage_run_by_itself_gets_long_texts_in_small_batches(spark, monkeypatch):
+    @F.arrow_udf("double")
+    def in_small_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([float(texts.nbytes < 4 << 20)] * len(texts), pa.float64())
+
+    monkeypatch.setattr(corpus_pipeline, "fit_quality", lambda docs: None)
+    monkeypatch.setattr(corpus_pipeline, "quality_score", lambda model, text: in_small_batch(text))
+    docs = spark.range(2000, numPartitions=1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    before = spark.conf.get(BATCH_LIMIT)
+    try:
+        assert corpus_pipeline.keep_good(spark, docs, "").count() == 2000
+    finally:
+        spark.conf.set(BATCH_LIMIT, before)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_all_stages_from_documents_to_tokens(spark, tmp_path):
     draw = random.Random(9)

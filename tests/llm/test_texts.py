@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -83,6 +84,31 @@ def test_unlinked_sets_with_a_common_shingle_meet_in_blocks_and_not_in_pairs(spa
     assert max(tested) <= 5 * 240 and max(t.count() for t in ties) <= 5 * 240
 
 
+def test_unrelated_texts_that_share_single_shingles_do_not_meet(spark, monkeypatch):
+    drawn = random.Random(3)
+    texts = [" ".join(drawn.choice("abcdefghijklmnopqrst") for _ in range(200)) for _ in range(300)]  # 8,000 shingles in all
+    texts += [texts[0] + " end", "start " + texts[1]]
+    met, meet = [], ngram_join._meet
+    monkeypatch.setattr(ngram_join, "_meet", lambda rooted, *rest: met.append(rooted.select("set_id").distinct().count()) or meet(rooted, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_documents(docs, 3, 90).collect()}
+    assert found == {k: k % 300 for k in range(302)} and met[0] <= 30
+
+
+def test_linked_sets_share_a_part():
+    drawn = np.random.default_rng(4)
+    for n in [*range(1, 60), 200, 1000]:
+        for percent in (85, 90, 97):
+            for _ in range(20):
+                pool = drawn.permutation(np.unique(drawn.integers(0, 1 << 64, 2 * n, np.uint64)))
+                lost = drawn.integers(0, n * (100 - percent) // 100 + 1)
+                more = drawn.integers(0, (100 * (n - lost) - percent * n) // percent + 1)
+                a, b = np.sort(pool[:n]), np.sort(np.concatenate((pool[lost:n], pool[n:n + more])))
+                assert 100 * (n - lost) >= percent * (n + more)
+                parts = [ngram_join.set_parts(s, percent, (s % np.uint64(3) == 0).astype(np.int64)) for s in (a, b)]
+                assert len(np.intersect1d(*parts))
+
+
 def test_tokens_equal_tiktoken_and_decode_to_the_text(spark):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
     if not os.path.exists(path):

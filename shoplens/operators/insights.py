build_user_sessions: cut visits in one pass over the events

Symptom: cutting visits scanned the events, or copies of them that it had just written, eight times.
Evidence: on 2.5 million raw events, 25.4 million rows were read, 310 MB shuffled and 0.21 GB of disk used, at 853 s of JVM CPU a GB; each funnel step scanned all events again and joined them to the visits, and a user with one very long visit filled one task.
Fix: events are put in order by user and hour, which gives one row for each part of a visit; only the first and last part of an hour are then joined up by user. How far a part gets is kept for each step a visit may enter it with, so no event is read again.
Effect: at 1 GB of input CPU 863 -> 565 s, shuffle 3.23 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 0.90 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 579 -> 369 MB; at 6 GB of input CPU 3155 -> 2163 s, shuffle 19.82 -> 11.39 GB, spill 1.99 -> 0.00 GB, read 20.77 -> 5.52 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 940 -> 805 MB; with hot keys, at 1 GB of input CPU 859 -> 540 s, shuffle 3.08 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 0.88 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 579 -> 369 MB.

@@ -146,30 +146,43 @@ def dashboard_mart(events: DataFrame, products: DataFrame) -> DataFrame:
 def user_sessions(events: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
     """Each user's visits, cut where more than ``gap`` passes between events, and how far each got from search to purchase.
 
-    Events are put in order by user and day.  One row for each user and day
-    then carries the last event, and the number of sessions begun, over to the next day.
+    Events are put in order by user and hour, and summed up to one row for each
+    part of a visit in that hour.  Only an hour's first and last part can belong
+    to a longer visit, so these are joined up by user: at most two rows an hour,
+    however many events there are.  Events without a user or time are left out.
     """
-    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    in_day = Window.partitionBy("user_id", "day").orderBy("occurred_at", "event_id")
-    rows = events.select("user_id", "event_id", "event_type", "occurred_at", utc_date(F.col("occurred_at")).alias("day"))
-    days = rows.groupBy("user_id", "day").agg(F.max("occurred_at").alias("last")).withColumn("last", F.max("last").over(before))
-    previous = F.coalesce(F.lag("occurred_at").over(in_day), "last")
-    passed = F.unix_micros("occurred_at") - F.unix_micros("previous")
-    cut = _stored(rows.join(days, ["user_id", "day"]).withColumn("previous", previous).withColumn(
-        "begins", (F.col("previous").isNull() | (passed > gap // dt.timedelta(microseconds=1))).cast("long")).drop("previous", "last"), "session-cuts")
-    begun = cut.groupBy("user_id", "day").agg(F.sum("begins").alias("n")).select("user_id", "day", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    numbered = _stored(cut.join(begun, ["user_id", "day"]).select(
-        "user_id", (F.col("earlier") + F.sum("begins").over(in_day)).alias("session"), F.struct("occurred_at", "event_id").alias("at"), "event_type"), "session-events")
-
-    # Step by step: the first event of its kind after the step before.
-    kind, key = F.col("event_type"), ["user_id", "session"]
-    sessions = numbered.groupBy(*key).agg(F.min("at.occurred_at").alias("session_start"), F.max("at.occurred_at").alias("session_end"),
-                                          F.count("*").alias("event_count"), F.min(F.when(kind == SEARCH, F.col("at"))).alias("reached"))
-    done = F.col("reached").isNotNull().cast("int")
-    sessions = _stored(sessions.withColumn("steps_reached", done), "session-steps")
-    for step in (PRODUCT_VIEW, ADD_TO_CART, PURCHASE):
-        after = (numbered.where(kind == step).join(sessions.where("reached is not null").select(*key, "reached"), key)
-                 .where(F.col("at") > F.col("reached")).groupBy(*key).agg(F.min("at").alias("next")))
-        sessions = _stored(sessions.join(after, key, "left").withColumn("reached", F.col("next")).drop("next")
-                           .withColumn("steps_reached", F.col("steps_reached") + done), "session-steps")
-    return sessions.select("user_id", "session_start", "session_end", "event_count", "steps_reached")
+    passes = lambda earlier, later: F.unix_micros(later) - F.unix_micros(earlier) > gap // dt.timedelta(microseconds=1)
+    # Parts and visits are numbered in order, so the last number for which something held tells whether it has held in this one.
+    held = lambda condition, number, rows: F.max(F.when(condition, F.col(number))).over(rows) == F.col(number)
+
+    step = F.coalesce(F.array_position(F.array(*map(F.lit, EVENT_TYPES)), F.col("event_type")), F.lit(0))
+    hour = F.floor(F.unix_micros("occurred_at") / 3_600_000_000)
+    rows = events.select("user_id", "event_id", "occurred_at", step.alias("step"), hour.alias("hour")).dropna(subset=["user_id", "hour"])
+    # Of events with the same time and id, none follows another: the later step goes first.
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("occurred_at", "event_id", F.desc("step"))
+    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before, after = F.lag("occurred_at").over(in_hour), F.lead("occurred_at").over(in_hour)
+    rows = (rows.withColumns({"begins": passes(before, "occurred_at"), "outer": before.isNull() | after.isNull()})
+            .withColumn("part", F.count_if("begins").over(so_far)))
+
+    # from_k: the step reached by now in a visit that had done k steps before this part.
+    last = len(EVENT_TYPES)
+    reached = [F.col(f"from_{k}") for k in range(last)]
+    takes = lambda k, n: (F.col("step") == n) & (reached[k] == n - 1)
+    rows = rows.withColumns({f"from_{k}": F.lit(k) for k in range(last)})
+    for n in range(1, last):
+        rows = rows.withColumns({f"from_{k}": F.when(held(takes(k, n), "part", so_far), n).otherwise(reached[k]) for k in range(n)})
+    parts = rows.groupBy("user_id", "hour", "part").agg(
+        F.min("occurred_at").alias("start"), F.max("occurred_at").alias("end"), F.count("*").alias("events"), F.bool_or("outer").alias("outer"),
+        *[F.max(F.when(takes(k, last), last).otherwise(reached[k])).alias(f"from_{k}") for k in range(last)])
+
+    # A user's outer parts get no hour, which brings them together; every inner part is a visit of its own.
+    by_user = Window.partitionBy("user_id", "hour").orderBy("start")
+    earlier = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    parts = (parts.withColumn("hour", F.when(~F.col("outer"), F.col("hour"))).withColumn("begins", passes(F.lag("end").over(by_user), "start"))
+             .withColumn("visit", F.count_if("begins").over(by_user)).withColumn("steps", reached[0]))
+    for k in range(1, last):
+        parts = parts.withColumn("steps", F.greatest("steps", F.when(held(F.col("steps") >= k, "visit", earlier), reached[k])))
+    return parts.groupBy("user_id", "hour", "visit").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("events").alias("event_count"),
+        F.max("steps").alias("steps_reached")).drop("hour", "visit")

@@ -126,3 +126,23 @@ def test_sessions(spark, shop):
     example = [_event(k, kind, 1, 30 * k, 1) for k, kind in enumerate(("ADD_TO_CART", "SEARCH", "PURCHASE", "PRODUCT_VIEW"))]
     (one,) = insights.user_sessions(spark.createDataFrame(example, SCHEMA)).collect()
     assert (one.event_count, one.steps_reached) == (4, 2)
+
+
+def test_sessions_of_odd_events(spark):
+    """Long visits, equal times and ids, unknown types, and events without a user or time."""
+    kinds = ["SEARCH", "SEARCH", "ADD_TO_CART", "PRODUCT_VIEW", None, "PURCHASE", "ADD_TO_CART", "ADD_TO_CART", "PURCHASE"]
+    long = [_event(n, kind, 1, 29 * n + 1000 * (n // 9)) for n, kind in enumerate(kinds + kinds[3:])]
+    same = [_event(50, kind, 2, 0) for kind in ("SEARCH", "PRODUCT_VIEW", "SEARCH")] + [_event(51, "OTHER", 2, 5)]
+    lost = [(60, "SEARCH", 2, None, "mug", None, None, None, None), _event(61, "SEARCH", None, 3)]
+    got = insights.user_sessions(spark.createDataFrame(long + same + lost, SCHEMA)).collect()
+    assert sorted((r.user_id, r.event_count, r.steps_reached) for r in got) == [(1, 6, 0), (1, 9, 4), (2, 4, 1)]
+    assert insights.user_sessions(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_sessions_read_the_events_once(spark, shop, tmp_path):
+    shop[2].write.parquet(f"{tmp_path}/events")
+    events = spark.read.parquet(f"{tmp_path}/events")
+    sessions = insights.user_sessions(events)
+    assert sorted(sessions.inputFiles()) == sorted(events.inputFiles())
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 2

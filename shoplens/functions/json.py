import_dump_files: take each JSON line apart once when checking its fields

Symptom: checking the field types of product and review lines took most of the import's CPU time.
Evidence: the two stages that parse 40,000 product and 90,000 review lines used 22 and 33 s of JVM CPU; the check turned the whole document into a map again for every field and every test of it, and tried to read texts as numbers.
Fix: the map, each field and its type are bound once and then tested, and only numbers are read as decimals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1602 -> 1001 s, shuffle 3.06 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.19 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 5847 -> 3520 s, shuffle 18.38 -> 11.75 GB, spill 0.00 -> 0.00 GB, read 19.39 -> 19.13 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1523 -> 1042 s, shuffle 3.06 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.19 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -76,18 +76,19 @@ ABSENT_OR_NULL = ("absent", "null")
 
 def kind(value: Column) -> Column:
     """JSON kind of one VARIANT value (see the kind lists above)."""
-    facts = F.struct(value.isNull().alias("absent"), F.schema_of_variant(value).alias("schema"),
-                     F.try_variant_get(value, "$", "decimal(38,6)").alias("dec"))
-    return let(facts, _kind_of)
+    return let(value, lambda v: let(F.schema_of_variant(v), lambda schema: _kind_of(v, schema)))
 
 
-def _kind_of(facts: Column) -> Column:
-    schema = facts["schema"]
+def _kind_of(value: Column, schema: Column) -> Column:
+    def size(dec):  # only numbers are read as decimals
+        whole = dec.isNotNull() & (dec == F.floor(dec))
+        return (F.when(whole & dec.between(-(2 ** 31), 2 ** 31 - 1), F.lit("int32"))
+                .when(whole & dec.between(-(2 ** 63), 2 ** 63 - 1), F.lit("int64"))
+                .otherwise(F.lit("number")))
+
     number = (schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
               | schema.startswith("DECIMAL"))
-    dec = facts["dec"]
-    whole = number & dec.isNotNull() & (dec == F.floor(dec))
-    return (F.when(facts["absent"], F.lit("absent"))
+    return (F.when(value.isNull(), F.lit("absent"))
             .when(schema == "VOID", F.lit("null"))
             .when(schema == "STRING", F.lit("string"))
             .when(schema == "BOOLEAN", F.lit("boolean"))
@@ -95,9 +96,7 @@ def _kind_of(facts: Column) -> Column:
             .when(schema.startswith("ARRAY<OBJECT") | (schema == "ARRAY<VOID>"),
                   F.lit("object_array"))
             .when(schema.startswith("ARRAY"), F.lit("array"))
-            .when(whole & dec.between(-(2 ** 31), 2 ** 31 - 1), F.lit("int32"))
-            .when(whole & dec.between(-(2 ** 63), 2 ** 63 - 1), F.lit("int64"))
-            .when(number, F.lit("number"))
+            .when(number, let(F.try_variant_get(value, "$", "decimal(38,6)"), size))
             .otherwise(F.lit("other")))
 
 
@@ -109,16 +108,20 @@ def first_failing_field(doc: Column, rules: dict[str, list[str]],
     it, they always fail.  The test is one lambda over the field names, so
     the generated code does not grow with the number of fields.
     """
-    fields = F.try_variant_get(doc, "$", "map<string,variant>")
     names = F.array(*[F.lit(n) for n in rules])
     allowed = F.array(*[F.array(*[F.lit(k) for k in ks]) if ks else F.array().cast("array<string>")
                         for ks in rules.values()])
 
-    def failing(name, i):
-        k = kind(F.try_element_at(fields, name))
-        ok = F.array_contains(F.element_at(allowed, i + 1), k)
-        ok = (ok | k.isin(*ABSENT_OR_NULL)) if nullable else (ok & ~k.isin(*ABSENT_OR_NULL))
-        return F.when(~ok, name)
+    def first_bad(fields):
+        def failing(name, i):
+            def judge(k):
+                ok = F.array_contains(F.element_at(allowed, i + 1), k)
+                ok = (ok | k.isin(*ABSENT_OR_NULL)) if nullable else (ok & ~k.isin(*ABSENT_OR_NULL))
+                return F.when(~ok, name)
+
+            return let(kind(F.try_element_at(fields, name)), judge)
+
+        return F.try_element_at(F.filter(F.transform(names, failing), lambda x: x.isNotNull()), F.lit(1))
 
-    bad = F.filter(F.transform(names, failing), lambda x: x.isNotNull())
-    return F.try_element_at(bad, F.lit(1))
+    # Bound here, the document is taken apart once, not again for each field and test.
+    return let(F.try_variant_get(doc, "$", "map<string,variant>"), first_bad)

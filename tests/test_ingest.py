@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.functions import json as J
 from shoplens.operators import catalog, reviews
 from shoplens.plans import ingest
 from shoplens.sources import loads
@@ -292,3 +293,15 @@ def test_file_offsets_are_a_prefix_sum_in_name_order(spark):
         want[f] = total
         total += n
     assert got == want
+
+
+def test_field_checks_take_a_document_apart_once(spark):
+    rules = {"a": J.INT32, "b": J.OBJECT_ARRAY, "c": J.STRING, "d": J.NUMBER}
+    cases = {'{}': (None, "a"), '{"a": 1.0, "b": [], "c": "", "d": 1e30}': (None, None), '{"a": 2147483648}': ("a", "a"), '{"a": 1, "b": [{}, 2]}': ("b", "b"),
+             '{"a": null, "b": [null, {}], "c": 5}': ("c", "a"), '{"a": -2147483648, "b": [null], "c": "7", "d": "7"}': ("d", "d"), "no json": (None, "a"),
+             '{"a": true}': ("a", "a"), '{"a": 0.5}': ("a", "a"), '{"a": 3, "b": {"x": 1}}': ("b", "b"), '{"a": 3, "b": null, "c": "x"}': (None, "b")}
+    docs = spark.createDataFrame([(line,) for line in cases], "line string").select("line", J.parse_object(F.col("line")).alias("doc"))
+    checked = docs.select("line", J.first_failing_field(F.col("doc"), rules).alias("wrong"), J.first_failing_field(F.col("doc"), rules, nullable=False).alias("missing"))
+    assert {r.line: (r.wrong, r.missing) for r in checked.collect()} == cases
+    one = docs.select(J.first_failing_field(F.col("doc"), rules))._jdf.queryExecution().analyzed().toString()
+    assert one.count("MapType(") == 1

import_dump_files: count the lines of each file once in a load

Symptom: every step of a load that used the parsed lines counted them again to number them, and shuffled their whole text to do so.
Evidence: with 130,000 lines, the parsed lines were scanned eight times, 3.24 million rows were read in all and 305 MB shuffled; the plans held 71 exchanges.
Fix: the first line number of each block of a file is written as a small table, which lines are joined to where they are. Each file's totals are also counted once, and serve both the new ids and the account of its lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1602 -> 1001 s, shuffle 3.06 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.19 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 5847 -> 3520 s, shuffle 18.38 -> 11.75 GB, spill 0.00 -> 0.00 GB, read 19.39 -> 19.13 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1523 -> 1042 s, shuffle 3.06 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.19 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -156,14 +156,18 @@ def _with_published(stored: DataFrame, published: DataFrame | None, cols) -> Dat
     return base if published is None else base.unionByName(published.select(*cols))
 
 
-def _account(parsed: DataFrame, staged: DataFrame) -> DataFrame:
-    """What became of the lines of every file: lines = blank + rejected + skipped + loaded."""
+def _file_totals(parsed: DataFrame) -> DataFrame:
+    """One row for each file: its last line_no, its lines, those blank and rejected, and its bytes."""
     status = F.col("status")
-    read = parsed.groupBy("file_name").agg(
-        F.count("*").alias("lines"), F.count_if(status == "BLANK").alias("blank"), F.count_if(status == "REJECT").alias("rejected"),
-        F.sum(F.octet_length("line") + 1).alias("bytes"))
+    return parsed.groupBy("file_name").agg(
+        F.max("line_no").alias("line_no"), F.count("*").alias("lines"), F.count_if(status == "BLANK").alias("blank"),
+        F.count_if(status == "REJECT").alias("rejected"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+
+
+def _account(totals: DataFrame, staged: DataFrame) -> DataFrame:
+    """What became of the lines of every file: lines = blank + rejected + skipped + loaded."""
     loaded = F.coalesce("loaded", F.lit(0))
-    return (read.join(staged.groupBy("file_name").agg(F.count("*").alias("loaded")), "file_name", "left")
+    return (totals.join(staged.groupBy("file_name").agg(F.count("*").alias("loaded")), "file_name", "left")
             .select("file_name", "lines", "blank", "rejected", (F.col("lines") - F.col("blank") - F.col("rejected") - loaded).alias("skipped"),
                     loaded.alias("loaded"), "bytes"))
 
@@ -172,12 +176,15 @@ def _store_load(spark: SparkSession, out_dir: str, parsed: DataFrame, new_rows:
                 write_tables: Callable[[DataFrame, str], dict[str, int]]) -> dict:
     """Write one load into a new folder below out_dir and publish it."""
     load_dir = new_load(out_dir)
-    staged = catalog.with_load_ids(new_rows, parsed, catalog.base_relative_ms(existing), node)
+    _file_totals(parsed).write.parquet(f"{load_dir}/_totals")
+    totals = spark.read.parquet(f"{load_dir}/_totals")
+    # The last line of each file is all that the ids need to know of the lines.
+    staged = catalog.with_load_ids(new_rows, totals, catalog.base_relative_ms(existing), node)
     staged.write.parquet(f"{load_dir}/_staged")
     staged = spark.read.parquet(f"{load_dir}/_staged")
     counts = write_tables(staged, load_dir)
     store_rejects(catalog.quarantine(parsed), load_dir, published_table(spark, out_dir, "rejects"))
-    _account(parsed, staged).write.parquet(f"{load_dir}/files")
+    _account(totals, staged).write.parquet(f"{load_dir}/files")
     publish_load(spark, load_dir, counts)
     return {"load_dir": load_dir, **counts}
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from shoplens.session import run_dir
 from shoplens.sources.files import data_files
 
 
@@ -27,11 +28,13 @@ def with_line_numbers(stored: DataFrame) -> DataFrame:
 
     ``stored`` must be a written table: read again from the files, lines could
     get other values of ``at``.  Only one row for each block is summed up in order.
+    These few rows are written, so using the result often doesn't count the lines again.
     """
     blocks = stored.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     before = F.sum("n").over(W.partitionBy("file_name").orderBy("block")) - F.col("n")
-    starts = blocks.select("file_name", "block", (before - F.col("first") + 1).alias("shift"))
-    return (stored.join(starts, ["file_name", "block"])
+    path = run_dir(stored.sparkSession, "line-blocks")
+    blocks.select("file_name", "block", (before - F.col("first") + 1).alias("shift")).write.parquet(path)
+    return (stored.join(stored.sparkSession.read.parquet(path), ["file_name", "block"])
             .withColumn("line_no", F.col("at") + F.col("shift")).drop("block", "at", "shift"))
 
 

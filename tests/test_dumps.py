@@ -43,6 +43,8 @@ def test_line_numbers_of_plain_and_gzipped_files(spark, tmp_path):
         found.setdefault(r.file_name.split(f"{tmp_path}/")[1], []).append((r.line_no, r.line))
     assert found == {name: list(enumerate(lines, 1)) for name, lines in texts.items() if lines}
     assert dump_files(spark, str(tmp_path)).count() == 3
+    plan = with_line_numbers(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange hashpartitioning" not in plan  # blocks are counted once, and lines stay where they are
 
 
 def test_every_line_is_accounted_for_and_a_corrected_quarantine_loads(spark, tmp_path):
@@ -83,6 +85,15 @@ def test_every_line_is_accounted_for_and_a_corrected_quarantine_loads(spark, tmp
     assert load([str(corrected)]) == {("PRODUCT", "fixed.jsonl"): (1, 0, 0, 0, 1)}
 
 
+def test_ids_leave_room_for_missing_lines(spark, tmp_path):
+    lines = [("a", 2, '{"parent_asin": "A1"}'), ("a", 7, '{"parent_asin": "A2"}'), ("a", 9, ""), ("b", 1, '{"parent_asin": "A3"}'), ("b", 4, "no json")]
+    tables = _tables(spark, tmp_path / "tables", product_lines=lines)
+    load = ingest.store_product_load(spark, tables, str(tmp_path / "out"))["load_dir"]
+    assert {r.parent_asin: r.ordinal for r in spark.read.parquet(f"{load}/_staged").collect()} == {"A1": 1, "A2": 6, "A3": 9}
+    files = spark.read.parquet(f"{load}/files").select("file_name", "lines", "blank", "rejected", "skipped", "loaded", "bytes").collect()
+    assert sorted(map(tuple, files)) == [("a", 3, 1, 0, 0, 2, 45), ("b", 2, 0, 1, 0, 1, 30)]
+
+
 def test_ledger_is_kept_between_runs(spark, tmp_path, monkeypatch):
     lines = lambda name, texts: [(name, k, t) for k, t in enumerate(texts, 1)]
     tables = _tables(spark, tmp_path / "tables", review_lines=lines("r", [_review("u1")]),
